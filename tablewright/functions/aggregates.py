@@ -19,7 +19,9 @@ def sum_product(price: Column, qty: Column) -> Column:
 
 def int_mean(col: Column) -> Column:
     """64-bit sum of non-NULL values divided by their number, truncated toward zero."""
-    return F.sum(col.cast("long")).cast("long") // F.count(col)
+    total = F.sum(col.cast("long"))
+    n = F.count(col)
+    return F.when(n > 0, F.call_function("div", total, n))
 
 
 def _sum_product_pandas(price: pd.Series, qty: pd.Series) -> float:

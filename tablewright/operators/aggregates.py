@@ -114,23 +114,27 @@ def combine_maps(
     return per_key.groupBy(*keys).agg(merged.alias(out))
 
 
-def collate_metrics(items: Sequence[tuple[Sequence[str], DataFrame]], key_names: Sequence[str], col: str = "value") -> DataFrame:
-    """Many single-value results, each under a multi-part key, as one table of text values.
+def collate_metrics(
+    items: Sequence[tuple[Sequence[str], DataFrame]], key_names: Sequence[str], col: str = "value"
+) -> DataFrame:
+    """Many small results, each under a fixed key, as one table of text values.
 
-    Each item is (key parts, frame with column ``col``); every row of a frame becomes one
-    output row (key parts..., value as decimal text).
+    Each item is (key parts, frame). The key parts become literal columns named by
+    ``key_names``; the frame's other columns are kept as further key parts; ``col``
+    becomes its decimal text (no separators or exponent). Every frame row is one output
+    row, so a multi-row result stays multi-row.
     """
     frames = []
     for parts, frame in items:
-        text = F.col(col).cast("decimal(38,0)").cast("string") if _is_integral(frame, col) else F.col(col).cast("string")
+        carried = [c for c in frame.columns if c != col]
         frames.append(
-            frame.select(*[F.lit(p).alias(n) for p, n in zip(parts, key_names)], text.alias(col))
+            frame.select(
+                *[F.lit(p).alias(n) for p, n in zip(parts, key_names)],
+                *carried,
+                F.col(col).cast("string").alias(col),
+            )
         )
     out = frames[0]
     for frame in frames[1:]:
         out = out.unionByName(frame)
     return out
-
-
-def _is_integral(frame: DataFrame, col: str) -> bool:
-    return frame.schema[col].dataType.typeName() in ("long", "integer", "short", "byte")
