@@ -84,7 +84,7 @@ def window_report(
     df: DataFrame,
     by: Sequence[str],
     value: str,
-    tie_breaker: str,
+    tie_breaker: str | Sequence[str],
     ntile_buckets: int = 2,
     lag_offset: int = 1,
     lead_offset: int = 2,
@@ -99,7 +99,8 @@ def window_report(
     v = F.col(value)
     whole = _whole(by)
     by_value = _ordered(by, [v.asc_nulls_first()])
-    by_value_tie = _ordered(by, [v.asc_nulls_first(), F.col(tie_breaker).asc_nulls_first()])
+    ties = [tie_breaker] if isinstance(tie_breaker, str) else list(tie_breaker)
+    by_value_tie = _ordered(by, [v.asc_nulls_first(), *[F.col(t).asc_nulls_first() for t in ties]])
     return df.select(
         "*",
         F.max(v).over(whole).alias(f"max_{value}"),

@@ -186,7 +186,8 @@ WHERE NOT EXISTS (SELECT 1 FROM address_history h WHERE h.customer_id = u.custom
 def catalog_table_roundtrip(spark: SparkSession, data_dir: str, name: str = "address_history_copy") -> DataFrame:
     """The address history saved as a catalog table (replacing one of that name) and read
     back by name."""
-    return save_table(load(spark, data_dir, "address_history"), name, mode="overwrite")
+    path = fresh_path(spark, f"catalog-{name}")
+    return save_table(load(spark, data_dir, "address_history"), name, mode="overwrite", path=path)
 
 
 CATALOG_TABLE_ROUNDTRIP_SQL = "SELECT * FROM address_history"

@@ -55,9 +55,14 @@ WITH j AS (
 
 
 def salary_window_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each employee-department row with its department's salary statistics and rankings."""
+    """Each employee-department row with its department's salary statistics and rankings.
+
+    Position-dependent columns (row number, ntile, lag, lead) break salary ties by emp_id
+    and then dep_id, so an employee assigned twice under one department name still gets
+    a deterministic order.
+    """
     joined = staff_departments(spark, data_dir)
-    report = window_report(joined, ["dep_name"], "salary", tie_breaker="emp_id")
+    report = window_report(joined, ["dep_name"], "salary", tie_breaker=["emp_id", "dep_id"])
     return report.select(
         "dep_name", "dep_id", "emp_id", "emp_name", "salary",
         F.col("max_salary").alias("max_sal"),
@@ -82,7 +87,7 @@ SELECT dep_name, dep_id, emp_id, emp_name, salary,
 FROM j
 WINDOW p AS (PARTITION BY dep_name),
        o AS (PARTITION BY dep_name ORDER BY salary ASC NULLS FIRST),
-       t AS (PARTITION BY dep_name ORDER BY salary ASC NULLS FIRST, emp_id)
+       t AS (PARTITION BY dep_name ORDER BY salary ASC NULLS FIRST, emp_id, dep_id)
 """
 
 

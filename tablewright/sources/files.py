@@ -75,9 +75,16 @@ def write_text(df: DataFrame, path: str, column: str = "value", mode: str = "err
     return path
 
 
-def save_table(df: DataFrame, name: str, mode: str = "overwrite") -> DataFrame:
-    """Writes a catalog table (replacing one of that name by default) and reads it back by name."""
-    df.write.mode(mode).saveAsTable(name)
+def save_table(df: DataFrame, name: str, mode: str = "overwrite", path: str | None = None) -> DataFrame:
+    """Writes a catalog table (replacing one of that name by default) and reads it back by name.
+
+    With ``path`` the table's files live there (an external table), so replacing it never
+    collides with files left in the warehouse folder by an earlier session.
+    """
+    writer = df.write.mode(mode)
+    if path is not None:
+        writer = writer.option("path", path)
+    writer.saveAsTable(name)
     return df.sparkSession.table(name)
 
 
