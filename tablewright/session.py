@@ -40,11 +40,16 @@ def fresh_path(spark: SparkSession, label: str) -> str:
     return f"{work_root(spark)}/tablewright/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and return a DataFrame over it.
+def cut_lineage(df: DataFrame, label: str = "round") -> DataFrame:
+    """Write ``df`` as a Parquet table in the shared working folder and read it back.
 
     Used by iterative jobs so that each round's plan starts from stored data instead of
-    replaying every earlier round after an executor loss.
+    replaying every earlier round after an executor loss. Reading a written table (rather
+    than ``checkpoint``) also resets the optimizer's size estimates to the real file
+    sizes; estimates carried through many rounds of joins would otherwise compound and
+    mislead join selection.
     """
-    work_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = fresh_path(spark, label)
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
