@@ -5,16 +5,16 @@ column expressions, so they run wherever the table is read from and the caller d
 how to store the result (see ``tablewright.tables.snapshots``).
 
 Matched and unmatched rows are told apart by a literal marker on each side, never by
-key nullness. Duplicate source keys are detected with a count per key computed on the
-already key-partitioned source, and a violation fails the job from inside a filter, so
-column pruning cannot drop the check.
+key nullness. Duplicate source keys are detected with a grouped count per key joined
+back to the source, and a violation fails the job from inside a filter, so column
+pruning cannot drop the check.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 Cols = Callable[[str], Column]
@@ -25,6 +25,18 @@ def _assert(cond: Column, message: str) -> Column:
     return F.when(cond, F.raise_error(F.lit(message))).otherwise(F.lit(True))
 
 
+def with_key_counts(df: DataFrame, keys: Sequence[str], out: str) -> DataFrame:
+    """Adds the number of rows sharing each row's key (NULL keys counted together).
+
+    Counted with a grouped aggregate (partial counts per task) and joined back, so a key
+    that holds many rows is never gathered into one window partition.
+    """
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias(out))
+    renamed = counts.select(*[F.col(k).alias(f"__c_{i}") for i, k in enumerate(keys)], out)
+    cond = [df[k].eqNullSafe(renamed[f"__c_{i}"]) for i, k in enumerate(keys)]
+    return df.join(renamed, cond, "inner").drop(*[f"__c_{i}" for i in range(len(keys))])
+
+
 def update_where(df: DataFrame, cond: Column, assignments: Mapping[str, Column]) -> DataFrame:
     """Sets columns where ``cond`` is true; right-hand sides see the old row values.
 
@@ -76,9 +88,7 @@ def merge_rows(
         F.lit(True).alias("__in_s"),
     )
     if unique_source != "never":
-        src = src.withColumn(
-            "__n_s", F.count(F.lit(1)).over(Window.partitionBy(*[s_prefix + k for k in keys]))
-        )
+        src = with_key_counts(src, [s_prefix + k for k in keys], "__n_s")
     else:
         src = src.withColumn("__n_s", F.lit(1))
     if matchable is None:
@@ -167,9 +177,9 @@ def scd2_apply(
     A key with more than one update fails the job. Validity runs from ``effective`` up to,
     not including, ``end``.
     """
-    upd = updates.select(key, tracked, effective).withColumn(
-        "__n_u", F.count(F.lit(1)).over(Window.partitionBy(key))
-    ).where(_assert(F.col("__n_u") > 1, "a key has more than one update"))
+    upd = with_key_counts(updates.select(key, tracked, effective), [key], "__n_u").where(
+        _assert(F.col("__n_u") > 1, "a key has more than one update")
+    )
     is_current = F.coalesce(F.col(current), F.lit(False))
     cur = history.where(is_current)
     rest = history.where(~is_current)

@@ -117,3 +117,85 @@ def window_report(
         F.lag(v, lag_offset).over(by_value_tie).alias(f"lag_{value}"),
         F.lead(v, lead_offset).over(by_value_tie).alias(f"lead_{value}"),
     )
+
+
+def window_report_by_groups(
+    df: DataFrame,
+    by: Sequence[str],
+    value: str,
+    tie_breaker: str | Sequence[str],
+    ntile_buckets: int = 2,
+) -> DataFrame:
+    """The columns of :func:`window_report` (lag 1 and lead 2) without sorting whole
+    partitions.
+
+    A partition key with few values (a department name) or one holding a large share of
+    the rows would make one task sort all of its rows. Here the rows are first counted
+    per (key, value) with partial aggregation; the per-key running counts, ranks and
+    neighbouring values are computed over that small table of distinct values; and only
+    rows with an equal (key, value) are ordered against each other, by the tie-breaker.
+    Row number, ntile, lag and lead then follow arithmetically from the position within
+    the tie group and the counts of the neighbouring groups.
+    """
+    ties = [tie_breaker] if isinstance(tie_breaker, str) else list(tie_breaker)
+    v = F.col(value)
+    keys = list(by)
+    whole = df.groupBy(*keys).agg(
+        F.max(v).alias(f"max_{value}"),
+        F.min(v).alias(f"min_{value}"),
+        F.avg(v).alias(f"avg_{value}"),
+        F.sum(v.cast("long")).alias(f"sum_{value}"),
+        F.count(v).alias(f"n_{value}"),
+        F.count(F.lit(1)).alias("__rows"),
+    )
+    groups = df.groupBy(*keys, F.col(value).alias("__v")).agg(F.count(F.lit(1)).alias("__cnt"))
+    order = Window.partitionBy(*keys).orderBy(F.col("__v").asc_nulls_first())
+    earlier = order.rowsBetween(Window.unboundedPreceding, -1)
+    groups = groups.select(
+        *keys,
+        "__v",
+        "__cnt",
+        F.coalesce(F.sum("__cnt").over(earlier), F.lit(0)).alias("__before"),
+        F.row_number().over(order).alias("__dense"),
+        F.lag("__v", 1).over(order).alias("__prev_v"),
+        F.lead("__v", 1).over(order).alias("__next_v"),
+        F.lead("__cnt", 1).over(order).alias("__next_cnt"),
+        F.lead("__v", 2).over(order).alias("__next2_v"),
+    )
+    groups = groups.join(
+        whole.select(*[F.col(k).alias(f"__w_{k}") for k in keys], *[c for c in whole.columns if c not in keys]),
+        [groups[k].eqNullSafe(F.col(f"__w_{k}")) for k in keys],
+    ).drop(*[f"__w_{k}" for k in keys])
+    in_group = Window.partitionBy(*keys, value).orderBy(*[F.col(t).asc_nulls_first() for t in ties])
+    rows = df.withColumn("__pos", F.row_number().over(in_group))
+    cond = [rows[k].eqNullSafe(groups[k]) for k in keys] + [rows[value].eqNullSafe(groups["__v"])]
+    joined = rows.join(groups, cond).select(rows["*"], *[c for c in groups.columns if c not in keys])
+
+    n = F.col("__rows")
+    rank = F.col("__before") + 1
+    row_number = F.col("__before") + F.col("__pos")
+    base = F.call_function("div", n, F.lit(ntile_buckets))
+    rem = n % ntile_buckets
+    big = rem * (base + 1)
+    ntile = F.when(
+        row_number <= big, F.call_function("div", row_number - 1, base + 1) + 1
+    ).otherwise(rem + F.call_function("div", row_number - 1 - big, base) + 1)
+    lag1 = F.when(F.col("__pos") > 1, v).otherwise(F.col("__prev_v"))
+    ahead = F.col("__pos") + 2 - F.col("__cnt")
+    lead2 = (
+        F.when(ahead <= 0, v)
+        .when(ahead <= F.col("__next_cnt"), F.col("__next_v"))
+        .otherwise(F.col("__next2_v"))
+    )
+    return joined.select(
+        *df.columns,
+        f"max_{value}", f"min_{value}", f"avg_{value}", f"sum_{value}", f"n_{value}",
+        rank.cast("int").alias("rank"),
+        F.col("__dense").cast("int").alias("dense_rank"),
+        row_number.cast("int").alias("row_number"),
+        ntile.cast("int").alias("ntile"),
+        F.when(n > 1, (rank - 1) / (n - 1)).otherwise(F.lit(0.0)).alias("percent_rank"),
+        ((F.col("__before") + F.col("__cnt")) / n).alias("cume_dist"),
+        lag1.alias(f"lag_{value}"),
+        lead2.alias(f"lead_{value}"),
+    )

@@ -33,7 +33,7 @@ from tablewright.operators.hierarchy import reporting_chain as chain_to_head
 from tablewright.operators.hierarchy import team_sizes
 from tablewright.operators.joins import inner_join, parent_lookup
 from tablewright.operators.ranking import dense_top_k, nth_highest, nth_lowest, sort_rows
-from tablewright.operators.windows import window_report
+from tablewright.operators.windows import window_report_by_groups
 from tablewright.plans.tables import load
 
 TENURE_AS_OF = "2025-01-01"
@@ -62,7 +62,7 @@ def salary_window_report(spark: SparkSession, data_dir: str) -> DataFrame:
     a deterministic order.
     """
     joined = staff_departments(spark, data_dir)
-    report = window_report(joined, ["dep_name"], "salary", tie_breaker=["emp_id", "dep_id"])
+    report = window_report_by_groups(joined, ["dep_name"], "salary", tie_breaker=["emp_id", "dep_id"])
     return report.select(
         "dep_name", "dep_id", "emp_id", "emp_name", "salary",
         F.col("max_salary").alias("max_sal"),

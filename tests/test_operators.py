@@ -7,6 +7,7 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
@@ -32,6 +33,10 @@ from tablewright.operators.ranking import nth_highest, nth_lowest, top_k_by_coun
 from tablewright.operators.windows import window_report
 from tablewright.plans.text import tag_queries
 
+# A failing Spark job surfaces as a captured Spark error, or as a Java error when several
+# stages fail at once.
+JOB_FAILURE = (PySparkException, Py4JJavaError)
+
 # Invented employees and departments: E110 has no department and one HR row points to an
 # unknown employee, so the join has nine rows; HR has a salary tie.
 EMPLOYEES = [
@@ -184,7 +189,7 @@ def test_scd2_fails_on_two_updates_for_one_key(spark):
     history = spark.createDataFrame([(1, "a", True, d("2019-01-01"), None)], HISTORY_SCHEMA)
     updates = spark.createDataFrame([(1, "b", d("2020-01-01")), (1, "c", d("2020-02-01"))], UPDATE_SCHEMA)
     out, _ = scd2_apply(history, updates)
-    with pytest.raises(PySparkException):
+    with pytest.raises(JOB_FAILURE):
         out.collect()
 
 
@@ -212,7 +217,7 @@ def test_merge_updates_changed_inserts_new_and_rejects_double_match(spark):
         key=str,
     )
     doubled = updates.unionByName(updates.where("customer_id = 2"))
-    with pytest.raises(PySparkException):
+    with pytest.raises(JOB_FAILURE):
         merge_rows(target, doubled, ["customer_id"], matchable=F.col("current"),
                    update={"address": lambda t, s: s("address")}).collect()
 
@@ -223,7 +228,7 @@ def test_upsert_takes_source_values_and_is_idempotent(spark):
     once = upsert(target, source, ["k"])
     assert sorted(spark_rows(once), key=str) == sorted([(1, None, 11), (1, None, 11), (2, "b", 20), (3, "c", 30)], key=str)
     assert same_rows(spark_rows(upsert(once, source, ["k"])), spark_rows(once))
-    with pytest.raises(PySparkException):
+    with pytest.raises(JOB_FAILURE):
         upsert(target, source.unionByName(source), ["k"]).collect()
 
 
@@ -257,7 +262,7 @@ def test_resolve_references_one_hop_and_missing_fails(spark):
     got = dict(spark_rows(resolve_references(df, "key", "value")))
     assert got == {"a": "1112", "b": "13", "c": "11", "d": "c:12 x"}
     bad = spark.createDataFrame([("a", "zz:1")], "key string, value string")
-    with pytest.raises(PySparkException):
+    with pytest.raises(JOB_FAILURE):
         resolve_references(bad, "key", "value").collect()
 
 
@@ -374,3 +379,22 @@ def test_sum_product_native_and_sql_agree(spark):
     empty = inv.where("false").agg(sum_product(F.col("retail_value"), F.col("stock")).alias("v"))
     assert empty.first()["v"] == 0.0
     assert inv.agg(int_mean(F.col("stock")).alias("m")).first()["m"] == 1
+
+
+@pytest.mark.parametrize("seed,buckets", [(1, 2), (2, 3), (3, 5)])
+def test_group_based_window_report_equals_plain_windows(spark, seed, buckets):
+    import random
+
+    from tablewright.operators.windows import window_report_by_groups
+
+    rnd = random.Random(seed)
+    rows = [
+        (rnd.choice(["a", "b", "c", None]), rnd.choice([None, 1, 2, 2, 3, 5, 8]), i, rnd.choice(["x", "y"]))
+        for i in range(120)
+    ]
+    rows += [("a", 2, 7, "z"), ("solo", 4, 1, "x")]
+    df = spark.createDataFrame(rows, "dep string, sal int, emp long, tag string")
+    plain = window_report(df, ["dep"], "sal", ["emp", "tag"], ntile_buckets=buckets)
+    grouped = window_report_by_groups(df, ["dep"], "sal", ["emp", "tag"], ntile_buckets=buckets)
+    assert grouped.columns == plain.columns
+    assert same_rows(spark_rows(grouped), spark_rows(plain))
