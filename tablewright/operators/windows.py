@@ -199,3 +199,41 @@ def window_report_by_groups(
         lag1.alias(f"lag_{value}"),
         lead2.alias(f"lead_{value}"),
     )
+
+
+def previous_in_order(
+    df: DataFrame,
+    key: str,
+    time_col: str,
+    tie_breaker: str,
+    out: str,
+    bucket: str = "day",
+) -> DataFrame:
+    """Adds ``out``: the ``time_col`` of the row just before this one among rows with the
+    same ``key``, ordered by (``time_col``, ``tie_breaker``); NULL for the first row.
+
+    Instead of sorting every row of a key in one task, rows are ordered only within
+    (key, time bucket) groups; the first row of a bucket takes the latest time of the
+    key's previous non-empty bucket, found from a small per-(key, bucket) aggregate.
+    NULL keys form a group of their own; rows with a NULL time sort first.
+    """
+    slot = F.date_trunc(bucket, F.col(time_col))
+    with_slot = df.withColumn("__slot", slot)
+    within = Window.partitionBy(key, "__slot").orderBy(
+        F.col(time_col).asc_nulls_first(), F.col(tie_breaker).asc_nulls_first()
+    )
+    ranked = with_slot.select(
+        "*",
+        F.lag(time_col).over(within).alias("__prev_in_slot"),
+        F.row_number().over(within).alias("__pos"),
+    )
+    slots = with_slot.groupBy(key, "__slot").agg(F.max(time_col).alias("__last"))
+    by_slot = Window.partitionBy(key).orderBy(F.col("__slot").asc_nulls_first())
+    slots = slots.select(
+        F.col(key).alias("__k"), F.col("__slot").alias("__s"), F.lag("__last").over(by_slot).alias("__prev_slot_last")
+    )
+    joined = ranked.join(
+        slots, ranked[key].eqNullSafe(slots["__k"]) & ranked["__slot"].eqNullSafe(slots["__s"]), "inner"
+    )
+    prev = F.when(F.col("__pos") > 1, F.col("__prev_in_slot")).otherwise(F.col("__prev_slot_last"))
+    return joined.select(*df.columns, prev.alias(out))

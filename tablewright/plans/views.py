@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tablewright.functions.dates import micros_between, seconds_between
 from tablewright.operators.aggregates import distinct_rows
 from tablewright.operators.ranking import dense_top_k, top_k_by_count, top_k_distinct
+from tablewright.operators.windows import previous_in_order
 from tablewright.plans.tables import SCHEMAS, load
 
 
@@ -159,16 +160,18 @@ SELECT * FROM r WHERE rank <= 3
 
 
 def viewer_view_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each distinct view with a known viewer, that viewer's previous view and the gap."""
+    """For each distinct view with a known viewer, that viewer's previous view and the gap.
+
+    The ordering per viewer is done per (viewer, day) so one very active viewer is not
+    sorted by a single task (see ``operators.windows.previous_in_order``).
+    """
     views = distinct_views(load(spark, data_dir, "show_views"), ["viewer", "viewed_at"]).where(
         F.col("viewer").isNotNull()
     )
-    w = Window.partitionBy("viewer").orderBy("viewed_at", "view_id")
-    prev = F.lag("viewed_at").over(w)
-    return views.select(
-        "view_id", "viewer", "viewed_at",
-        prev.alias("prev_viewed_at"),
-        seconds_between(prev, F.col("viewed_at")).alias("gap_seconds"),
+    with_prev = previous_in_order(views, "viewer", "viewed_at", "view_id", "prev_viewed_at")
+    return with_prev.select(
+        "view_id", "viewer", "viewed_at", "prev_viewed_at",
+        seconds_between(F.col("prev_viewed_at"), F.col("viewed_at")).alias("gap_seconds"),
     )
 
 

@@ -398,3 +398,25 @@ def test_group_based_window_report_equals_plain_windows(spark, seed, buckets):
     grouped = window_report_by_groups(df, ["dep"], "sal", ["emp", "tag"], ntile_buckets=buckets)
     assert grouped.columns == plain.columns
     assert same_rows(spark_rows(grouped), spark_rows(plain))
+
+
+def test_bucketed_previous_row_equals_plain_lag(spark):
+    import random
+
+    from pyspark.sql import Window
+
+    from tablewright.operators.windows import previous_in_order
+
+    rnd = random.Random(7)
+    start = dt.datetime(2024, 1, 1)
+    rows = [
+        (i, rnd.choice(["hot", "hot", "hot", "b", None]), start + dt.timedelta(minutes=rnd.randrange(0, 60 * 24 * 5)))
+        for i in range(400)
+    ]
+    rows += [(1000, "hot", rows[0][2]), (1001, "solo", start)]
+    df = spark.createDataFrame(rows, "view_id long, viewer string, viewed_at timestamp_ntz")
+    plain = df.withColumn(
+        "prev", F.lag("viewed_at").over(Window.partitionBy("viewer").orderBy("viewed_at", "view_id"))
+    )
+    bucketed = previous_in_order(df, "viewer", "viewed_at", "view_id", "prev")
+    assert same_rows(spark_rows(bucketed), spark_rows(plain.select(*bucketed.columns)))
