@@ -85,12 +85,11 @@ def reporting_chain(
     )
 
 
-def _jump_tables(edges: DataFrame, max_levels: int) -> list[DataFrame]:
-    """[J_0, J_1, ...] with J_k = (node, anc): the ancestor exactly 2^k hops up.
-
-    Stops at the first empty level or after ``max_levels`` levels.
-    """
-    tables = [cut_lineage(edges)]
+def _jump_tables(edges: DataFrame, max_levels: int) -> tuple[list[DataFrame], bool]:
+    """([J_0, J_1, ...], reached_empty) with J_k = (node, anc): the ancestor exactly 2^k
+    hops up. Stops at the first empty level (then the links have no cycle) or after
+    ``max_levels`` levels."""
+    tables = [cut_lineage(edges, "jump")]
     for _ in range(max_levels):
         last = tables[-1]
         nxt = last.join(
@@ -98,11 +97,11 @@ def _jump_tables(edges: DataFrame, max_levels: int) -> list[DataFrame]:
             F.col("anc") == F.col("_mid"),
             "inner",
         ).select("node", F.col("_anc2").alias("anc"))
-        nxt = cut_lineage(nxt)
+        nxt = cut_lineage(nxt, "jump")
         if nxt.limit(1).count() == 0:
-            break
+            return tables, True
         tables.append(nxt)
-    return tables
+    return tables, False
 
 
 def _push(weights: DataFrame, jump: DataFrame) -> DataFrame:
@@ -114,23 +113,23 @@ def _push(weights: DataFrame, jump: DataFrame) -> DataFrame:
     )
 
 
-def _descendant_counts(nodes: DataFrame, edges: DataFrame, max_levels: int) -> DataFrame:
-    """(node, n_below) on an acyclic forest given as (node, anc = parent) edges.
+def _descendant_counts(nodes: DataFrame, tables: list[DataFrame]) -> DataFrame:
+    """(node, n_below) on an acyclic forest, from its jump tables J_0, J_1, ...
 
-    Binary lifting instead of pairs: with weights w = 1 and J_k the 2^k-hop jumps,
-    repeat ``w += push(w, J_k)`` for k from the top level down to 0, then the answer is
-    ``push(w, J_0)``: a node's weight then counts itself and everything that reaches it
-    within fewer hops than the remaining levels cover. Every step is a join and a grouped sum over at most n rows, and
-    no (descendant, ancestor) pair is ever listed.
+    Binary lifting instead of pairs: with weights w = 1, repeat ``w += push(w, J_k)`` for
+    k from the top level down to 0, then the answer is ``push(w, J_0)``: a node's weight
+    then counts itself and everything that reaches it within fewer hops than the
+    remaining levels cover. Every step is a join and a grouped sum over at most n rows,
+    and no (descendant, ancestor) pair is ever listed.
     """
-    tables = _jump_tables(edges, max_levels)
     weights = nodes.select("node", F.lit(1).cast("long").alias("w"))
     for jump in reversed(tables):
         pushed = _push(weights, jump)
         weights = cut_lineage(
             weights.join(pushed, "node", "left").select(
                 "node", (F.col("w") + F.coalesce(F.col("pushed"), F.lit(0))).alias("w")
-            )
+            ),
+            "weights",
         )
     below = _push(weights, tables[0])
     return nodes.join(below, "node", "left").select(
@@ -179,9 +178,10 @@ def team_sizes(
     Nodes on a cycle are reached from every node of that cycle and from everything that
     hangs below it, so they all share the cycle's total (less themselves). Cycles are
     found among the nodes whose chain has no head, then cut, and the rest is counted on
-    the resulting forest.
+    the resulting forest. When the jump tables run empty, the links have no cycle and
+    that search is skipped.
     """
-    links = cut_lineage(_links(nodes, id_col, parent_col))
+    links = cut_lineage(_links(nodes, id_col, parent_col), "links")
     ids = links.select("node")
     n = links.count()
     direct = (
@@ -189,21 +189,23 @@ def team_sizes(
         .groupBy(F.col(parent_col).alias("node"))
         .agg(F.count(F.lit(1)).alias("n_direct"))
     )
-    chains = reporting_chain(nodes, id_col, parent_col)
-    cycles = cut_lineage(_cycle_members(links, chains, id_col))
-    forest_edges = (
-        links.where(F.col("up").isNotNull())
-        .join(cycles.select("node"), "node", "left_anti")
-        .select("node", F.col("up").alias("anc"))
-    )
-    below = cut_lineage(_descendant_counts(ids, forest_edges, _max_rounds(n)))
+    edges = links.where(F.col("up").isNotNull()).select("node", F.col("up").alias("anc"))
+    tables, acyclic = _jump_tables(edges, _max_rounds(n))
+    if acyclic:
+        cycles = links.select("node", F.col("up").alias("cycle_id")).limit(0)
+    else:
+        chains = reporting_chain(nodes, id_col, parent_col)
+        cycles = cut_lineage(_cycle_members(links, chains, id_col), "cycles")
+        forest_edges = edges.join(cycles.select("node"), "node", "left_anti")
+        tables, _ = _jump_tables(forest_edges, _max_rounds(n))
+    below = cut_lineage(_descendant_counts(ids, tables), "below")
     ring_totals = (
         below.join(cycles, "node", "inner")
         .groupBy("cycle_id")
         .agg((F.sum(F.col("n_below") + 1) - 1).alias("ring_total"))
     )
     on_ring = cycles.join(ring_totals, "cycle_id", "inner").select("node", "ring_total")
-    out = (
+    return (
         below.join(on_ring, "node", "left")
         .join(direct, "node", "left")
         .select(
@@ -212,4 +214,3 @@ def team_sizes(
             F.coalesce(F.col("ring_total"), F.col("n_below")).cast("long").alias("n_total"),
         )
     )
-    return out

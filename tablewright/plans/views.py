@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablewright.functions.dates import micros_between, seconds_between
-from tablewright.operators.aggregates import distinct_rows
+from tablewright.operators.aggregates import distinct_rows, pivot_count
 from tablewright.operators.ranking import dense_top_k, top_k_by_count, top_k_distinct
 from tablewright.operators.windows import previous_in_order
 from tablewright.plans.tables import SCHEMAS, load
@@ -184,6 +184,14 @@ FROM d WINDOW w AS (PARTITION BY viewer ORDER BY viewed_at, view_id)
 """
 
 
+def viewer_pivot_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Views with a known viewer per provider, one column per country (repeats counted;
+    not a distinct count). Cells with no views are NULL; the NULL country gets a column
+    named ``null``. Country values are found with one small distinct job first."""
+    views = load(spark, data_dir, "show_views").select("service_provider", "country", "viewer")
+    return pivot_count(views, ["service_provider"], "country", "viewer")
+
+
 def approx_distinct_viewers_per_show(spark: SparkSession, data_dir: str, rsd: float = 0.02) -> DataFrame:
     """Estimated distinct known viewers per show (HyperLogLog++, relative std. error ``rsd``)."""
     views = load(spark, data_dir, "show_views")

@@ -420,3 +420,18 @@ def test_bucketed_previous_row_equals_plain_lag(spark):
     )
     bucketed = previous_in_order(df, "viewer", "viewed_at", "view_id", "prev")
     assert same_rows(spark_rows(bucketed), spark_rows(plain.select(*bucketed.columns)))
+
+
+def test_viewer_pivot_matches_grouped_counts(spark, tiny_dir):
+    from tablewright.plans.tables import load
+    from tablewright.plans.views import viewer_pivot_by_country
+
+    pivot = viewer_pivot_by_country(spark, tiny_dir)
+    cells = {}
+    for row in pivot.collect():
+        for col, value in row.asDict().items():
+            if col != "service_provider" and value is not None:
+                cells[(row["service_provider"], None if col == "null" else col)] = value
+    views = load(spark, tiny_dir, "show_views")
+    grouped = views.groupBy("service_provider", "country").agg(F.count("viewer").alias("n"))
+    assert cells == {(r["service_provider"], r["country"]): r["n"] for r in grouped.collect()}
