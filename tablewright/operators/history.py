@@ -28,11 +28,12 @@ def history_checks(
     number of overlapping row pairs; only keys that break a rule (current rows != 1,
     disagreeing rows, or overlaps) are returned.
 
-    Overlapping pairs are counted with a sweep instead of listing pairs: with the key's
-    non-empty periods ordered by start, the periods overlapping a period j from before
-    it are those that started earlier and have not ended by j's start. So the count is
-    sum over j of (starts so far - 1) - (ends at or before j's start), one running window
-    over start and end events per key.
+    Overlapping pairs are counted without listing pairs. Of the S non-empty periods of a
+    key, every pair overlaps except those where one ends on or before the other starts,
+    so n_overlaps = S(S-1)/2 - #{(i, j): end_i <= start_j}. The second term comes from
+    start and end counts per (key, date), pre-aggregated, and a running count of ends
+    over a key's distinct dates; a key with very many rows still has only as many
+    distinct dates as the calendar allows.
     """
     flags = history.groupBy(key).agg(
         F.count(F.lit(1)).alias("n_rows"),
@@ -46,22 +47,23 @@ def history_checks(
     non_empty = history.where(
         F.col(effective).isNull() | F.col(end).isNull() | (F.col(end) > F.col(effective))
     )
-    starts = non_empty.select(key, F.col(effective).alias("at"), F.lit(1).alias("kind"))
-    ends = non_empty.where(F.col(end).isNotNull()).select(key, F.col(end).alias("at"), F.lit(0).alias("kind"))
-    events = starts.unionByName(ends)
-    w = Window.partitionBy(key).orderBy(F.col("at").asc_nulls_first(), "kind").rowsBetween(
+    starts = non_empty.select(key, F.col(effective).alias("at"), F.lit(1).alias("n_start"), F.lit(0).alias("n_end"))
+    ends = non_empty.where(F.col(end).isNotNull()).select(
+        key, F.col(end).alias("at"), F.lit(0).alias("n_start"), F.lit(1).alias("n_end")
+    )
+    per_date = starts.unionByName(ends).groupBy(key, "at").agg(
+        F.sum("n_start").alias("n_start"), F.sum("n_end").alias("n_end")
+    )
+    upto = Window.partitionBy(key).orderBy(F.col("at").asc_nulls_first()).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    swept = events.select(
+    per_date = per_date.withColumn("ends_upto", F.sum("n_end").over(upto))
+    overlaps = per_date.groupBy(key).agg(
+        F.sum("n_start").cast("long").alias("_s"),
+        F.sum(F.col("n_start") * F.col("ends_upto")).cast("long").alias("_disjoint"),
+    ).select(
         key,
-        "kind",
-        F.sum(F.when(F.col("kind") == 1, 1).otherwise(0)).over(w).alias("starts_so_far"),
-        F.sum(F.when(F.col("kind") == 0, 1).otherwise(0)).over(w).alias("ends_so_far"),
-    )
-    overlaps = (
-        swept.where(F.col("kind") == 1)
-        .groupBy(key)
-        .agg(F.sum(F.col("starts_so_far") - 1 - F.col("ends_so_far")).cast("long").alias("n_overlaps"))
+        (F.call_function("div", F.col("_s") * (F.col("_s") - 1), F.lit(2)) - F.col("_disjoint")).alias("n_overlaps"),
     )
     out = flags.join(overlaps, key, "left").select(
         key, "n_rows", "n_current", "bad_current",

@@ -435,3 +435,29 @@ def test_viewer_pivot_matches_grouped_counts(spark, tiny_dir):
     views = load(spark, tiny_dir, "show_views")
     grouped = views.groupBy("service_provider", "country").agg(F.count("viewer").alias("n"))
     assert cells == {(r["service_provider"], r["country"]): r["n"] for r in grouped.collect()}
+
+
+def test_history_overlaps_match_pairwise_count(spark):
+    import itertools
+    import random
+
+    from tablewright.operators.history import history_checks
+
+    rnd = random.Random(11)
+    base = dt.date(2020, 1, 1)
+
+    def day():
+        return None if rnd.random() < 0.15 else base + dt.timedelta(days=rnd.randrange(0, 30))
+
+    rows = [(rnd.randrange(0, 8), None, rnd.random() < 0.5, day(), day()) for _ in range(80)]
+    history = spark.createDataFrame(rows, HISTORY_SCHEMA)
+    got = {r["customer_id"]: r["n_overlaps"] for r in history_checks(history).collect()}
+
+    def overlap(a, b):
+        if a[3] and a[4] and a[4] <= a[3] or b[3] and b[4] and b[4] <= b[3]:
+            return False
+        return (a[3] is None or b[4] is None or a[3] < b[4]) and (b[3] is None or a[4] is None or b[3] < a[4])
+
+    for key in got:
+        mine = [r for r in rows if r[0] == key]
+        assert got[key] == sum(overlap(a, b) for a, b in itertools.combinations(mine, 2))
