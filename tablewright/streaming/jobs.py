@@ -9,7 +9,7 @@ from its sink. Rerunning with the same checkpoint resumes from saved progress.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.strings import token_count, tokens
@@ -164,8 +164,10 @@ def upsert_stream(
         tag = str(batch_id)
         if batch_committed(batch.sparkSession, table_root, tag):
             return
-        newest = Window.partitionBy(*keys).orderBy(F.col(order_col).desc_nulls_last())
-        last = batch.withColumn("_rn", F.row_number().over(newest)).where(F.col("_rn") == 1).drop("_rn")
+        others = [c for c in batch.columns if c not in keys]
+        last = batch.groupBy(*keys).agg(
+            F.max_by(F.struct(*others), F.col(order_col)).alias("_last")
+        ).select(*keys, *[F.col(f"_last.{c}").alias(c) for c in others])
         target = read_latest(batch.sparkSession, table_root, schema)
         merged = upsert(target, last.select(*target.columns), keys)
         write_snapshot(merged, table_root, mode="overwrite", batch_id=tag)
