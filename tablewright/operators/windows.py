@@ -215,25 +215,26 @@ def previous_in_order(
     Instead of sorting every row of a key in one task, rows are ordered only within
     (key, time bucket) groups; the first row of a bucket takes the latest time of the
     key's previous non-empty bucket, found from a small per-(key, bucket) aggregate.
-    NULL keys form a group of their own; rows with a NULL time sort first.
+    The (key, bucket) pair is one struct column, so NULL keys group and join like any
+    other value and the per-bucket aggregate reuses the window's partitioning. Rows with
+    a NULL time sort first.
     """
-    slot = F.date_trunc(bucket, F.col(time_col))
-    with_slot = df.withColumn("__slot", slot)
-    within = Window.partitionBy(key, "__slot").orderBy(
+    group = F.struct(F.col(key).alias("k"), F.date_trunc(bucket, F.col(time_col)).alias("s"))
+    with_group = df.withColumn("__g", group)
+    within = Window.partitionBy("__g").orderBy(
         F.col(time_col).asc_nulls_first(), F.col(tie_breaker).asc_nulls_first()
     )
-    ranked = with_slot.select(
+    ranked = with_group.select(
         "*",
         F.lag(time_col).over(within).alias("__prev_in_slot"),
         F.row_number().over(within).alias("__pos"),
     )
-    slots = with_slot.groupBy(key, "__slot").agg(F.max(time_col).alias("__last"))
-    by_slot = Window.partitionBy(key).orderBy(F.col("__slot").asc_nulls_first())
-    slots = slots.select(
-        F.col(key).alias("__k"), F.col("__slot").alias("__s"), F.lag("__last").over(by_slot).alias("__prev_slot_last")
-    )
-    joined = ranked.join(
-        slots, ranked[key].eqNullSafe(slots["__k"]) & ranked["__slot"].eqNullSafe(slots["__s"]), "inner"
+    by_slot = Window.partitionBy(F.col("__g.k")).orderBy(F.col("__g.s").asc_nulls_first())
+    slots = (
+        ranked.groupBy("__g")
+        .agg(F.max(time_col).alias("__last"))
+        .select("__g", F.lag("__last").over(by_slot).alias("__prev_slot_last"))
     )
+    joined = ranked.join(slots, "__g")
     prev = F.when(F.col("__pos") > 1, F.col("__prev_in_slot")).otherwise(F.col("__prev_slot_last"))
     return joined.select(*df.columns, prev.alias(out))
