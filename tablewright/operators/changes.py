@@ -26,15 +26,18 @@ def _assert(cond: Column, message: str) -> Column:
 
 
 def with_key_counts(df: DataFrame, keys: Sequence[str], out: str) -> DataFrame:
-    """Adds the number of rows sharing each row's key (NULL keys counted together).
+    """Adds the number of rows sharing each row's key; rows with a NULL key part get 1
+    (NULL never equals a key, so such rows never share one).
 
-    Counted with a grouped aggregate (partial counts per task) and joined back, so a key
-    that holds many rows is never gathered into one window partition.
+    Counted with a grouped aggregate (partial counts per task) and joined back on plain
+    equality, so a key that holds many rows is never gathered into one window partition
+    and the result stays hash-partitioned by the key for the join that follows.
     """
     counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias(out))
-    renamed = counts.select(*[F.col(k).alias(f"__c_{i}") for i, k in enumerate(keys)], out)
-    cond = [df[k].eqNullSafe(renamed[f"__c_{i}"]) for i, k in enumerate(keys)]
-    return df.join(renamed, cond, "inner").drop(*[f"__c_{i}" for i in range(len(keys))])
+    renamed = counts.select(*[F.col(k).alias(f"__c_{i}") for i, k in enumerate(keys)], F.col(out).alias("__c_n"))
+    cond = [df[k] == renamed[f"__c_{i}"] for i, k in enumerate(keys)]
+    joined = df.join(renamed, cond, "left")
+    return joined.select(*df.columns, F.coalesce(F.col("__c_n"), F.lit(1)).cast("long").alias(out))
 
 
 def update_where(df: DataFrame, cond: Column, assignments: Mapping[str, Column]) -> DataFrame:
@@ -181,15 +184,15 @@ def scd2_apply(
         _assert(F.col("__n_u") > 1, "a key has more than one update")
     )
     is_current = F.coalesce(F.col(current), F.lit(False))
-    cur = history.where(is_current)
     rest = history.where(~is_current)
-    cur_view = cur.select(
-        F.col(key).alias("__ck"), F.col(tracked).alias("__c_val"), F.col(effective).alias("__c_eff")
-    )
-    paired = upd.join(cur_view, F.col(key) == F.col("__ck"), "left")
+    cur = history.where(is_current).select(*[F.col(c).alias(f"__c_{c}") for c in history.columns])
+    ck = F.col(f"__c_{key}")
+    paired = upd.join(cur, F.col(key) == ck, "left")
     decided = paired.groupBy(key, tracked, effective).agg(
-        F.max(F.when(F.col("__ck").isNotNull() & F.col("__c_val").eqNullSafe(F.col(tracked)), 1)).alias("__equal"),
-        F.max(F.when(F.col("__c_eff").isNotNull() & (F.col(effective) < F.col("__c_eff")), 1)).alias("__later"),
+        F.max(F.when(ck.isNotNull() & F.col(f"__c_{tracked}").eqNullSafe(F.col(tracked)), 1)).alias("__equal"),
+        F.max(
+            F.when(F.col(f"__c_{effective}").isNotNull() & (F.col(effective) < F.col(f"__c_{effective}")), 1)
+        ).alias("__later"),
     )
     status = (
         F.when(F.col("__equal").isNotNull(), F.lit("unchanged"))
@@ -202,11 +205,12 @@ def scd2_apply(
         key, tracked, effective, F.lit("dated before the current row").alias("reason")
     )
     closing = accepted.select(F.col(key).alias("__ak"), F.col(effective).alias("__close_at"))
-    cur_next = cur.join(closing, F.col(key) == F.col("__ak"), "left").select(
+    closed = F.col("__ak").isNotNull()
+    cur_next = cur.join(closing, ck == F.col("__ak"), "left").select(
         *[
-            F.when(F.col("__ak").isNotNull(), F.lit(False)).otherwise(F.col(c)).alias(c) if c == current
-            else F.when(F.col("__ak").isNotNull(), F.col("__close_at")).otherwise(F.col(c)).alias(c) if c == end
-            else F.col(c)
+            F.when(closed, F.lit(False)).otherwise(F.col(f"__c_{c}")).alias(c) if c == current
+            else F.when(closed, F.col("__close_at")).otherwise(F.col(f"__c_{c}")).alias(c) if c == end
+            else F.col(f"__c_{c}").alias(c)
             for c in history.columns
         ]
     )
