@@ -172,10 +172,10 @@ def compact_partitioned_table(spark: SparkSession, root: str, col: str, schema:
     value as a new version; per value: files before, files after and rows."""
     before = latest_version(spark, root)
     after = compact(spark, root, partition_by=[col], schema=schema)
-    n_before = files_per_partition(spark, version_path(root, before), col, schema).select(
+    n_before = files_per_partition(spark, version_path(spark, root, before), col, schema).select(
         col, F.col("n_files").alias("n_files_before")
     )
-    n_after = files_per_partition(spark, version_path(root, after), col, schema).select(
+    n_after = files_per_partition(spark, version_path(spark, root, after), col, schema).select(
         col, F.col("n_files").alias("n_files_after"), "n_rows"
     )
     return n_before.join(n_after, n_before[col].eqNullSafe(n_after[col]), "full_outer").select(
@@ -211,7 +211,7 @@ def ingest_and_compact(spark: SparkSession, csv_path: str, root: str, num_files:
     second = compact(spark, root, num_files=1)
     reports = []
     for version in (first, second):
-        path = version_path(root, version)
+        path = version_path(spark, root, version)
         n_files = file_inventory(spark, path).agg(F.count(F.lit(1)).alias("n_files"))
         n_rows = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("n_rows"))
         reports.append(

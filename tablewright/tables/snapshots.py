@@ -2,12 +2,13 @@
 
 Layout under a table root:
 
-* ``<root>/v000000``, ``<root>/v000001``, ... - one full copy of the table per version,
-  each written once by a Spark job and never modified.
+* ``<root>/v000000-<attempt>``, ``<root>/v000001-<attempt>``, ... - one full copy of the
+  table per version, each written once by a Spark job into a folder of its own attempt
+  and never modified.
 * ``<root>/commits/version=<N>`` - a one-row record written after version N's data is
-  complete (commit time, optional batch id). Readers only see committed versions, so a
-  job that dies mid-write leaves nothing visible, and the data folder of an uncommitted
-  attempt is simply ignored.
+  complete (commit time, data folder, optional batch id). Readers only see committed
+  versions, so a job that dies mid-write leaves nothing visible, and a retry writes a
+  new attempt folder instead of tripping over the abandoned one.
 
 This is a single-writer convention for plain Parquet folders; it does not coordinate
 concurrent writers and it rewrites the whole table per version. Replacing the content
@@ -16,13 +17,14 @@ never overwrites the only copy: the new version is a new folder.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-COMMIT_SCHEMA = "committed_at TIMESTAMP, batch_id STRING, version INT"
+COMMIT_SCHEMA = "committed_at TIMESTAMP, batch_id STRING, location STRING, version INT"
 
 _WRITTEN: set[str] = set()
 
@@ -32,8 +34,16 @@ def written_this_run() -> frozenset[str]:
     return frozenset(_WRITTEN)
 
 
-def version_path(root: str, version: int) -> str:
-    return f"{root.rstrip('/')}/v{version:06d}"
+def _attempt_path(root: str, version: int) -> str:
+    return f"{root.rstrip('/')}/v{version:06d}-{uuid.uuid4().hex[:8]}"
+
+
+def version_path(spark: SparkSession, root: str, version: int) -> str:
+    """Data folder of a committed version."""
+    row = history(spark, root).where(F.col("version") == version).select("location").first()
+    if row is None:
+        raise ValueError(f"no committed version {version} at {root}")
+    return row["location"]
 
 
 def _commits_path(root: str) -> str:
@@ -41,7 +51,7 @@ def _commits_path(root: str) -> str:
 
 
 def history(spark: SparkSession, root: str) -> DataFrame:
-    """(committed_at, batch_id, version) of every committed version (empty if none)."""
+    """(committed_at, batch_id, location, version) of every committed version (empty if none)."""
     try:
         return spark.read.schema(COMMIT_SCHEMA).parquet(_commits_path(root))
     except AnalysisException:
@@ -83,11 +93,13 @@ def write_snapshot(
     writer = out.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(version_path(root, version))
-    _WRITTEN.add(version_path(root, version))
+    location = _attempt_path(root, version)
+    writer.parquet(location)
+    _WRITTEN.add(location)
     commit = spark.range(1).select(
         F.current_timestamp().alias("committed_at"),
         F.lit(batch_id).cast("string").alias("batch_id"),
+        F.lit(location).alias("location"),
     )
     commit.coalesce(1).write.mode("errorifexists").parquet(f"{_commits_path(root)}/version={version}")
     return version
@@ -95,13 +107,11 @@ def write_snapshot(
 
 def read_version(spark: SparkSession, root: str, version: int, schema=None) -> DataFrame:
     """The table as of ``version`` (counted from 0); fails for an uncommitted version."""
-    known = history(spark, root).where(F.col("version") == version).limit(1).count()
-    if not known:
-        raise ValueError(f"no committed version {version} at {root}")
+    location = version_path(spark, root, version)
     reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(version_path(root, version))
+    return reader.parquet(location)
 
 
 def read_latest(spark: SparkSession, root: str, schema=None) -> DataFrame:

@@ -13,7 +13,6 @@ from tablewright.tables.layout import file_inventory
 from tablewright.tables.snapshots import (
     history,
     read_latest,
-    version_path,
     write_snapshot,
     written_this_run,
 )
@@ -59,18 +58,22 @@ def expire_snapshots(
 ) -> DataFrame:
     """Lists (version, path) of the data files of expired versions; deletes them when
     ``dry_run`` is False. Only whole version folders that this process wrote itself are
-    removed (anything else makes the call fail before deleting); the latest version and all others stay readable. The list of
-    deleted files is written to the working folder before anything is deleted and is
-    returned from there; only the (few) expired version numbers reach the driver."""
-    expired = expired_versions(spark, root, retain_hours, as_of)
-    raw = F.regexp_extract("path", r"/v([0-9]{6})/", 1)
-    files = file_inventory(spark, root).select(
-        F.when(raw != "", raw.cast("int")).alias("version"), "path"
-    ).where(F.col("version").isNotNull())
-    listed = files.join(expired, "version", "inner").select("version", "path")
+    removed (anything else makes the call fail before deleting); the latest version and
+    all others stay readable. The list of deleted files is written to the working folder
+    before anything is deleted and is returned from there; only the (few) expired
+    version folders reach the driver."""
+    expired = expired_versions(spark, root, retain_hours, as_of).join(
+        history(spark, root).select("version", "location"), "version"
+    )
+    raw = F.regexp_extract("path", r"/(v[0-9]{6}-[0-9a-f]+)/", 1)
+    files = file_inventory(spark, root).select(raw.alias("folder"), "path").where(F.col("folder") != "")
+    folders = expired.select(
+        "version", F.regexp_extract("location", r"(v[0-9]{6}-[0-9a-f]+)$", 1).alias("folder")
+    )
+    listed = files.join(folders, "folder", "inner").select("version", "path")
     if dry_run:
         return listed
-    doomed = [version_path(root, row["version"]) for row in expired.collect()]
+    doomed = [row["location"] for row in expired.select("location").collect()]
     foreign = [p for p in doomed if p not in written_this_run()]
     if foreign:
         raise PermissionError(f"refusing to delete versions not written by this run: {foreign}")

@@ -16,7 +16,7 @@ from tablewright.plans import upkeep
 from tablewright.plans.tables import SCHEMAS
 from tablewright.session import fresh_path
 from tablewright.tables.layout import file_inventory, files_per_partition, write_salted
-from tablewright.tables.snapshots import latest_version, read_latest, read_version, write_snapshot
+from tablewright.tables.snapshots import latest_version, read_latest, read_version, version_path, write_snapshot
 from tablewright.tables.upkeep import compact, expire_snapshots
 
 
@@ -95,13 +95,22 @@ def test_versions_stay_readable(spark):
         read_version(spark, root, 7)
 
 
+def test_abandoned_attempt_does_not_block_the_next_write(spark):
+    root = fresh_path(spark, "attempt-test")
+    write_snapshot(spark.createDataFrame([(1,)], "k int"), root)
+    spark.createDataFrame([(9,)], "k int").write.parquet(f"{root}/v000001-deadbeef")
+    assert latest_version(spark, root) == 0
+    assert write_snapshot(spark.createDataFrame([(2,)], "k int"), root, mode="overwrite") == 1
+    assert spark_rows(read_latest(spark, root)) == [(2,)]
+
+
 def test_compaction_and_vacuum(spark):
     root = fresh_path(spark, "vacuum-test")
     rows = spark.range(100).withColumn("g", F.col("id") % 3)
     write_snapshot(rows, root, num_files=4)
     compact(spark, root, num_files=1)
     assert sorted(spark_rows(read_latest(spark, root))) == sorted(spark_rows(rows))
-    assert file_inventory(spark, f"{root}/v000001").count() == 1
+    assert file_inventory(spark, version_path(spark, root, 1)).count() == 1
     future = dt.datetime.now() + dt.timedelta(hours=2)
     listed = expire_snapshots(spark, root, retain_hours=1.0, as_of=future)
     assert {r["version"] for r in listed.collect()} == {0}
