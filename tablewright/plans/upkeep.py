@@ -20,6 +20,7 @@ from tablewright.session import fresh_path
 from tablewright.sources.files import copy_tables as copy_parquet_tables
 from tablewright.sources.files import read_csv
 from tablewright.tables.layout import (
+    append_evolving,
     file_inventory,
     files_per_partition,
     write_partitioned,
@@ -96,31 +97,6 @@ def delete_country_rows(spark: SparkSession, data_dir: str, country: str = "Russ
 DELETE_COUNTRY_ROWS_SQL = "SELECT * FROM staff WHERE country IS DISTINCT FROM 'Russia'"
 
 
-def _partition_keys(spark: SparkSession, path: str) -> list[list[str]]:
-    """Distinct lists of partition column names found in the data file paths of a table."""
-    files = file_inventory(spark, path).select(
-        F.regexp_extract_all(F.col("path"), F.lit(r"/([^/=]+)=[^/]*"), F.lit(1)).alias("keys")
-    )
-    return [list(r["keys"]) for r in files.distinct().limit(10).collect()]
-
-
-def append_evolving(df: DataFrame, path: str, partition_by: list[str]) -> DataFrame:
-    """Appends ``df`` (which may add columns) to the partitioned table at ``path`` and reads
-    the table back with the widened schema; old rows read NULL in new columns.
-
-    The append must use the table's partition layout: Parquet readers silently drop files
-    written outside it, so a mismatch is refused before anything is written.
-    """
-    spark = df.sparkSession
-    layouts = _partition_keys(spark, path)
-    if any(keys != list(partition_by) for keys in layouts):
-        raise ValueError(f"table at {path} is partitioned by {layouts}, not {list(partition_by)}")
-    existing = spark.read.option("mergeSchema", "true").parquet(path)
-    merged = existing.unionByName(df, allowMissingColumns=True).schema
-    df.write.mode("append").partitionBy(*partition_by).parquet(path)
-    return spark.read.schema(merged).option("mergeSchema", "true").parquet(path)
-
-
 def continent_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staff stored partitioned by country, then every row appended again with its continent."""
     path = fresh_path(spark, "staff-by-country")

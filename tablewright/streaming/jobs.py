@@ -54,22 +54,31 @@ FROM batch_lines GROUP BY batch_start
 """
 
 
+def batch_sql(stream: DataFrame, view: str, sql: str, out: str, checkpoint: str, prepare=None) -> DataFrame:
+    """Runs ``sql`` over each micro-batch, visible to it as the temporary view ``view``,
+    and writes each batch's result to ``out`` (replaced on replay). ``prepare`` may add
+    columns to the batch before it is named. Returns all batch results with their
+    ``batch_id``."""
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        named = prepare(batch) if prepare is not None else batch
+        named.createOrReplaceTempView(view)
+        write_batch(batch.sparkSession.sql(sql), out, batch_id)
+
+    run_to_end(stream.writeStream.foreachBatch(handle), checkpoint)
+    return stream.sparkSession.read.parquet(out)
+
+
 def batch_line_stats(lines: DataFrame, out: str, checkpoint: str) -> DataFrame:
     """Per five-second arrival batch: lines, tokens and empty or all-space lines, computed
     by a SQL query over a view of each micro-batch."""
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        view = batch.select(
+    def prepare(batch: DataFrame) -> DataFrame:
+        return batch.select(
             "value", arrival_batch().alias("batch_start"), token_count(F.col("value")).alias("n_tokens")
         )
-        view.createOrReplaceTempView("batch_lines")
-        stats = batch.sparkSession.sql(BATCH_LINE_STATS_SQL)
-        write_batch(stats, out, batch_id)
 
-    run_to_end(lines.writeStream.foreachBatch(handle), checkpoint)
-    parts = read_batches(
-        lines.sparkSession, out, "batch_start TIMESTAMP_NTZ, n_lines BIGINT, n_tokens BIGINT, n_empty BIGINT"
-    )
+    parts = batch_sql(lines, "batch_lines", BATCH_LINE_STATS_SQL, out, checkpoint, prepare)
     return parts.groupBy("batch_start").agg(
         F.sum("n_lines").alias("n_lines"), F.sum("n_tokens").alias("n_tokens"), F.sum("n_empty").alias("n_empty")
     )

@@ -15,7 +15,7 @@ from tablewright.operators.hierarchy import reporting_chain, team_sizes
 from tablewright.plans import upkeep
 from tablewright.plans.tables import SCHEMAS
 from tablewright.session import fresh_path
-from tablewright.tables.layout import file_inventory, files_per_partition, write_salted
+from tablewright.tables.layout import append_evolving, file_inventory, files_per_partition, write_salted
 from tablewright.tables.snapshots import latest_version, read_latest, read_version, version_path, write_snapshot
 from tablewright.tables.upkeep import compact, expire_snapshots
 
@@ -147,7 +147,7 @@ def test_append_with_other_layout_is_refused(spark):
     df = spark.createDataFrame([(1, "UK")], "id int, country string")
     df.write.partitionBy("country").parquet(path)
     with pytest.raises(ValueError):
-        upkeep.append_evolving(df.withColumn("extra", F.lit(1)), path, ["id"])
+        append_evolving(df.withColumn("extra", F.lit(1)), path, ["id"])
 
 
 def test_prefix_scan_prunes_partitions_and_pushes_prefix(spark):
