@@ -27,7 +27,7 @@ def replace_many(col: Column, rules: Sequence[tuple[str, str]]) -> Column:
 
 def split_items(col: Column, sep: str = ",") -> Column:
     """Splits a delimited list on every ``sep``; NULL stays NULL, '' gives ['']."""
-    return F.split(col, _regex_literal(sep), -1)
+    return F.split(col, regex_literal(sep), -1)
 
 
 def tokens(col: Column) -> Column:
@@ -58,6 +58,7 @@ def contains_any(col: Column, needles: Sequence[str]) -> Column:
     return out
 
 
-def _regex_literal(text: str) -> str:
+def regex_literal(text: str) -> str:
+    """``text`` with regex metacharacters escaped, for splitting on a literal separator."""
     special = set(r"\.^$|?*+()[]{}")
     return "".join("\\" + ch if ch in special else ch for ch in text)

@@ -11,6 +11,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.functions.strings import regex_literal
+
 
 def inner_join(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> DataFrame:
     """Equi-join keeping matched rows only; NULL keys never match."""
@@ -60,12 +62,30 @@ def ratio_metrics(
 
     pairs = side(num, "num").join(side(den, "den"), ["_stem", *dims], "inner")
     ratio = F.try_divide(F.col("_num"), F.nullif(F.col("_den"), F.lit(0.0)))
-    return pairs.select(
+    counted = pairs.select(
         F.col("_stem").alias(id_col),
         *dims,
         ratio.alias(value),
-        F.explode(F.array_repeat(F.lit(0), (F.col("_num_times") * F.col("_den_times")).cast("int"))).alias("_copy"),
-    ).drop("_copy")
+        (F.col("_num_times") * F.col("_den_times")).alias("_times"),
+    )
+    return expand_counts(counted, "_times")
+
+
+def expand_counts(df: DataFrame, times: str, chunk: int = 10_000) -> DataFrame:
+    """Repeats each row ``times`` times (a 64-bit count) and drops that column.
+
+    Rows are first split into chunks of at most ``chunk`` copies, so no single row ever
+    builds an array of all its copies, and the chunks of a very frequent row are
+    independent rows that later stages can spread over tasks.
+    """
+    t = F.col(times).cast("long")
+    n_chunks = F.call_function("div", t + F.lit(chunk - 1), F.lit(chunk))
+    chunked = df.where(t > 0).select(
+        "*", F.explode(F.sequence(F.lit(0).cast("long"), n_chunks - 1)).alias("_chunk")
+    )
+    size = F.least(F.lit(chunk).cast("long"), t - F.col("_chunk") * chunk).cast("int")
+    expanded = chunked.select("*", F.explode(F.array_repeat(F.lit(0), size)).alias("_copy"))
+    return expanded.drop("_copy", "_chunk", times)
 
 
 def resolve_references(df: DataFrame, key: str, value: str, sep: str = ":") -> DataFrame:
@@ -76,7 +96,7 @@ def resolve_references(df: DataFrame, key: str, value: str, sep: str = ":") -> D
     reference is used as written. Values without a separator, or NULL, pass unchanged.
     A reference to a missing key fails the job. Returns (key, ``resolved``).
     """
-    parts = F.split(F.col(value), _regex_literal(sep), -1)
+    parts = F.split(F.col(value), regex_literal(sep), -1)
     is_ref = F.col(value).contains(sep)
     refs = df.select(
         F.col(key),
@@ -96,8 +116,3 @@ def resolve_references(df: DataFrame, key: str, value: str, sep: str = ":") -> D
         F.col("_ref").isNotNull(), F.concat(F.col("_target_value"), F.col("_tail"))
     ).otherwise(F.col(value))
     return checked.select(F.col(key), resolved.alias("resolved"))
-
-
-def _regex_literal(text: str) -> str:
-    special = set(r"\.^$|?*+()[]{}")
-    return "".join("\\" + ch if ch in special else ch for ch in text)

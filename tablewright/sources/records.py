@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.functions.strings import regex_literal
+
 # Patterns a field must match before it is cast: base-10 integers with an optional
 # leading minus, and plain decimal numbers.
 INT_PATTERN = r"^-?[0-9]+$"
@@ -39,7 +41,7 @@ def parse_delimited(
     has enough fields and every field parsed). Use :func:`split_parsed` to separate good
     from bad lines. Casting is strict: integers that overflow their type make a line bad.
     """
-    parts = F.split(F.col(column), _regex_literal(sep), -1)
+    parts = F.split(F.col(column), regex_literal(sep), -1)
     typed = []
     oks = [F.size(parts) >= len(fields)]
     for i, (name, kind) in enumerate(fields):
@@ -62,8 +64,3 @@ def split_parsed(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
     good = parsed.where(F.col("_ok")).drop("_line", "_ok")
     bad = parsed.where(~F.col("_ok")).select(F.col("_line").alias("value"))
     return good, bad
-
-
-def _regex_literal(text: str) -> str:
-    special = set(r"\.^$|?*+()[]{}")
-    return "".join("\\" + ch if ch in special else ch for ch in text)

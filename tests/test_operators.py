@@ -461,3 +461,18 @@ def test_history_overlaps_match_pairwise_count(spark):
     for key in got:
         mine = [r for r in rows if r[0] == key]
         assert got[key] == sum(overlap(a, b) for a, b in itertools.combinations(mine, 2))
+
+
+def test_expand_counts_in_chunks(spark):
+    from tablewright.operators.joins import expand_counts
+
+    df = spark.createDataFrame([("a", 25), ("b", 0), ("c", 3)], "k string, t long")
+    out = expand_counts(df, "t", chunk=7)
+    assert out.columns == ["k"]
+    assert sorted(_first_column_counts(out).items()) == [("a", 25), ("c", 3)]
+
+
+def _first_column_counts(df):
+    from collections import Counter
+
+    return Counter(r[0] for r in df.collect())
