@@ -55,3 +55,13 @@ def micros_between(start: Column, end: Column) -> Column:
 def seconds_between(start: Column, end: Column) -> Column:
     """Seconds (double, microseconds kept) from ``start`` to ``end``."""
     return micros_between(start, end) / F.lit(1_000_000.0)
+
+
+def hour_start(col: Column) -> Column:
+    """Start of the clock hour of a timestamp without time zone, keeping that type.
+
+    ``date_trunc`` would return a zoned timestamp and shift with the session time zone;
+    an hour-long tumbling window aligned to the epoch gives the same hour boundaries
+    without any zone.
+    """
+    return F.window(col, "1 hour").start

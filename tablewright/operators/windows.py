@@ -207,19 +207,23 @@ def previous_in_order(
     time_col: str,
     tie_breaker: str,
     out: str,
-    bucket: str = "day",
+    bucket_seconds: int = 86400,
 ) -> DataFrame:
     """Adds ``out``: the ``time_col`` of the row just before this one among rows with the
     same ``key``, ordered by (``time_col``, ``tie_breaker``); NULL for the first row.
 
     Instead of sorting every row of a key in one task, rows are ordered only within
-    (key, time bucket) groups; the first row of a bucket takes the latest time of the
-    key's previous non-empty bucket, found from a small per-(key, bucket) aggregate.
-    The (key, bucket) pair is one struct column, so NULL keys group and join like any
-    other value and the per-bucket aggregate reuses the window's partitioning. Rows with
-    a NULL time sort first.
+    (key, time bucket) groups, where a bucket is a fixed number of seconds since the
+    epoch (so bucket order follows time order under any session time zone); the first
+    row of a bucket takes the latest time of the key's previous non-empty bucket, found
+    from a small per-(key, bucket) aggregate. The (key, bucket) pair is one struct
+    column, so NULL keys group and join like any other value and the per-bucket
+    aggregate reuses the window's partitioning. Rows with a NULL time sort first.
     """
-    group = F.struct(F.col(key).alias("k"), F.date_trunc(bucket, F.col(time_col)).alias("s"))
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    seconds = F.timestamp_diff("SECOND", epoch, F.col(time_col))
+    slot = F.call_function("div", seconds - F.pmod(seconds, F.lit(bucket_seconds)), F.lit(bucket_seconds))
+    group = F.struct(F.col(key).alias("k"), slot.alias("s"))
     with_group = df.withColumn("__g", group)
     within = Window.partitionBy("__g").orderBy(
         F.col(time_col).asc_nulls_first(), F.col(tie_breaker).asc_nulls_first()

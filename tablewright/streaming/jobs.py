@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablewright.functions.dates import hour_start
 from tablewright.functions.strings import token_count, tokens
 from tablewright.operators.changes import scd2_apply, upsert
 from tablewright.streaming.sources import event_time, read_batches, run_to_end, write_batch
@@ -113,8 +114,10 @@ def hourly_show_counts(views: DataFrame, out: str, checkpoint: str, dedupe_delay
         .withWatermark("_logged", dedupe_delay)
         .dropDuplicatesWithinWatermark(["view_id"])
     )
-    counts = unique.groupBy(F.date_trunc("hour", F.col("viewed_at")).alias("hour"), "show").agg(
-        F.count(F.lit(1)).alias("n_views")
+    counts = (
+        unique.withColumn("hour", hour_start(F.col("viewed_at")))
+        .groupBy("hour", "show")
+        .agg(F.count(F.lit(1)).alias("n_views"))
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
