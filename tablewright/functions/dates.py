@@ -47,9 +47,26 @@ def year_offset_365(start: Column, as_of=None) -> Column:
     return F.datediff(start, _as_date(as_of)) / F.lit(365.0)
 
 
+def epoch_micros(col: Column) -> Column:
+    """Microseconds since 1970-01-01 00:00 of a timestamp without time zone.
+
+    Built from the stored calendar fields, so it never depends on the session time zone
+    (Spark's own timestamp arithmetic moves wall-clock times that fall into a daylight
+    saving gap of the session zone).
+    """
+    days = F.datediff(F.to_date(col), F.lit("1970-01-01").cast("date")).cast("long")
+    seconds = (F.date_part(F.lit("SECOND"), col) * 1_000_000).cast("long")
+    return (
+        days * 86_400_000_000
+        + F.hour(col).cast("long") * 3_600_000_000
+        + F.minute(col).cast("long") * 60_000_000
+        + seconds
+    )
+
+
 def micros_between(start: Column, end: Column) -> Column:
-    """Microseconds from ``start`` to ``end``; exact for timestamps without time zone."""
-    return F.timestamp_diff("MICROSECOND", start, end)
+    """Microseconds from ``start`` to ``end`` (timestamps without time zone)."""
+    return epoch_micros(end) - epoch_micros(start)
 
 
 def seconds_between(start: Column, end: Column) -> Column:

@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablewright.functions.dates import epoch_micros
+
 
 def _cols(items) -> list[Column]:
     return [F.col(c) if isinstance(c, str) else c for c in items]
@@ -214,15 +216,16 @@ def previous_in_order(
 
     Instead of sorting every row of a key in one task, rows are ordered only within
     (key, time bucket) groups, where a bucket is a fixed number of seconds since the
-    epoch (so bucket order follows time order under any session time zone); the first
+    epoch of a timestamp without time zone (so bucket order follows time order under any
+    session time zone); the first
     row of a bucket takes the latest time of the key's previous non-empty bucket, found
     from a small per-(key, bucket) aggregate. The (key, bucket) pair is one struct
     column, so NULL keys group and join like any other value and the per-bucket
     aggregate reuses the window's partitioning. Rows with a NULL time sort first.
     """
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    seconds = F.timestamp_diff("SECOND", epoch, F.col(time_col))
-    slot = F.call_function("div", seconds - F.pmod(seconds, F.lit(bucket_seconds)), F.lit(bucket_seconds))
+    micros = epoch_micros(F.col(time_col))
+    span = F.lit(bucket_seconds * 1_000_000)
+    slot = F.call_function("div", micros - F.pmod(micros, span), span)
     group = F.struct(F.col(key).alias("k"), slot.alias("s"))
     with_group = df.withColumn("__g", group)
     within = Window.partitionBy("__g").orderBy(

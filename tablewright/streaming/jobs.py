@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewright.functions.dates import hour_start
+from tablewright.functions.dates import hour_start, micros_between
 from tablewright.functions.strings import token_count, tokens
 from tablewright.operators.changes import scd2_apply, upsert
 from tablewright.streaming.sources import event_time, read_batches, run_to_end, write_batch
@@ -147,7 +147,7 @@ def quarantine_late(
 ) -> tuple[DataFrame, DataFrame]:
     """Routes events logged more than ``max_delay_seconds`` after viewing to a quarantine
     table and all others (repeats included) to the main output. Returns (main, quarantine)."""
-    exact_late = F.timestamp_diff("MICROSECOND", F.col("viewed_at"), F.col("logged_at")) > max_delay_seconds * 1_000_000
+    exact_late = micros_between(F.col("viewed_at"), F.col("logged_at")) > max_delay_seconds * 1_000_000
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.persist()

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.functions.dates import epoch_micros
+
 
 def stream_files(
     spark: SparkSession,
@@ -42,8 +44,7 @@ def stream_lines(spark: SparkSession, fmt: str = "socket", **options) -> DataFra
 def event_time(col: str) -> Column:
     """A TIMESTAMP_NTZ column as a TIMESTAMP instant (read as UTC) for watermarks, which
     need the instant type; independent of the session time zone, so no DST jumps."""
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, F.col(col)))
+    return F.timestamp_micros(epoch_micros(F.col(col)))
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int) -> None:

@@ -476,3 +476,19 @@ def _first_column_counts(df):
     from collections import Counter
 
     return Counter(r[0] for r in df.collect())
+
+
+def test_time_differences_ignore_the_session_zone(spark):
+    from tablewright.functions.dates import seconds_between
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = spark.createDataFrame(
+            [(dt.datetime(2024, 3, 9, 1, 44, 22, 544790), dt.datetime(2024, 3, 10, 2, 16, 6, 728136))],
+            "a timestamp_ntz, b timestamp_ntz",
+        )
+        gap = df.select(seconds_between(F.col("a"), F.col("b")).alias("g")).first()["g"]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert gap == pytest.approx(88304.183346)
