@@ -31,8 +31,17 @@ def days_since(start: Column, as_of=None) -> Column:
 
 
 def months_since(start: Column, as_of=None, scale: int | None = None) -> Column:
-    """Fractional months from ``start`` to ``as_of``, 31-day month fractions; optional rounding."""
-    months = F.months_between(_as_date(as_of), start, roundOff=False)
+    """Fractional months from ``start`` to ``as_of``: whole calendar months plus the
+    day-of-month difference over 31, the day part being 0 when both days are equal or
+    both are month ends (the rule of Spark's ``months_between``). Computed from date
+    fields, so the session time zone cannot move it; optional rounding (half up)."""
+    end = _as_date(as_of)
+    whole = (F.year(end) - F.year(start)) * 12 + (F.month(end) - F.month(start))
+    same_day = (F.dayofmonth(end) == F.dayofmonth(start)) | (
+        (F.last_day(end) == end) & (F.last_day(start) == start)
+    )
+    day_part = F.when(same_day, F.lit(0.0)).otherwise((F.dayofmonth(end) - F.dayofmonth(start)) / F.lit(31.0))
+    months = whole.cast("double") + day_part
     return months if scale is None else F.round(months, scale)
 
 
