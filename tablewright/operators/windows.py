@@ -132,47 +132,48 @@ def window_report_by_groups(
     partitions.
 
     A partition key with few values (a department name) or one holding a large share of
-    the rows would make one task sort all of its rows. Here the rows are first counted
-    per (key, value) with partial aggregation; the per-key running counts, ranks and
-    neighbouring values are computed over that small table of distinct values; and only
-    rows with an equal (key, value) are ordered against each other, by the tie-breaker.
-    Row number, ntile, lag and lead then follow arithmetically from the position within
-    the tie group and the counts of the neighbouring groups.
+    the rows would make one task sort all of its rows. Here the rows are shuffled once by
+    (key, value) and only rows with an equal (key, value) are ordered against each other,
+    by the tie-breaker; the same shuffle yields a count per (key, value), over which the
+    small per-key running counts, ranks, neighbouring values and partition statistics are
+    computed. Row number, ntile, lag and lead then follow arithmetically from the
+    position within the tie group and the counts of the neighbouring groups. The
+    (key, value) pair is one struct column, so NULLs group and join like other values.
     """
     ties = [tie_breaker] if isinstance(tie_breaker, str) else list(tie_breaker)
     v = F.col(value)
     keys = list(by)
-    whole = df.groupBy(*keys).agg(
-        F.max(v).alias(f"max_{value}"),
-        F.min(v).alias(f"min_{value}"),
-        F.avg(v).alias(f"avg_{value}"),
-        F.sum(v.cast("long")).alias(f"sum_{value}"),
-        F.count(v).alias(f"n_{value}"),
-        F.count(F.lit(1)).alias("__rows"),
-    )
-    groups = df.groupBy(*keys, F.col(value).alias("__v")).agg(F.count(F.lit(1)).alias("__cnt"))
-    order = Window.partitionBy(*keys).orderBy(F.col("__v").asc_nulls_first())
+    group_key = F.struct(*[F.col(k).alias(f"k{i}") for i, k in enumerate(keys)], v.alias("v"))
+    part_key = F.struct(*[F.col(f"__g.k{i}") for i in range(len(keys))])
+    base = df.withColumn("__g", group_key)
+    in_group = Window.partitionBy("__g").orderBy(*[F.col(t).asc_nulls_first() for t in ties])
+    rows = base.withColumn("__pos", F.row_number().over(in_group))
+    counts = rows.groupBy("__g").agg(F.count(F.lit(1)).alias("__cnt")).withColumn("__p", part_key)
+    gv = F.col("__g.v")
+    order = Window.partitionBy("__p").orderBy(gv.asc_nulls_first())
     earlier = order.rowsBetween(Window.unboundedPreceding, -1)
-    groups = groups.select(
-        *keys,
-        "__v",
+    groups = counts.select(
+        "__g",
+        "__p",
         "__cnt",
         F.coalesce(F.sum("__cnt").over(earlier), F.lit(0)).alias("__before"),
         F.row_number().over(order).alias("__dense"),
-        F.lag("__v", 1).over(order).alias("__prev_v"),
-        F.lead("__v", 1).over(order).alias("__next_v"),
+        F.lag(gv, 1).over(order).alias("__prev_v"),
+        F.lead(gv, 1).over(order).alias("__next_v"),
         F.lead("__cnt", 1).over(order).alias("__next_cnt"),
-        F.lead("__v", 2).over(order).alias("__next2_v"),
+        F.lead(gv, 2).over(order).alias("__next2_v"),
     )
-    groups = groups.join(
-        whole.select(*[F.col(k).alias(f"__w_{k}") for k in keys], *[c for c in whole.columns if c not in keys]),
-        [groups[k].eqNullSafe(F.col(f"__w_{k}")) for k in keys],
-    ).drop(*[f"__w_{k}" for k in keys])
-    in_group = Window.partitionBy(*keys, value).orderBy(*[F.col(t).asc_nulls_first() for t in ties])
-    rows = df.withColumn("__pos", F.row_number().over(in_group))
-    cond = [rows[k].eqNullSafe(groups[k]) for k in keys] + [rows[value].eqNullSafe(groups["__v"])]
-    joined = rows.join(groups, cond).select(rows["*"], *[c for c in groups.columns if c not in keys])
-
+    known = F.when(gv.isNotNull(), F.col("__cnt"))
+    whole = counts.groupBy("__p").agg(
+        F.max(gv).alias(f"max_{value}"),
+        F.min(gv).alias(f"min_{value}"),
+        (F.sum(gv.cast("double") * F.col("__cnt")) / F.sum(known)).alias(f"avg_{value}"),
+        F.sum(gv.cast("long") * F.col("__cnt")).alias(f"sum_{value}"),
+        F.coalesce(F.sum(known), F.lit(0)).alias(f"n_{value}"),
+        F.sum("__cnt").alias("__rows"),
+    )
+    groups = groups.join(whole, "__p").drop("__p")
+    joined = rows.join(groups, "__g")
     n = F.col("__rows")
     rank = F.col("__before") + 1
     row_number = F.col("__before") + F.col("__pos")
@@ -191,7 +192,7 @@ def window_report_by_groups(
     )
     return joined.select(
         *df.columns,
-        f"max_{value}", f"min_{value}", f"avg_{value}", f"sum_{value}", f"n_{value}",
+        f"max_{value}", f"min_{value}", f"avg_{value}", f"sum_{value}", F.col(f"n_{value}").cast("long").alias(f"n_{value}"),
         rank.cast("int").alias("rank"),
         F.col("__dense").cast("int").alias("dense_rank"),
         row_number.cast("int").alias("row_number"),
