@@ -84,6 +84,34 @@ WHERE NOT EXISTS (SELECT 1 FROM v1 WHERE v1.emp_id = u.emp_id)
 """
 
 
+def version_diff(spark: SparkSession, root: str, old: int, new: int | None = None, schema=None) -> DataFrame:
+    """Rows removed and added between two versions of a table, as multisets: ``change``
+    is "removed" for rows of ``old`` missing from ``new`` (the latest when omitted) and
+    "added" for the reverse; a changed row appears once each way."""
+    before = read_version(spark, root, old, schema)
+    after = read_latest(spark, root, schema) if new is None else read_version(spark, root, new, schema)
+    removed = before.exceptAll(after).select(F.lit("removed").alias("change"), "*")
+    added = after.exceptAll(before).select(F.lit("added").alias("change"), "*")
+    return removed.unionByName(added)
+
+
+def staff_version_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the salary raise and the update batch changed in the employee-department table:
+    the rows removed and added between version 0 and the latest version."""
+    root = write_staff_versions(spark, data_dir, fresh_path(spark, "staff-versions"))
+    return version_diff(spark, root, 0, schema=STAFF_VERSION_SCHEMA)
+
+
+STAFF_VERSION_DIFF_SQL = (
+    "WITH v0 AS (SELECT s.emp_id, s.emp_name, s.salary, d.dep_id, d.dep_name FROM staff s "
+    "JOIN dept_assignments d ON s.emp_id = d.emp_id), v2 AS (" + STAFF_TABLE_VERSIONS_SQL + """)
+SELECT 'removed' AS change, * FROM (SELECT * FROM v0 EXCEPT ALL SELECT * FROM v2)
+UNION ALL
+SELECT 'added' AS change, * FROM (SELECT * FROM v2 EXCEPT ALL SELECT * FROM v0)
+"""
+)
+
+
 def delete_country_rows(spark: SparkSession, data_dir: str, country: str = "Russia") -> DataFrame:
     """The staff table stored as version 0, then version 1 without rows of ``country``
     (NULL countries stay); returns version 1."""

@@ -49,6 +49,7 @@ CASES = [
     (addresses.address_type1_merge, addresses.ADDRESS_TYPE1_MERGE_SQL),
     (addresses.catalog_table_roundtrip, addresses.CATALOG_TABLE_ROUNDTRIP_SQL),
     (upkeep.staff_table_versions, upkeep.STAFF_TABLE_VERSIONS_SQL),
+    (upkeep.staff_version_diff, upkeep.STAFF_VERSION_DIFF_SQL),
     (upkeep.delete_country_rows, upkeep.DELETE_COUNTRY_ROWS_SQL),
     (upkeep.continent_append, upkeep.CONTINENT_APPEND_SQL),
     (upkeep.views_partitioned_by_country, upkeep.VIEWS_PER_COUNTRY_SQL),
