@@ -79,3 +79,31 @@ def test_dedupe_and_quarantine(spark):
     assert sorted(r["view_id"] for r in main.collect()) == [1, 1, 3]
     assert [r["view_id"] for r in late.collect()] == [2]
     assert main.where(F.col("view_id") == 2).count() == 0
+
+
+def test_text_line_stream_counts_words_per_batch(spark):
+    from tablewright.operators.aggregates import word_count
+    from tablewright.streaming.sources import run_to_end, stream_lines
+
+    folder = fresh_path(spark, "text-in")
+    spark.createDataFrame([("a b a",), ("",), ("b",)], "value string").coalesce(1).write.text(folder)
+    lines = stream_lines(spark, "text", path=folder)
+    base = fresh_path(spark, "text-out")
+    seen = {}
+
+    def handle(batch, batch_id):
+        for row in word_count(batch).collect():
+            seen[row["word"]] = row["n"]
+
+    run_to_end(lines.writeStream.foreachBatch(handle), f"{base}/ck")
+    assert seen == {"a": 2, "b": 2, "": 1}
+
+
+def test_standalone_top_shows_job(spark, tiny_dir):
+    from tablewright.plans import views
+
+    out = fresh_path(spark, "top-shows-out")
+    views.main(["--input", f"{tiny_dir}/show_views.parquet", "--output", out])
+    written = spark.read.parquet(out)
+    expected = views.top_shows_per_country(spark, tiny_dir)
+    assert written.count() == expected.count() > 0
