@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablewright.functions.dates import epoch_micros
+from tablewright.functions.dates import epoch_micros, seconds_between
 
 
 def _cols(items) -> list[Column]:
@@ -246,3 +246,52 @@ def previous_in_order(
     joined = ranked.join(slots, "__g")
     prev = F.when(F.col("__pos") > 1, F.col("__prev_in_slot")).otherwise(F.col("__prev_slot_last"))
     return joined.select(*df.columns, prev.alias(out))
+
+
+def sessions(
+    df: DataFrame,
+    key: str,
+    time_col: str,
+    tie_breaker: str,
+    gap_seconds: float,
+    bucket_seconds: int = 86400,
+) -> DataFrame:
+    """Splits each key's rows, in (``time_col``, ``tie_breaker``) order, into sessions
+    wherever the time since the previous row exceeds ``gap_seconds``; returns one row per
+    session: key, ``session_start``, ``session_end`` and ``n_rows``.
+
+    Like :func:`previous_in_order`, no key is sorted whole: session starts are carried
+    forward within (key, time bucket) groups and across buckets through a small
+    per-bucket aggregate (start times only grow, so the latest start so far is the
+    running maximum).
+    """
+    with_prev = previous_in_order(df, key, time_col, tie_breaker, "__prev", bucket_seconds)
+    starts = with_prev.withColumn(
+        "__start",
+        F.when(
+            F.col("__prev").isNull() | (seconds_between(F.col("__prev"), F.col(time_col)) > gap_seconds),
+            F.col(time_col),
+        ),
+    )
+    micros = epoch_micros(F.col(time_col))
+    span = F.lit(bucket_seconds * 1_000_000)
+    slot = F.call_function("div", micros - F.pmod(micros, span), span)
+    grouped = starts.withColumn("__g", F.struct(F.col(key).alias("k"), slot.alias("s")))
+    so_far = Window.partitionBy("__g").orderBy(
+        F.col(time_col).asc_nulls_first(), F.col(tie_breaker).asc_nulls_first()
+    ).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    carried = grouped.withColumn("__in_slot", F.max("__start").over(so_far))
+    earlier_slots = Window.partitionBy(F.col("__g.k")).orderBy(F.col("__g.s").asc_nulls_first()).rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    slots = (
+        carried.groupBy("__g")
+        .agg(F.max("__start").alias("__slot_start"))
+        .select("__g", F.max("__slot_start").over(earlier_slots).alias("__before_slot"))
+    )
+    labelled = carried.join(slots, "__g").withColumn(
+        "session_start", F.coalesce(F.col("__in_slot"), F.col("__before_slot"))
+    )
+    return labelled.groupBy(key, "session_start").agg(
+        F.max(time_col).alias("session_end"), F.count(F.lit(1)).alias("n_rows")
+    )

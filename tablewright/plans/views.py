@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tablewright.functions.dates import micros_between, seconds_between
 from tablewright.operators.aggregates import distinct_rows, pivot_count
 from tablewright.operators.ranking import dense_top_k, top_k_by_count, top_k_distinct
-from tablewright.operators.windows import previous_in_order
+from tablewright.operators.windows import previous_in_order, sessions
 from tablewright.plans.tables import SCHEMAS, load
 
 
@@ -192,6 +192,31 @@ def viewer_pivot_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     return pivot_count(views, ["service_provider"], "country", "viewer")
 
 
+SESSION_GAP_SECONDS = 1800
+
+
+def viewer_sessions(spark: SparkSession, data_dir: str, gap_seconds: float = SESSION_GAP_SECONDS) -> DataFrame:
+    """Each viewer's distinct views split into sessions wherever more than ``gap_seconds``
+    (30 minutes) pass between consecutive views; one row per session with its first and
+    last view time and number of views."""
+    views = distinct_views(load(spark, data_dir, "show_views"), ["viewer", "viewed_at"]).where(
+        F.col("viewer").isNotNull()
+    )
+    out = sessions(views, "viewer", "viewed_at", "view_id", gap_seconds)
+    return out.select("viewer", "session_start", "session_end", F.col("n_rows").alias("n_views"))
+
+
+VIEWER_SESSIONS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM show_views WHERE viewer IS NOT NULL),
+g AS (SELECT viewer, view_id, viewed_at, lag(viewed_at) OVER w AS prev FROM d
+      WINDOW w AS (PARTITION BY viewer ORDER BY viewed_at, view_id)),
+s AS (SELECT *, CASE WHEN prev IS NULL OR epoch_us(viewed_at) - epoch_us(prev) > 1800000000 THEN viewed_at END AS st FROM g),
+c AS (SELECT viewer, viewed_at, max(st) OVER (PARTITION BY viewer ORDER BY viewed_at, view_id
+        ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS session_start FROM s)
+SELECT viewer, session_start, max(viewed_at) AS session_end, count(*) AS n_views FROM c GROUP BY 1, 2
+"""
+
+
 def approx_distinct_viewers_per_show(spark: SparkSession, data_dir: str, rsd: float = 0.02) -> DataFrame:
     """Estimated distinct known viewers per show (HyperLogLog++, relative std. error ``rsd``)."""
     views = load(spark, data_dir, "show_views")

@@ -492,3 +492,30 @@ def test_time_differences_ignore_the_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert gap == pytest.approx(88304.183346)
+
+
+def test_sessions_match_plain_windows_across_days(spark):
+    import random
+
+    from pyspark.sql import Window
+
+    from tablewright.operators.windows import sessions
+
+    rnd = random.Random(5)
+    t = dt.datetime(2024, 1, 1, 22, 0)
+    rows = []
+    for i in range(300):
+        t += dt.timedelta(minutes=rnd.choice([5, 10, 20, 29, 31, 90, 600]))
+        rows.append((i, rnd.choice(["hot", "hot", "hot", "x", None]), t))
+    rows.append((999, "hot", rows[10][2]))
+    df = spark.createDataFrame(rows, "id long, who string, at timestamp_ntz")
+    w = Window.partitionBy("who").orderBy("at", "id")
+    gap = F.col("at").cast("timestamp").cast("long") - F.lag("at").over(w).cast("timestamp").cast("long")
+    plain = (
+        df.withColumn("st", F.when(F.lag("at").over(w).isNull() | (gap > 1800), F.col("at")))
+        .withColumn("session_start", F.max("st").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+        .groupBy("who", "session_start")
+        .agg(F.max("at").alias("session_end"), F.count(F.lit(1)).alias("n_rows"))
+    )
+    got = sessions(df, "who", "at", "id", 1800, bucket_seconds=3600)
+    assert same_rows(spark_rows(got), spark_rows(plain.select(*got.columns)))

@@ -16,6 +16,7 @@ CASES = [
     (views.monthly_show_rank_change, views.MONTHLY_SHOW_RANK_CHANGE_SQL),
     (views.top_shows_distinct_viewers, views.TOP_SHOWS_DISTINCT_VIEWERS_SQL),
     (views.viewer_view_gaps, views.VIEWER_VIEW_GAPS_SQL),
+    (views.viewer_sessions, views.VIEWER_SESSIONS_SQL),
     (staff.salary_window_report, staff.SALARY_WINDOW_REPORT_SQL),
     (staff.second_lowest_salary_per_dept, staff.SECOND_LOWEST_SALARY_PER_DEPT_SQL),
     (staff.second_highest_salary_per_dept, staff.SECOND_HIGHEST_SALARY_PER_DEPT_SQL),
