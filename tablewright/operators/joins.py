@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewright.functions.strings import regex_literal
+from tablewright.operators.filters import filter_suffix
 
 
 def inner_join(left: DataFrame, right: DataFrame, on: str | Sequence[str]) -> DataFrame:
@@ -53,7 +54,7 @@ def ratio_metrics(
     NULL or the denominator is 0. Returns (id_col = stem, dims..., value = ratio as double).
     """
     def side(suffix: str, name: str) -> DataFrame:
-        rows = df.where(F.col(id_col).endswith(suffix)).select(
+        rows = filter_suffix(df, id_col, suffix).select(
             F.expr(f"substring({id_col}, 1, length({id_col}) - {len(suffix)})").alias("_stem"),
             *dims,
             F.col(value).cast("double").alias(f"_{name}"),

@@ -35,6 +35,7 @@ from tablewright.operators.joins import inner_join, parent_lookup
 from tablewright.operators.ranking import dense_top_k, nth_highest, nth_lowest, sort_rows
 from tablewright.operators.windows import window_report_by_groups
 from tablewright.plans.tables import load
+from tablewright.sources.files import sql_over_views
 
 TENURE_AS_OF = "2025-01-01"
 
@@ -210,6 +211,12 @@ FROM m
 """
 
 
+# The SQL that keeps employees with at least two of the three flags set.
+MULTI_FLAG_SUM_FILTER = (
+    "SELECT emp_id, f_salary, f_rate, f_age FROM staff_flags WHERE f_salary + f_rate + f_age >= 2"
+)
+
+
 def multi_flag_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Employees with at least two of three yes/no flags set, kept by a SQL filter on the sum."""
     staff = load(spark, data_dir, "staff")
@@ -219,7 +226,7 @@ def multi_flag_filter(spark: SparkSession, data_dir: str) -> DataFrame:
         flag(F.col("rate") >= 45.0).alias("f_rate"),
         flag(F.col("age") >= 40).alias("f_age"),
     )
-    return flags.where("f_salary + f_rate + f_age >= 2")
+    return sql_over_views(spark, MULTI_FLAG_SUM_FILTER, staff_flags=flags)
 
 
 MULTI_FLAG_FILTER_SQL = """
