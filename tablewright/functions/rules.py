@@ -34,7 +34,7 @@ def classify(name: Column, rate: Column, rules=STAFF_TAG_RULES, default: str = S
     The rate is truncated toward zero; a NULL rate gives a NULL tag. Name length counts
     Unicode code points, spaces included, without trimming.
     """
-    pay = F.when(rate.isNotNull(), rate.cast("double").cast("long"))
+    pay = rate.cast("double").try_cast("long")
     out = None
     for name_is_null, length, min_pay, tag in rules:
         cond = name.isNull() if name_is_null else (F.length(name) == length)

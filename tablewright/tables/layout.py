@@ -12,6 +12,7 @@ How rows are spread over write tasks decides the files per partition value:
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -96,9 +97,12 @@ def target_file_count(files: DataFrame, target_bytes: int = GIBIBYTE) -> DataFra
 
 
 def _partition_keys(spark: SparkSession, path: str) -> list[list[str]]:
-    """Distinct lists of partition column names found in the data file paths of a table."""
+    """Distinct lists of partition column names found in the data file paths of a table,
+    looking only below the table's own folder."""
+    anchor = re.escape(path.rstrip("/").split("/")[-1])
+    below = F.regexp_extract(F.col("path"), rf"/{anchor}/(.*)$", 1)
     files = file_inventory(spark, path).select(
-        F.regexp_extract_all(F.col("path"), F.lit(r"/([^/=]+)=[^/]*"), F.lit(1)).alias("keys")
+        F.regexp_extract_all(F.concat(F.lit("/"), below), F.lit(r"/([^/=]+)=[^/]*"), F.lit(1)).alias("keys")
     )
     return [list(r["keys"]) for r in files.distinct().limit(10).collect()]
 
