@@ -176,8 +176,10 @@ def compact_partitioned_table(spark: SparkSession, root: str, col: str, schema:
     value as a new version; per value: files before, files after and rows."""
     before = latest_version(spark, root)
     after = compact(spark, root, partition_by=[col], schema=schema)
-    n_before = files_per_partition(spark, version_path(spark, root, before), col, schema).select(
-        col, F.col("n_files").alias("n_files_before")
+    n_before = (
+        file_inventory(spark, version_path(spark, root, before), [col])
+        .groupBy(col)
+        .agg(F.count(F.lit(1)).alias("n_files_before"))
     )
     n_after = files_per_partition(spark, version_path(spark, root, after), col, schema).select(
         col, F.col("n_files").alias("n_files_after"), "n_rows"
