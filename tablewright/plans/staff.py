@@ -7,6 +7,8 @@ rankings use windows over the department name.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -211,9 +213,10 @@ FROM m
 """
 
 
-# The SQL that keeps employees with at least two of the three flags set.
+# The SQL that keeps employees with at least two of the three flags set; {view} names
+# the flag table.
 MULTI_FLAG_SUM_FILTER = (
-    "SELECT emp_id, f_salary, f_rate, f_age FROM staff_flags WHERE f_salary + f_rate + f_age >= 2"
+    "SELECT emp_id, f_salary, f_rate, f_age FROM {view} WHERE f_salary + f_rate + f_age >= 2"
 )
 
 
@@ -226,7 +229,8 @@ def multi_flag_filter(spark: SparkSession, data_dir: str) -> DataFrame:
         flag(F.col("rate") >= 45.0).alias("f_rate"),
         flag(F.col("age") >= 40).alias("f_age"),
     )
-    return sql_over_views(spark, MULTI_FLAG_SUM_FILTER, staff_flags=flags)
+    view = f"staff_flags_{uuid.uuid4().hex[:8]}"
+    return sql_over_views(spark, MULTI_FLAG_SUM_FILTER.format(view=view), **{view: flags})
 
 
 MULTI_FLAG_FILTER_SQL = """
