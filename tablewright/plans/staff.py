@@ -230,7 +230,9 @@ def multi_flag_filter(spark: SparkSession, data_dir: str) -> DataFrame:
         flag(F.col("age") >= 40).alias("f_age"),
     )
     view = f"staff_flags_{uuid.uuid4().hex[:8]}"
-    return sql_over_views(spark, MULTI_FLAG_SUM_FILTER.format(view=view), **{view: flags})
+    kept = sql_over_views(spark, MULTI_FLAG_SUM_FILTER.format(view=view), **{view: flags})
+    spark.catalog.dropTempView(view)
+    return kept
 
 
 MULTI_FLAG_FILTER_SQL = """
