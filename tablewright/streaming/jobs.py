@@ -9,6 +9,7 @@ from its sink. Rerunning with the same checkpoint resumes from saved progress.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -67,7 +68,10 @@ def batch_sql(stream: DataFrame, view: str, sql: str, out: str, checkpoint: str,
         write_batch(batch.sparkSession.sql(sql), out, batch_id)
 
     run_to_end(stream.writeStream.foreachBatch(handle), checkpoint)
-    return stream.sparkSession.read.parquet(out)
+    try:
+        return stream.sparkSession.read.parquet(out)
+    except AnalysisException:
+        return stream.sparkSession.createDataFrame([], "batch_id BIGINT")
 
 
 def batch_line_stats(lines: DataFrame, out: str, checkpoint: str) -> DataFrame:

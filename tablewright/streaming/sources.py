@@ -7,6 +7,7 @@ together with the query checkpoint this gives exactly-once results at the folder
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,8 +54,13 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
 
 
 def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """All per-batch outputs under ``path`` with their ``batch_id``."""
-    return spark.read.schema(f"{schema}, batch_id BIGINT").parquet(path)
+    """All per-batch outputs under ``path`` with their ``batch_id`` (empty when the stream
+    had no batch yet)."""
+    full = f"{schema}, batch_id BIGINT"
+    try:
+        return spark.read.schema(full).parquet(path)
+    except AnalysisException:
+        return spark.createDataFrame([], full)
 
 
 def run_to_end(writer, checkpoint: str) -> None:

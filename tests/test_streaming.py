@@ -107,3 +107,11 @@ def test_standalone_top_shows_job(spark, tiny_dir):
     written = spark.read.parquet(out)
     expected = views.top_shows_per_country(spark, tiny_dir)
     assert written.count() == expected.count() > 0
+
+
+def test_empty_stream_gives_empty_results(spark):
+    folder = fresh_path(spark, "empty-in")
+    os.makedirs(folder)
+    base = fresh_path(spark, "empty-out")
+    counts = jobs.batch_word_counts(_lines(spark, folder), f"{base}/c", f"{base}/raw", f"{base}/ck")
+    assert counts.count() == 0
