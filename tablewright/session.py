@@ -18,20 +18,15 @@ _CONF_KEY = "spark.checkpoint.dir"
 
 def work_root(spark: SparkSession) -> str:
     """Return the shared working folder, as configured by ``spark.checkpoint.dir``."""
-    root = spark.conf.get(_CONF_KEY, None)
+    root = spark.conf.get(_CONF_KEY, None) or spark.sparkContext.getCheckpointDir()
     if root:
-        spark.sparkContext.setCheckpointDir(root)
         return root.rstrip("/")
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
         )
     root = tempfile.mkdtemp(prefix="tablewright-")
     spark.conf.set(_CONF_KEY, root)
-    spark.sparkContext.setCheckpointDir(root)
     return root
 
 
