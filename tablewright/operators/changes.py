@@ -4,8 +4,10 @@ Update, delete, upsert, conditional merge and type 2 history are expressed as jo
 column expressions, so they run wherever the table is read from and the caller decides
 how to store the result (see ``tablewright.tables.snapshots``).
 
-Matched and unmatched rows are told apart by a literal marker on each side, never by
-key nullness. Duplicate source keys are detected with a grouped count per key joined
+Matched target rows are found with a left join from the target (so adaptive execution
+can split a target key that holds many rows) and new rows with an anti join against the
+target's distinct keys; matches are told apart by a literal marker, never by key
+nullness. Duplicate source keys are detected with a grouped count per key joined
 back to the source, and a violation fails the job from inside a filter, so column
 pruning cannot drop the check.
 """
@@ -98,22 +100,9 @@ def merge_rows(
         matchable = F.lit(True)
     tgt_all = target.withColumn("__matchable", F.coalesce(matchable, F.lit(False)))
     fixed = tgt_all.where(~F.col("__matchable")).select(*t_cols)
-    tgt = tgt_all.where(F.col("__matchable")).select(
-        *[F.col(c).alias(t_prefix + c) for c in t_cols], F.lit(True).alias("__in_t")
-    )
-    cond = None
-    for k in keys:
-        c = F.col(t_prefix + k) == F.col(s_prefix + k)
-        cond = c if cond is None else cond & c
-    joined = tgt.join(src, cond, "full_outer")
-    in_t = F.coalesce(F.col("__in_t"), F.lit(False))
-    in_s = F.coalesce(F.col("__in_s"), F.lit(False))
+    tgt = tgt_all.where(F.col("__matchable")).select(*[F.col(c).alias(t_prefix + c) for c in t_cols])
     if unique_source == "always":
-        joined = joined.where(_assert(in_s & (F.col("__n_s") > 1), "several source rows share a key"))
-    elif unique_source == "matched":
-        joined = joined.where(
-            _assert(in_t & in_s & (F.col("__n_s") > 1), "several source rows match one target row")
-        )
+        src = src.where(_assert(F.col("__n_s") > 1, "several source rows share a key"))
 
     def t(name: str) -> Column:
         return F.col(t_prefix + name)
@@ -121,20 +110,36 @@ def merge_rows(
     def s(name: str) -> Column:
         return F.col(s_prefix + name)
 
-    rewrite = in_t & in_s
+    def on_keys(left_prefix: str, right_prefix: str) -> Column:
+        cond = None
+        for k in keys:
+            c = F.col(left_prefix + k) == F.col(right_prefix + k)
+            cond = c if cond is None else cond & c
+        return cond
+
+    # Matchable target rows keep their place; each picks up its source row, if any.
+    joined = tgt.join(src, on_keys(t_prefix, s_prefix), "left")
+    in_s = F.coalesce(F.col("__in_s"), F.lit(False))
+    if unique_source == "matched":
+        joined = joined.where(_assert(in_s & (F.col("__n_s") > 1), "several source rows match one target row"))
+    rewrite = in_s
     if update_if is not None:
         rewrite = rewrite & F.coalesce(update_if(t, s), F.lit(False))
     update = update or {}
-    insert = insert or {}
-    out_cols = []
+    kept = []
     for c in t_cols:
-        kept = t(c)
-        if c in update:
-            kept = F.when(rewrite, update[c](t, s).cast(types[c])).otherwise(t(c))
-        inserted = insert[c](s).cast(types[c]) if c in insert else F.lit(None).cast(types[c])
-        out_cols.append(F.when(in_t, kept).otherwise(inserted).alias(c))
-    merged = joined.where(in_t | F.lit(bool(insert))).select(*out_cols)
-    return fixed.unionByName(merged)
+        value = F.when(rewrite, update[c](t, s).cast(types[c])).otherwise(t(c)) if c in update else t(c)
+        kept.append(value.alias(c))
+    out = fixed.unionByName(joined.select(*kept))
+    if insert:
+        # Source rows whose key matches no matchable target row (NULL keys never match).
+        target_keys = tgt.select(*[F.col(t_prefix + k).alias("__k_" + k) for k in keys]).distinct()
+        new_rows = src.join(target_keys, on_keys(s_prefix, "__k_"), "left_anti")
+        inserted = [
+            (insert[c](s).cast(types[c]) if c in insert else F.lit(None).cast(types[c])).alias(c) for c in t_cols
+        ]
+        out = out.unionByName(new_rows.select(*inserted))
+    return out
 
 
 def upsert(target: DataFrame, source: DataFrame, keys: Sequence[str], unique_source: str = "always") -> DataFrame:
