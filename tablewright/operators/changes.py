@@ -192,16 +192,24 @@ def scd2_apply(
     rest = history.where(~is_current)
     cur = history.where(is_current).select(*[F.col(c).alias(f"__c_{c}") for c in history.columns])
     ck = F.col(f"__c_{key}")
-    paired = upd.join(cur, F.col(key) == ck, "left")
-    decided = paired.groupBy(key, tracked, effective).agg(
-        F.max(F.when(ck.isNotNull() & F.col(f"__c_{tracked}").eqNullSafe(F.col(tracked)), 1)).alias("__equal"),
-        F.max(
-            F.when(F.col(f"__c_{effective}").isNotNull() & (F.col(effective) < F.col(f"__c_{effective}")), 1)
-        ).alias("__later"),
+    # Per key, pre-aggregated so a key with many current rows is never gathered: the
+    # latest known start of its current rows and the distinct current values.
+    latest = cur.groupBy(ck.alias("__lk")).agg(F.max(f"__c_{effective}").alias("__latest"))
+    values = cur.select(ck.alias("__vk"), F.col(f"__c_{tracked}").alias("__vv")).distinct()
+    decided = (
+        upd.join(latest, F.col(key) == F.col("__lk"), "left")
+        .join(values, (F.col(key) == F.col("__vk")) & F.col(tracked).eqNullSafe(F.col("__vv")), "left")
+        .select(
+            key,
+            tracked,
+            effective,
+            F.col("__vk").isNotNull().alias("__equal"),
+            F.coalesce(F.col(effective) < F.col("__latest"), F.lit(False)).alias("__later"),
+        )
     )
     status = (
-        F.when(F.col("__equal").isNotNull(), F.lit("unchanged"))
-        .when(F.col("__later").isNotNull(), F.lit("rejected"))
+        F.when(F.col("__equal"), F.lit("unchanged"))
+        .when(F.col("__later"), F.lit("rejected"))
         .otherwise(F.lit("accepted"))
     )
     decided = decided.withColumn("__status", status)
