@@ -89,7 +89,7 @@ def late_view_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """View events that pass validation (logged within a day of viewing)."""
     base = fresh_path(spark, "views-validated")
     views = stream_table(spark, data_dir, "show_views")
-    main, _quarantine = jobs.quarantine_late(views, f"{base}/main", f"{base}/quarantine", f"{base}/checkpoint")
+    main, _quarantine = jobs.quarantine_late(views, f"{base}/routed", f"{base}/checkpoint")
     return main
 
 

@@ -147,23 +147,31 @@ def dedupe_stream(views: DataFrame, out: str, checkpoint: str, delay: str = "1 h
 
 
 def quarantine_late(
-    views: DataFrame, out: str, quarantine: str, checkpoint: str, max_delay_seconds: int = 86400
+    views: DataFrame, out: str, checkpoint: str, max_delay_seconds: int = 86400
 ) -> tuple[DataFrame, DataFrame]:
-    """Routes events logged more than ``max_delay_seconds`` after viewing to a quarantine
-    table and all others (repeats included) to the main output. Returns (main, quarantine)."""
-    exact_late = micros_between(F.col("viewed_at"), F.col("logged_at")) > max_delay_seconds * 1_000_000
+    """Routes events logged more than ``max_delay_seconds`` after viewing to quarantine and
+    all others (repeats included) to the main output. Returns (main, quarantine).
+
+    Each micro-batch is written once, partitioned by ``route``: ``route=main`` and
+    ``route=quarantine`` are the two tables, so every input row lands in exactly one of
+    them and a replayed batch replaces both.
+    """
+    late = F.coalesce(
+        micros_between(F.col("viewed_at"), F.col("logged_at")) > max_delay_seconds * 1_000_000, F.lit(False)
+    )
+    routed = views.withColumn("route", F.when(late, F.lit("quarantine")).otherwise(F.lit("main")))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        write_batch(batch.where(~F.coalesce(exact_late, F.lit(False))), out, batch_id)
-        write_batch(batch.where(F.coalesce(exact_late, F.lit(False))), quarantine, batch_id)
-        batch.unpersist()
+        batch.write.mode("overwrite").partitionBy("route").parquet(f"{out.rstrip('/')}/batch_id={batch_id}")
 
-    run_to_end(views.writeStream.foreachBatch(handle), checkpoint)
-    spark = views.sparkSession
-    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in views.schema.fields)
+    run_to_end(routed.writeStream.foreachBatch(handle), checkpoint)
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in views.schema.fields) + ", route STRING"
+    table = read_batches(views.sparkSession, out, schema)
     cols = views.columns
-    return read_batches(spark, out, schema).select(*cols), read_batches(spark, quarantine, schema).select(*cols)
+    return (
+        table.where(F.col("route") == "main").select(*cols),
+        table.where(F.col("route") == "quarantine").select(*cols),
+    )
 
 
 def upsert_stream(

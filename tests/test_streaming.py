@@ -75,7 +75,7 @@ def test_dedupe_and_quarantine(spark):
     views = stream_files(spark, f"{folder}/b1", schema)
     unique = jobs.dedupe_stream(views, f"{base}/d", f"{base}/ck1")
     assert sorted(r["view_id"] for r in unique.collect()) == [1, 2, 3]
-    main, late = jobs.quarantine_late(stream_files(spark, f"{folder}/b1", schema), f"{base}/m", f"{base}/q", f"{base}/ck2")
+    main, late = jobs.quarantine_late(stream_files(spark, f"{folder}/b1", schema), f"{base}/r", f"{base}/ck2")
     assert sorted(r["view_id"] for r in main.collect()) == [1, 1, 3]
     assert [r["view_id"] for r in late.collect()] == [2]
     assert main.where(F.col("view_id") == 2).count() == 0
