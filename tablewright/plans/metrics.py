@@ -85,6 +85,7 @@ def normalized_make_value(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_records"),
         sum_product(F.col("retail_value"), F.col("stock")).alias("total_value"),
     )
+    # A global aggregate has exactly one row, which is what makes broadcasting it safe.
     grand = per_make.agg(F.sum("total_value").alias("_grand")).withColumn("_one", F.lit(1))
     return (
         per_make.withColumn("_one", F.lit(1))
