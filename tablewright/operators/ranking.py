@@ -17,17 +17,32 @@ def sort_rows(df: DataFrame, *cols) -> DataFrame:
     return df.orderBy(*cols)
 
 
+def _nth_ranked(df: DataFrame, by: Sequence[str], col: str, n: int, order, out: str) -> DataFrame:
+    """Rows whose rank (gaps after ties) of ``col`` within ``by`` is exactly ``n``.
+
+    Rows are counted per (group, value) with partial aggregation; ranks come from running
+    counts over that small table of distinct values, and the rows holding the value of
+    rank ``n`` are picked with a join on a (group, value) struct, so NULLs match NULLs.
+    No group is sorted row by row, however many rows or ties it has.
+    """
+    key = F.struct(*[F.col(b).alias(f"k{i}") for i, b in enumerate(by)], F.col(col).alias("v"))
+    counts = df.groupBy(key.alias("__key")).agg(F.count(F.lit(1)).alias("__cnt"))
+    part = F.struct(*[F.col(f"__key.k{i}") for i in range(len(by))])
+    w = Window.partitionBy(part).orderBy(order(F.col("__key.v"))).rowsBetween(Window.unboundedPreceding, -1)
+    ranked = counts.select("__key", (F.coalesce(F.sum("__cnt").over(w), F.lit(0)) + 1).alias("__rank"))
+    chosen = ranked.where(F.col("__rank") == n).select("__key")
+    return df.withColumn("__key", key).join(chosen, "__key").drop("__key").withColumn(out, F.lit(n))
+
+
 def nth_lowest(df: DataFrame, by: Sequence[str], col: str, n: int = 2, out: str = "rank") -> DataFrame:
     """Rows whose ascending rank of ``col`` within ``by`` is exactly ``n`` (gaps after ties,
     NULLs first). A tie across rank ``n`` leaves nothing."""
-    w = Window.partitionBy(*by).orderBy(F.col(col).asc_nulls_first())
-    return df.withColumn(out, F.rank().over(w)).where(F.col(out) == n)
+    return _nth_ranked(df, by, col, n, lambda c: c.asc_nulls_first(), out)
 
 
 def nth_highest(df: DataFrame, by: Sequence[str], col: str, n: int = 2, out: str = "rank") -> DataFrame:
     """Rows whose descending rank of ``col`` within ``by`` is exactly ``n`` (NULLs last)."""
-    w = Window.partitionBy(*by).orderBy(F.col(col).desc_nulls_last())
-    return df.withColumn(out, F.rank().over(w)).where(F.col(out) == n)
+    return _nth_ranked(df, by, col, n, lambda c: c.desc_nulls_last(), out)
 
 
 def dense_top_k(

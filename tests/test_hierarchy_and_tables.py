@@ -158,13 +158,15 @@ def test_prefix_scan_prunes_partitions_and_pushes_prefix(spark):
     assert "PartitionFilters: [isnotnull(country" in plan and "StringStartsWith(show,The )" in plan
 
 
-def test_rank_filters_limit_before_shuffle(spark, tiny_dir):
+def test_rankings_reduce_rows_before_shuffle(spark, tiny_dir):
     from tablewright.plans.staff import second_highest_salary_per_dept, second_lowest_salary_per_dept
     from tablewright.plans.views import top_shows_per_country
 
-    for job in (top_shows_per_country, second_lowest_salary_per_dept, second_highest_salary_per_dept):
+    plan = top_shows_per_country(spark, tiny_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "WindowGroupLimit" in plan
+    for job in (second_lowest_salary_per_dept, second_highest_salary_per_dept):
         plan = job(spark, tiny_dir)._jdf.queryExecution().executedPlan().toString()
-        assert "WindowGroupLimit" in plan, job.__name__
+        assert "partial_count" in plan, job.__name__
 
 
 def test_top_words_aggregate_partially_and_take_ordered(spark, tiny_dir):
