@@ -519,3 +519,11 @@ def test_sessions_match_plain_windows_across_days(spark):
     )
     got = sessions(df, "who", "at", "id", 1800, bucket_seconds=3600)
     assert same_rows(spark_rows(got), spark_rows(plain.select(*got.columns)))
+
+
+def test_key_counts_keep_rows_and_count_null_keys_alone(spark):
+    from tablewright.operators.changes import with_key_counts
+
+    df = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c"), (None, "d"), (None, "e")], "k long, v string")
+    got = sorted(spark_rows(with_key_counts(df, ["k"], "n")), key=str)
+    assert got == sorted([(1, "a", 2), (1, "b", 2), (2, "c", 1), (None, "d", 1), (None, "e", 1)], key=str)
