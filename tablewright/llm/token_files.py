@@ -69,30 +69,37 @@ def _id_counts(ids: DataFrame) -> DataFrame:
 
 
 def write_token_files(ids: DataFrame, folder: str, key: str = "doc_id") -> None:
-    """Write ``ids`` (one row per document) under ``folder``: ``ranks``, then ``tokens`` in key order.
+    """Write ``ids`` (one row per document, integer keys) under ``folder``: ``ranks``, then ``tokens`` in key order.
 
     The table of ranks has one row per id of the vocabulary that occurs, so every task can hold it.
     """
-    stored = cut_lineage(ids)
+    spark = ids.sparkSession
+    path = fresh_path(spark, "ids")
+    ids.write.option("compression", "zstd").parquet(path)
+    stored = spark.read.schema(ids.schema).parquet(path)
     order = Window.orderBy(F.desc("n"), "id")
     ranks = _id_counts(stored).select((F.row_number().over(order) - 1).cast("long").alias("rank"), "id", "n")
     ranks.write.parquet(f"{folder}/ranks")
-    table = stored.sparkSession.read.parquet(f"{folder}/ranks").select("id", "rank").toPandas()
+    table = spark.read.parquet(f"{folder}/ranks").select("id", "rank").toPandas()
     rank_of = np.zeros(int(table["id"].max()) + 1 if len(table) else 1, np.uint32)
     rank_of[table["id"]] = table["rank"]
+    # Key ranges of about equal row counts, from the keys alone: Spark's own would encode all rows twice.
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    bounds = np.array(stored.approxQuantile(key, [i / parts for i in range(1, parts)], 0.2 / parts), np.int64)
 
     def run(batches):
         for batch in batches:
             lists = [np.frombuffer(x, "<u4") for x in batch.column(1).to_pylist()]
             coded = [encode_ranks(rank_of[x]) for x in lists]
-            columns = [[len(x) for x in lists], [c for c, _ in coded], [d for _, d in coded]]
-            types = [pa.int64(), pa.binary(), pa.binary()]
+            part = np.searchsorted(bounds, batch.column(0).fill_null(-(1 << 63)).to_numpy(), "right")
+            columns = [[len(x) for x in lists], [c for c, _ in coded], [d for _, d in coded], part]
+            types = [pa.int64(), pa.binary(), pa.binary(), pa.int32()]
             arrays = [batch.column(0), *(pa.array(c, t) for c, t in zip(columns, types))]
-            yield pa.RecordBatch.from_arrays(arrays, names=[key, "n_tokens", "control", "data"])
+            yield pa.RecordBatch.from_arrays(arrays, names=[key, "n_tokens", "control", "data", "part"])
 
-    kind = stored.schema[key].dataType.simpleString()
-    coded = stored.select(key, "ids").mapInArrow(run, f"`{key}` {kind}, n_tokens long, control binary, data binary")
-    coded.repartitionByRange(key).sortWithinPartitions(key).write.parquet(f"{folder}/tokens")
+    form = f"`{key}` long, n_tokens long, control binary, data binary, part int"
+    coded = stored.select(F.col(key).cast("long").alias(key), "ids").mapInArrow(run, form)
+    coded.repartitionById(parts, "part").sortWithinPartitions(key).drop("part").write.parquet(f"{folder}/tokens")
 
 
 def read_token_files(spark: SparkSession, folder: str, key: str = "doc_id") -> DataFrame:
