@@ -12,13 +12,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.llm.sketch import hash_filter, passing, unpack_filter
 from tablewright.llm.words import hash_words, mix, text_blocks
 from tablewright.session import cut_lineage
 
 #: 1 marks a word that counts, 0 one that may differ.
 MASKS = ("110110111011", "111010110111", "101111001111")
-#: The filter of benchmark seeds has a fixed size in bits (2 MiB), however large the benchmark is.
-_FILTER_BITS = 24
 
 
 def _seeds(words: np.ndarray, mask: str) -> np.ndarray:
@@ -30,12 +29,6 @@ def _seeds(words: np.ndarray, mask: str) -> np.ndarray:
     return mix(total + np.uint64(int(mask, 2)))
 
 
-def _slots(seeds: np.ndarray) -> list[np.ndarray]:
-    """Three places in the filter for each seed."""
-    low = np.uint64((1 << _FILTER_BITS) - 1)
-    return [(seeds >> np.uint64(shift)) & low for shift in (0, 20, 40)]
-
-
 def _benchmark_seeds(items: DataFrame, key: str, text: str) -> DataFrame:
     """``item``, its word hashes, and its seeds with their places, one row per item."""
 
@@ -54,32 +47,12 @@ def _benchmark_seeds(items: DataFrame, key: str, text: str) -> DataFrame:
     return items.select(key, text).mapInArrow(run, form)
 
 
-def _seed_filter(seeds: DataFrame) -> np.ndarray:
-    """A Bloom filter of all benchmark seeds as bytes; its size does not depend on their number."""
-
-    def run(batches):
-        for batch in batches:
-            slots = np.unique(np.concatenate(_slots(batch.column(0).to_numpy().view(np.uint64)))).astype(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(slots)], names=["slot"])
-
-    words = (
-        seeds.select("seed").mapInArrow(run, "slot long")
-        .groupBy(F.shiftright("slot", 6).alias("word"))
-        .agg(F.bit_or(F.expr("shiftleft(1L, cast(slot & 63 as int))")).alias("bits"))
-        .toPandas()
-    )
-    table = np.zeros(1 << (_FILTER_BITS - 6), np.int64)
-    table[words["word"].to_numpy(np.int64)] = words["bits"]
-    return np.unpackbits(table.view(np.uint8), bitorder="little").view(bool)
-
-
-def _regions(docs: DataFrame, known: np.ndarray, key: str, text: str, around: int) -> DataFrame:
+def _regions(docs: DataFrame, known: bytes, key: str, text: str, around: int) -> DataFrame:
     """Stretches of documents near seeds that may be in the benchmark, with the words and the seeds."""
-    packed = np.packbits(known, bitorder="little")
     span = len(MASKS[0])
 
     def run(batches):
-        known = np.unpackbits(packed, bitorder="little").view(bool)
+        table = unpack_filter(known)
         for batch in batches:
             keys, out = batch.column(0), []
             for first, block in text_blocks(batch.column(1).to_pylist()):
@@ -87,9 +60,7 @@ def _regions(docs: DataFrame, known: np.ndarray, key: str, text: str, around: in
                 hits = []
                 for mask in MASKS:
                     seeds = _seeds(words, mask)
-                    a, b, c = _slots(seeds)
-                    at = np.flatnonzero(known[a])
-                    at = at[known[b[at]] & known[c[at]]]
+                    at = passing(table, seeds)
                     hits.append((at, seeds[at]))
                 at = np.concatenate([h[0] for h in hits])
                 seeds = np.concatenate([h[1] for h in hits])
@@ -143,7 +114,7 @@ def contaminated(
     """
     items = cut_lineage(_benchmark_seeds(benchmark, item_key, text))
     seeds = items.select("item", F.explode(F.arrays_zip("seeds", "at")).alias("s")).select("item", F.col("s.seeds").alias("seed"), F.col("s.at").alias("item_at"))
-    regions = cut_lineage(_regions(docs, _seed_filter(seeds), key, text, around))
+    regions = cut_lineage(_regions(docs, hash_filter(seeds.select("seed")), key, text, around))
     hits = regions.select("doc", "start", F.explode(F.arrays_zip("seeds", "at")).alias("s")).select("doc", "start", F.col("s.seeds").alias("seed"), F.col("s.at").alias("doc_at"))
     aligned = hits.join(seeds, "seed").select("doc", "start", "item", (F.col("doc_at") - F.col("item_at")).alias("shift")).distinct()
     pairs = aligned.join(regions.select("doc", "start", "words"), ["doc", "start"]).join(items.select("item", F.col("words").alias("item_words")), "item")

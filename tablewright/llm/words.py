@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -37,6 +37,14 @@ def mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(32))
 
 
+def rolling_sums(buf: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function that hashes any stretches ``buf[first:last]`` by their content, not their place."""
+    up, down = _power_tables(len(buf) + 1)
+    total = np.zeros(len(buf) + 1, np.uint64)
+    np.cumsum(_BYTE_CODES[buf] * up[: len(buf)], out=total[1:])
+    return lambda first, last: (total[last] - total[first]) * down[first]
+
+
 def hash_words(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """64-bit hashes of the lower-cased words of all texts, and where each text's words start.
 
@@ -45,13 +53,10 @@ def hash_words(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """
     raw = [t.lower().encode() for t in texts]
     buf = np.frombuffer(b"\n".join(raw) + b"\n", np.uint8)
-    up, down = _power_tables(len(buf) + 1)
     word = _IS_WORD[buf]
     edge = np.flatnonzero(np.diff(word, prepend=False))
     first, last = edge[::2], edge[1::2]
-    total = np.zeros(len(buf) + 1, np.uint64)
-    np.cumsum(_BYTE_CODES[buf] * up[: len(buf)], out=total[1:])
-    hashes = mix((total[last] - total[first]) * down[first])
+    hashes = mix(rolling_sums(buf)(first, last))
     begins = np.concatenate([[0], np.cumsum([len(r) + 1 for r in raw])])
     return hashes, np.searchsorted(first, begins)
 
