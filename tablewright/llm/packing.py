@@ -138,8 +138,12 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048, keys: tuple[str, ...] =
     return numbered.withColumn("_place", place("length", "_number")).select(*pieces.columns, "_place.*")
 
 
-def packed_documents(spark: SparkSession, data_dir: str, docs: DataFrame | None = None) -> DataFrame:
-    """Pack all ``documents`` into sequences of 2048 word-level BPE ids; each piece's ids as a checksum."""
-    docs = spark.read.parquet(f"{data_dir}/documents.parquet") if docs is None else docs
+def pack_documents(docs: DataFrame) -> DataFrame:
+    """Pack documents into sequences of 2048 word-level BPE ids; each piece's ids as a checksum."""
     pieces = document_pieces(docs, "word_bpe_49k.json")
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every piece of the ``documents`` table goes."""
+    return pack_documents(spark.read.parquet(f"{data_dir}/documents.parquet"))

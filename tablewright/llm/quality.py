@@ -96,7 +96,7 @@ def cotrain(docs: DataFrame, labels: DataFrame, good: Column, rounds: int = 2, s
 
 
 def score_documents(docs: DataFrame, labels: DataFrame, good: Column, reject_below: float = 0.4, **fit) -> DataFrame:
-    """Score every document: ``doc_id``, ``text_score``, ``meta_score``, ``score`` and ``keep``.
+    """Score every document: ``document`` (its row), ``text_score``, ``meta_score``, ``score`` and ``keep``.
 
     Scores are probabilities that a document is good; ``keep`` is false below ``reject_below``. Reads the
     columns ``doc_id``, ``text``, ``lang`` and ``source``, any of which may be null except the id. If
@@ -104,18 +104,24 @@ def score_documents(docs: DataFrame, labels: DataFrame, good: Column, reject_bel
     document is kept.
     """
     fitted = cotrain(docs, labels, good, **fit)
+    docs = docs.withColumn("document", F.struct("*"))
     if fitted is None:
         none = F.lit(None).cast("double")
-        return docs.select("doc_id", none.alias("text_score"), none.alias("meta_score"), none.alias("score"), F.lit(True).alias("keep"))
+        return docs.select("document", none.alias("text_score"), none.alias("meta_score"), none.alias("score"), F.lit(True).alias("keep"))
     text, meta, scales = fitted
-    rows = _margin(_margin(_views(docs, "doc_id"), text, "text_margin"), meta, "meta_margin")
+    rows = _margin(_margin(_views(docs, "document"), text, "text_margin"), meta, "meta_margin")
     by_text, by_meta = (1 / (1 + F.exp(-(F.col(c) * a + b))) for c, (a, b) in zip(("text_margin", "meta_margin"), scales))
-    scored = rows.select("doc_id", by_text.alias("text_score"), by_meta.alias("meta_score"))
+    scored = rows.select("document", by_text.alias("text_score"), by_meta.alias("meta_score"))
     return scored.withColumn("score", F.least("text_score", "meta_score")).withColumn("keep", F.col("score") >= reject_below)
 
 
-def scored_documents(spark: SparkSession, data_dir: str, docs: DataFrame | None = None) -> DataFrame:
-    """Quality scores of all ``documents``; good ones are labelled of high quality and not toxic."""
-    docs = spark.read.parquet(f"{data_dir}/documents.parquet") if docs is None else docs
+def good_documents(spark: SparkSession, data_dir: str, docs: DataFrame) -> DataFrame:
+    """Scores of ``docs`` by the ``labels`` table; good documents are of high quality and not toxic."""
     labels = spark.read.parquet(f"{data_dir}/labels.parquet")
     return score_documents(docs, labels, (F.col("quality") == 1) & (F.col("toxic") == 0))
+
+
+def scored_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality scores of all ``documents``."""
+    scored = good_documents(spark, data_dir, spark.read.parquet(f"{data_dir}/documents.parquet"))
+    return scored.select("document.doc_id", "text_score", "meta_score", "score", "keep")
