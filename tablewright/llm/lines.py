@@ -77,12 +77,17 @@ def _needed(a: np.ndarray, b: np.ndarray, share: float) -> np.ndarray:
 
 
 def _may_match(x: dict, i: np.ndarray, j: np.ndarray, share: float) -> np.ndarray:
-    """Whether sizes, places of the shared word and signatures leave room for a match."""
+    """Whether sizes, places of the shared word and signatures leave room for a match to be tested here.
+
+    Sets that share the word before this one as well are left to an earlier shared word, so each
+    pair is tested where a run of shared words begins.
+    """
     a, b, p, q = x["size"][i], x["size"][j], x["place"][i], x["place"][j]
     need = _needed(a, b, share)
     common = np.minimum(p, q) + np.minimum(a - p, b - q)
     apart = np.bitwise_count(x["signature"][i] ^ x["signature"][j])
-    return (np.minimum(a, b) >= share * np.maximum(a, b) - 1e-9) & (common >= need) & (apart <= a + b - 2 * need)
+    begins = (x["before"][i] != x["before"][j]) | (x["before"][i] < 0)
+    return begins & (np.minimum(a, b) >= share * np.maximum(a, b) - 1e-9) & (common >= need) & (apart <= a + b - 2 * need)
 
 
 def _pairs_in_small_groups(key: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -188,14 +193,17 @@ def remove_repeated_lines(docs: DataFrame, share: float = 0.8, min_words: int =
 
     def meet(batches):
         for table in whole_groups(batches, "word"):
-            x = {c: table.column(c).to_numpy() for c in ("word", "id", "size", "place", "signature")}
+            x = {c: table.column(c).to_numpy() for c in ("word", "id", "before", "signature", "sizes")}
             new = np.append(True, (x["word"][1:] != x["word"][:-1]) | (x["id"][1:] != x["id"][:-1]))
             x = {c: v[new] for c, v in x.items()}
-            keep = partnered(x | {"signature": x["signature"].view(np.uint64)}, share)
+            x |= {"signature": x["signature"].view(np.uint64), "size": x["sizes"] >> 32, "place": x["sizes"] & 0xFFFFFFFF}
+            keep = partnered(x, share)
             yield pa.RecordBatch.from_arrays([pa.array(x["word"][keep]), pa.array(x["id"][keep])], names=["word", "id"])
 
-    words = lines.select("id", "size", "signature", F.posexplode("prefix").alias("place", "word"))
-    words = words.select("word", "id", "size", F.col("place").cast("long").alias("place"), "signature")
+    words = lines.select("id", "size", "signature", "prefix", F.posexplode("prefix").alias("place", "word"))
+    before = F.when(F.col("place") > 0, F.expr("prefix[place - 1]")).otherwise(-1)
+    sizes = F.shiftleft("size", 32).bitwiseOR(F.col("place").cast("long"))  # two small numbers in one column
+    words = words.select("word", "id", before.alias("before"), "signature", sizes.alias("sizes"))
     met = cut_lineage(words.repartition("word").sortWithinPartitions("word", "id").mapInArrow(meet, "word long, id long"))
     known = hash_filter(met.select("id"))
 
@@ -211,11 +219,12 @@ def remove_repeated_lines(docs: DataFrame, share: float = 0.8, min_words: int =
 
     def compare(batches):
         for table in whole_groups(batches, "word"):
-            gone = later_matches(table.column("word").to_numpy(), *_flat_lists(table.column("words")), share)
-            yield pa.RecordBatch.from_arrays([pa.array(np.unique(table.column("id").to_numpy()[gone]))], names=["id"])
+            word, ids = table.column("word").to_numpy(), table.column("id").to_numpy()
+            new = np.flatnonzero(np.append(True, (word[1:] != word[:-1]) | (ids[1:] != ids[:-1])))  # several tasks may fetch one set
+            gone = later_matches(word[new], *_flat_lists(table.column("words").take(pa.array(new))), share)
+            yield pa.RecordBatch.from_arrays([pa.array(np.unique(ids[new][gone]))], names=["id"])
 
-    sets = docs.select(text).mapInArrow(fetch, "id long, words array<long>").groupBy("id").agg(F.first("words").alias("words"))
-    known_sets = sets.join(firsts, "id")
+    known_sets = docs.select(text).mapInArrow(fetch, "id long, words array<long>").join(firsts, "id")
     dealt = met.join(known_sets, "id").repartition("word").sortWithinPartitions("word", "first")
     matched = dealt.select("word", "id", "words").mapInArrow(compare, "id long").distinct().withColumn("matched", F.lit(True))
 
