@@ -172,12 +172,14 @@ def _spans(docs: DataFrame, length: int, key: str, text: str) -> DataFrame:
                 at = at[np.unique(anchor[at] ^ mix(content[at]), return_index=True)[1]]
                 piece = [raw[d][a : b + length] for d, a, b in zip(doc[at], first[at], last[at])]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).take(pa.array(start + doc[at])), pa.array(first[at]), pa.array(anchor[at].view(np.int64)), pa.array(piece, pa.binary())],
-                    names=["doc", "first", "anchor", "piece"],
+                    [batch.column(0).take(pa.array(start + doc[at])), *map(pa.array, (first[at], anchor[at].view(np.int64), content[at].view(np.int64))), pa.array(piece, pa.binary())],
+                    names=["doc", "first", "anchor", "content", "piece"],
                 )
 
     def search(batches):
         for table in whole_groups(batches, "anchor"):
+            content = table.column("content").to_numpy()
+            table = table.take(pa.array(np.flatnonzero(np.append(True, content[1:] != content[:-1]))))
             doc, first = table.column("doc").combine_chunks(), table.column("first").to_numpy()
             row, low, high = [], [], []
             for i, starts in enumerate(repeated_starts(table.column("piece").to_pylist(), length)):
@@ -188,8 +190,8 @@ def _spans(docs: DataFrame, length: int, key: str, text: str) -> DataFrame:
                         high.append(first[i] + run[-1] + length)
             yield pa.RecordBatch.from_arrays([doc.take(pa.array(row, pa.int64())), pa.array(low, pa.int64()), pa.array(high, pa.int64())], names=["doc", "low", "high"])
 
-    pieces = docs.select(key, text).mapInArrow(contexts, f"doc {kind}, first long, anchor long, piece binary")
-    partly = pieces.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(search, f"doc {kind}, low long, high long")
+    pieces = docs.select(key, text).mapInArrow(contexts, f"doc {kind}, first long, anchor long, content long, piece binary")
+    partly = pieces.repartition("anchor").sortWithinPartitions("anchor", "content").mapInArrow(search, f"doc {kind}, low long, high long")
     return met.where("twice").select("doc", F.col("first").alias("low"), (F.col("last") + length).alias("high")).union(partly)
 
 
