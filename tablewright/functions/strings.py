@@ -36,7 +36,7 @@ def tokens(col: Column) -> Column:
     An empty line gives one empty token, an all-space line none, and leading or doubled
     spaces give empty tokens. Tabs stay inside tokens; no case folding.
     """
-    trimmed = F.regexp_replace(col, " +$", "")
+    trimmed = F.rtrim(col)
     return F.when(
         (F.length(trimmed) == 0) & (F.length(col) > 0), F.array().cast("array<string>")
     ).otherwise(F.split(trimmed, " ", -1))
@@ -44,7 +44,7 @@ def tokens(col: Column) -> Column:
 
 def token_count(col: Column) -> Column:
     """Number of :func:`tokens` in a line, without building the array."""
-    trimmed = F.regexp_replace(col, " +$", "")
+    trimmed = F.rtrim(col)
     spaces = F.length(trimmed) - F.length(F.regexp_replace(trimmed, " ", ""))
     return F.when((F.length(trimmed) == 0) & (F.length(col) > 0), F.lit(0)).otherwise(spaces + 1)
 

@@ -6,18 +6,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.plans.tables import SCHEMAS, load
+from tablewright.plans.tables import SCHEMAS, load, table_path
 from tablewright.session import fresh_path
 from tablewright.streaming import jobs
-from tablewright.streaming.sources import stream_files
+from tablewright.streaming.sources import is_folder, stream_files
 from tablewright.tables.snapshots import write_snapshot
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The table ``name`` of ``data_dir`` as a file stream with its declared schema."""
-    return stream_files(
-        spark, data_dir, SCHEMAS[name], pattern=f"{name}.parquet", max_files_per_trigger=max_files_per_trigger
-    )
+def stream_table(spark: SparkSession, data_dir: str, name: str, max_files_per_trigger: int = 200) -> DataFrame:
+    """The table ``name`` of ``data_dir`` as a file stream with its declared schema.
+
+    A table is a folder of files or one file. A stream cannot start at a file, so that one is picked
+    by its name from the folder around it.
+    """
+    path = table_path(data_dir, name)
+    if is_folder(spark, path):
+        return stream_files(spark, path, SCHEMAS[name], max_files_per_trigger=max_files_per_trigger)
+    return stream_files(spark, data_dir, SCHEMAS[name], f"{name}.parquet", max_files_per_trigger=max_files_per_trigger)
 
 
 def socket_word_count_batches(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ def distinct_views(views: DataFrame, cols: list[str]) -> DataFrame:
     """One row per view_id over ``cols`` (copies of a view share all values)."""
     if "view_id" not in cols:
         cols = ["view_id", *cols]
-    return views.select(*cols).dropDuplicates(["view_id"])
+    return views.select(*cols).distinct()
 
 
 def top_shows_per_country(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -35,16 +35,20 @@ def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
 
 
 def read_csv(spark: SparkSession, path: str, schema: Schema = None) -> DataFrame:
-    """UTF-8 CSV with a header row. Without a schema every column is read as text."""
-    reader = spark.read.option("header", True).option("encoding", "UTF-8")
+    """UTF-8 CSV with a header row. Without a schema every column is read as text.
+
+    Quoted values may hold line breaks, so a file is read whole by one task; export several files.
+    """
+    reader = spark.read.option("header", True).option("encoding", "UTF-8").option("multiLine", True)
     if schema is not None:
         reader = reader.schema(schema)
     return reader.csv(path)
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
-    """UTF-8 CSV with a header row."""
-    df.write.mode(mode).option("header", True).option("encoding", "UTF-8").csv(path)
+    """UTF-8 CSV with a header row; spaces around values are kept."""
+    spaces = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    df.write.mode(mode).options(header=True, encoding="UTF-8", **spaces).csv(path)
     return path
 
 

@@ -24,6 +24,7 @@ def _typed_field(raw: Column, kind: str) -> tuple[Column, Column]:
         return value, value.isNotNull()
     if kind == "double":
         value = F.when(raw.rlike(DECIMAL_PATTERN), raw.try_cast("double"))
+        value = F.when(F.abs(value) < float("inf"), value)
         return value, value.isNotNull()
     raise ValueError(f"unsupported field type {kind}")
 
@@ -39,7 +40,7 @@ def parse_delimited(
     ``fields`` lists (name, type) for the leading fields; later fields are ignored.
     Returns the typed columns plus ``_line`` (the raw text) and ``_ok`` (whether the line
     has enough fields and every field parsed). Use :func:`split_parsed` to separate good
-    from bad lines. Casting is strict: integers that overflow their type make a line bad.
+    from bad lines. Casting is strict: numbers that overflow their type make a line bad.
     """
     parts = F.split(F.col(column), regex_literal(sep), -1)
     typed = []

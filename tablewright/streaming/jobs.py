@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from tablewright.functions.dates import hour_start, micros_between
 from tablewright.functions.strings import token_count, tokens
 from tablewright.operators.changes import scd2_apply, upsert
-from tablewright.streaming.sources import event_time, read_batches, run_to_end, write_batch
+from tablewright.streaming.sources import batch_folder, event_time, read_batches, run_to_end, stream_id, write_batch
 from tablewright.tables.snapshots import batch_committed, read_latest, write_snapshot
 
 ARRIVAL_BATCH = "5 seconds"
@@ -37,11 +37,11 @@ def batch_word_counts(lines: DataFrame, out: str, raw_out: str, checkpoint: str)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        write_batch(batch, raw_out, batch_id)
+        write_batch(batch, raw_out, checkpoint, batch_id)
         counts = batch.select(
             arrival_batch().alias("batch_start"), F.explode(tokens(F.col("value"))).alias("word")
         ).groupBy("batch_start", "word").agg(F.count(F.lit(1)).alias("n"))
-        write_batch(counts, out, batch_id)
+        write_batch(counts, out, checkpoint, batch_id)
         batch.unpersist()
 
     run_to_end(lines.writeStream.foreachBatch(handle), checkpoint)
@@ -51,7 +51,7 @@ def batch_word_counts(lines: DataFrame, out: str, raw_out: str, checkpoint: str)
 
 BATCH_LINE_STATS_SQL = """
 SELECT batch_start, count(*) AS n_lines, CAST(sum(n_tokens) AS BIGINT) AS n_tokens,
-       count_if(value RLIKE '^ *$') AS n_empty
+       count_if(rtrim(value) = '') AS n_empty
 FROM batch_lines GROUP BY batch_start
 """
 
@@ -65,7 +65,7 @@ def batch_sql(stream: DataFrame, view: str, sql: str, out: str, checkpoint: str,
     def handle(batch: DataFrame, batch_id: int) -> None:
         named = prepare(batch) if prepare is not None else batch
         named.createOrReplaceTempView(view)
-        write_batch(batch.sparkSession.sql(sql), out, batch_id)
+        write_batch(batch.sparkSession.sql(sql), out, checkpoint, batch_id)
 
     run_to_end(stream.writeStream.foreachBatch(handle), checkpoint)
     try:
@@ -90,9 +90,10 @@ def batch_line_stats(lines: DataFrame, out: str, checkpoint: str) -> DataFrame:
 
 
 def latest_per_key(parts: DataFrame, keys: list[str], values: list[str]) -> DataFrame:
-    """For update-mode outputs: each key's values from the newest batch that emitted it."""
-    newest = F.max_by(F.struct(*values), F.col("batch_id"))
-    return parts.groupBy(*keys).agg(newest.alias("_v")).select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
+    """For update-mode outputs: each key's counts from the newest batch that emitted it, added up
+    over the streams that fill the output."""
+    newest = parts.groupBy("stream", *keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("_v"))
+    return newest.groupBy(*keys).agg(*[F.sum(f"_v.{v}").alias(v) for v in values])
 
 
 def running_word_totals(lines: DataFrame, out: str, checkpoint: str) -> DataFrame:
@@ -101,23 +102,18 @@ def running_word_totals(lines: DataFrame, out: str, checkpoint: str) -> DataFram
     counts = lines.select(F.explode(tokens(F.col("value"))).alias("word")).groupBy("word").count()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.select("word", F.col("count").alias("n")), out, batch_id)
+        write_batch(batch.select("word", F.col("count").alias("n")), out, checkpoint, batch_id)
 
     run_to_end(counts.writeStream.outputMode("update").foreachBatch(handle), checkpoint)
     parts = read_batches(lines.sparkSession, out, "word STRING, n BIGINT")
     return latest_per_key(parts, ["word"], ["n"])
 
 
-def hourly_show_counts(views: DataFrame, out: str, checkpoint: str, dedupe_delay: str = "1 hour") -> DataFrame:
+def hourly_show_counts(views: DataFrame, out: str, checkpoint: str, dedupe_delay: str | None = None) -> DataFrame:
     """Distinct views per (viewing hour, show), updating earlier hours when late events
-    arrive. Re-deliveries (same view_id, same logged_at) are dropped with de-duplication
-    state that expires ``dedupe_delay`` after logging time; the per-hour counts keep no
-    watermark, so arbitrarily late views still count."""
-    unique = (
-        views.withColumn("_logged", event_time("logged_at"))
-        .withWatermark("_logged", dedupe_delay)
-        .dropDuplicatesWithinWatermark(["view_id"])
-    )
+    arrive. Re-deliveries (same view_id) are dropped as in :func:`dedupe_stream`; the per-hour
+    counts keep no watermark, so arbitrarily late views still count."""
+    unique = first_deliveries(views, dedupe_delay)
     counts = (
         unique.withColumn("hour", hour_start(F.col("viewed_at")))
         .groupBy("hour", "show")
@@ -125,23 +121,28 @@ def hourly_show_counts(views: DataFrame, out: str, checkpoint: str, dedupe_delay
     )
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, out, batch_id)
+        write_batch(batch, out, checkpoint, batch_id)
 
     run_to_end(counts.writeStream.outputMode("update").foreachBatch(handle), checkpoint)
     parts = read_batches(views.sparkSession, out, "hour TIMESTAMP_NTZ, show STRING, n_views BIGINT")
     return latest_per_key(parts, ["hour", "show"], ["n_views"])
 
 
-def dedupe_stream(views: DataFrame, out: str, checkpoint: str, delay: str = "1 hour") -> DataFrame:
-    """Passes each view_id once into an append-only Parquet table. Seen ids are kept only
-    until the logging-time watermark passes them plus ``delay``; copies of a view share
-    its logging time, so they always fall inside that window."""
-    unique = (
-        views.withColumn("_logged", event_time("logged_at"))
-        .withWatermark("_logged", delay)
-        .dropDuplicatesWithinWatermark(["view_id"])
-        .drop("_logged")
-    )
+def first_deliveries(views: DataFrame, delay: str | None) -> DataFrame:
+    """Each view_id once. Without a ``delay`` all ids seen stay in the state store, so files may come
+    in any order; with one, ids are forgotten that long after their logging time."""
+    if delay is None:
+        return views.dropDuplicates(["view_id"])
+    timed = views.withColumn("_logged", event_time("logged_at")).withWatermark("_logged", delay)
+    return timed.dropDuplicatesWithinWatermark(["view_id"]).drop("_logged")
+
+
+def dedupe_stream(views: DataFrame, out: str, checkpoint: str, delay: str | None = None) -> DataFrame:
+    """Passes each view_id once into an append-only Parquet table (see :func:`first_deliveries`).
+
+    A ``delay`` bounds the state but must cover how far the input is out of order: the run fails if
+    rows come later."""
+    unique = first_deliveries(views, delay)
     run_to_end(unique.writeStream.format("parquet").outputMode("append").option("path", out), checkpoint)
     return views.sparkSession.read.schema(views.schema).parquet(out)
 
@@ -162,7 +163,7 @@ def quarantine_late(
     routed = views.withColumn("route", F.when(late, F.lit("quarantine")).otherwise(F.lit("main")))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").partitionBy("route").parquet(f"{out.rstrip('/')}/batch_id={batch_id}")
+        batch.write.mode("overwrite").partitionBy("route").parquet(batch_folder(out, checkpoint, batch_id))
 
     run_to_end(routed.writeStream.foreachBatch(handle), checkpoint)
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in views.schema.fields) + ", route STRING"
@@ -179,13 +180,13 @@ def upsert_stream(
 ) -> DataFrame:
     """Merges each micro-batch of changes into the versioned table at ``table_root``.
 
-    Within a batch the newest change per key (by ``order_col``) wins. Every merge writes a
-    new version tagged with the batch id; a replayed batch whose version already exists
+    The newest change per key (by ``order_col``) wins, also over changes of later batches. Every
+    merge writes a new version tagged with the stream and batch; a replayed batch whose version already exists
     is skipped, so replays leave the table unchanged.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        tag = str(batch_id)
+        tag = f"{stream_id(checkpoint)}-{batch_id}"
         if batch_committed(batch.sparkSession, table_root, tag):
             return
         others = [c for c in batch.columns if c not in keys]
@@ -193,6 +194,9 @@ def upsert_stream(
             F.max_by(F.struct(*others), F.col(order_col)).alias("_last")
         ).select(*keys, *[F.col(f"_last.{c}").alias(c) for c in others])
         target = read_latest(batch.sparkSession, table_root, schema)
+        stored = target.select(*keys, F.col(order_col).alias("_stored"))
+        newer = F.col("_stored").isNull() | (F.col(order_col) >= F.col("_stored"))
+        last = last.join(stored, keys, "left").where(newer)
         merged = upsert(target, last.select(*target.columns), keys)
         write_snapshot(merged, table_root, mode="overwrite", batch_id=tag)
 
@@ -208,12 +212,12 @@ def scd2_stream(
     and the batch's rejected updates beside it. A replayed batch is skipped."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        tag = str(batch_id)
+        tag = f"{stream_id(checkpoint)}-{batch_id}"
         if batch_committed(batch.sparkSession, table_root, tag):
             return
         history = read_latest(batch.sparkSession, table_root, schema)
         updated, rejected = scd2_apply(history, batch)
-        write_batch(rejected, rejected_out, batch_id)
+        write_batch(rejected, rejected_out, checkpoint, batch_id)
         write_snapshot(updated, table_root, mode="overwrite", batch_id=tag)
 
     run_to_end(updates.writeStream.foreachBatch(handle), checkpoint)

@@ -1,12 +1,15 @@
 """Streaming sources and the per-batch sink convention shared by the streaming jobs.
 
-Per-batch outputs are written to ``<path>/batch_id=<n>`` with overwrite, so a micro-batch
-that Spark replays after a failure replaces its earlier output instead of adding to it;
+Per-batch outputs are written to ``<path>/stream=<id>/batch_id=<n>`` with overwrite, so a
+micro-batch that Spark replays after a failure replaces its earlier output instead of adding to it.
+The id stands for the stream's checkpoint, so several streams can fill one output;
 together with the query checkpoint this gives exactly-once results at the folder level.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,15 +51,30 @@ def event_time(col: str) -> Column:
     return F.timestamp_micros(epoch_micros(F.col(col)))
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder, in any storage that Spark reads."""
+    at = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return at.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(at).isDirectory()
+
+
+def stream_id(checkpoint: str) -> str:
+    """A short name for the stream that keeps its progress in ``checkpoint``."""
+    return "s" + hashlib.sha256(checkpoint.rstrip("/").encode()).hexdigest()[:12]
+
+
+def batch_folder(path: str, checkpoint: str, batch_id: int) -> str:
+    return f"{path.rstrip('/')}/stream={stream_id(checkpoint)}/batch_id={batch_id}"
+
+
+def write_batch(df: DataFrame, path: str, checkpoint: str, batch_id: int) -> None:
     """Writes one micro-batch's output so that a replay of the same batch replaces it."""
-    df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch_id={batch_id}")
+    df.write.mode("overwrite").parquet(batch_folder(path, checkpoint, batch_id))
 
 
 def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """All per-batch outputs under ``path`` with their ``batch_id`` (empty when the stream
+    """All per-batch outputs under ``path`` with their ``stream`` and ``batch_id`` (empty when the stream
     had no batch yet)."""
-    full = f"{schema}, batch_id BIGINT"
+    full = f"{schema}, stream STRING, batch_id BIGINT"
     try:
         return spark.read.schema(full).parquet(path)
     except AnalysisException:
@@ -67,10 +85,13 @@ def run_to_end(writer, checkpoint: str) -> None:
     """Starts a streaming write that processes everything available, then stops.
 
     Progress is kept in ``checkpoint``; starting again with the same checkpoint resumes
-    after the last committed batch.
+    after the last committed batch. Fails if a watermark dropped rows, so none are lost unnoticed.
     """
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
     error = query.exception()
     if error is not None:
         raise RuntimeError(f"streaming query failed: {error}")
+    dropped = sum(op["numRowsDroppedByWatermark"] for p in query.recentProgress for op in p["stateOperators"])
+    if dropped:
+        raise RuntimeError(f"{dropped} rows came later than the watermark allows; use a longer delay")

@@ -119,6 +119,8 @@ def append_evolving(df: DataFrame, path: str, partition_by: list[str]) -> DataFr
     if any(keys != list(partition_by) for keys in layouts):
         raise ValueError(f"table at {path} is partitioned by {layouts}, not {list(partition_by)}")
     existing = spark.read.option("mergeSchema", "true").parquet(path)
-    merged = existing.unionByName(df, allowMissingColumns=True).schema
+    # Partition values are stored as text in folder names; their type is the one that df gives them.
+    typed = existing.withColumns({c: F.col(c).cast(df.schema[c].dataType) for c in partition_by})
+    merged = typed.unionByName(df, allowMissingColumns=True).schema
     df.write.mode("append").partitionBy(*partition_by).parquet(path)
     return spark.read.schema(merged).option("mergeSchema", "true").parquet(path)

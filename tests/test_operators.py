@@ -1,6 +1,4 @@
-"""Operator tests on small hand-built tables (all rows here are invented for the tests),
-including the worked examples of windows, top shows, map merging and type 2 history,
-and one case per tricky semantic rule."""
+"""Operator tests on small tables with results worked out by hand, one case per tricky rule."""
 
 from __future__ import annotations
 
@@ -37,24 +35,19 @@ from tablewright.plans.text import tag_queries
 # stages fail at once.
 JOB_FAILURE = (PySparkException, Py4JJavaError)
 
-# Invented employees and departments: E110 has no department and one HR row points to an
-# unknown employee, so the join has nine rows; HR has a salary tie.
+# A garden shop: "seed" has a tie at the bottom, "pots" one at the top, "tools" three equal
+# salaries. One employee has no department, one assignment has no employee.
 EMPLOYEES = [
-    ("E101", "Ana", 9000), ("E102", "Bo", 9900), ("E103", "Cy", 8000), ("E104", "Di", 9100),
-    ("E105", "Ed", 9200), ("E106", "Fa", 9300), ("E107", "Gu", 9400), ("E108", "Hu", 9500),
-    ("E109", "Io", 9000), ("E110", "Jo", 10000),
-]
-ASSIGNMENTS = [
-    ("D101", "HR", "E101"), ("D101", "HR", "E102"), ("D102", "Admin", "E103"), ("D102", "Admin", "E104"),
-    ("D102", "Admin", "E105"), ("D103", "IT", "E106"), ("D103", "IT", "E107"), ("D103", "IT", "E108"),
-    ("D101", "HR", "E109"), ("D101", "HR", "E1010"),
+    (7, "Mira", 410), (8, "Tove", 385), (9, "Ilan", 385), (12, "Roza", 520), (15, "Kemal", 300), (16, "Aoife", 300),
+    (17, "Suda", 300), (20, "Nils", 705), (21, "Wen", 640), (30, "Pau", 250), (31, "Ruta", 260), (32, "Obi", 260),
 ]
+ASSIGNMENTS = [(team, team, emp) for team, emps in {"seed": (7, 8, 9, 12), "tools": (15, 16, 17, 20, 99), "pots": (30, 31, 32)}.items() for emp in emps]
 
 
 @pytest.fixture()
 def emp_dept(spark):
-    emps = spark.createDataFrame(EMPLOYEES, "emp_id string, emp_name string, salary int")
-    depts = spark.createDataFrame(ASSIGNMENTS, "dep_id string, dep_name string, emp_id string")
+    emps = spark.createDataFrame(EMPLOYEES, "emp_id long, emp_name string, salary int")
+    depts = spark.createDataFrame(ASSIGNMENTS, "dep_id string, dep_name string, emp_id long")
     return inner_join(emps, depts, "emp_id")
 
 
@@ -65,49 +58,39 @@ def test_window_report_worked_example(emp_dept):
                       round(r["cume_dist"], 4), r["lag_salary"], r["lead_salary"])
         for r in out.collect()
     }
-    third, two_thirds = round(1 / 3, 4), round(2 / 3, 4)
     assert got == {
-        "E103": (1, 1, 1, 1, 0.0, third, None, 9200),
-        "E104": (2, 2, 2, 1, 0.5, two_thirds, 8000, None),
-        "E105": (3, 3, 3, 2, 1.0, 1.0, 9100, None),
-        "E101": (1, 1, 1, 1, 0.0, two_thirds, None, 9900),
-        "E109": (1, 1, 2, 1, 0.0, two_thirds, 9000, None),
-        "E102": (3, 2, 3, 2, 1.0, 1.0, 9000, None),
-        "E106": (1, 1, 1, 1, 0.0, third, None, 9500),
-        "E107": (2, 2, 2, 1, 0.5, two_thirds, 9300, None),
-        "E108": (3, 3, 3, 2, 1.0, 1.0, 9400, None),
+        8: (1, 1, 1, 1, 0.0, 0.5, None, 410),
+        9: (1, 1, 2, 1, 0.0, 0.5, 385, 520),
+        7: (3, 2, 3, 2, 0.6667, 0.75, 385, None),
+        12: (4, 3, 4, 2, 1.0, 1.0, 410, None),
+        15: (1, 1, 1, 1, 0.0, 0.75, None, 300),
+        16: (1, 1, 2, 1, 0.0, 0.75, 300, 705),
+        17: (1, 1, 3, 2, 0.0, 0.75, 300, None),
+        20: (4, 2, 4, 2, 1.0, 1.0, 300, None),
+        30: (1, 1, 1, 1, 0.0, 0.3333, None, 260),
+        31: (2, 2, 2, 1, 0.5, 1.0, 250, None),
+        32: (2, 2, 3, 2, 0.5, 1.0, 260, None),
     }
     sums = {r["dep_name"]: (r["sum_salary"], r["n_salary"]) for r in out.collect()}
-    assert sums == {"Admin": (26300, 3), "HR": (27900, 3), "IT": (28200, 3)}
+    assert sums == {"seed": (1700, 4), "tools": (1605, 4), "pots": (770, 3)}
 
 
 def test_second_lowest_skips_tied_first_place(emp_dept):
-    assert sorted(r["emp_id"] for r in nth_lowest(emp_dept, ["dep_name"], "salary", 2).collect()) == ["E104", "E107"]
+    assert sorted(r["emp_id"] for r in nth_lowest(emp_dept, ["dep_name"], "salary", 2).collect()) == [31, 32]
 
 
 def test_second_highest_sorts_descending(emp_dept):
     got = sorted(r["emp_id"] for r in nth_highest(emp_dept, ["dep_name"], "salary", 2).collect())
-    assert got == ["E101", "E104", "E107", "E109"]
+    assert got == [7, 15, 16, 17]
 
 
 def test_top_two_shows_per_country(spark):
-    counts = {
-        "IND": {"GOT": 5, "FRIENDS": 4, "BBT": 1},
-        "UK": {"GOT": 1, "FRIENDS": 4, "BBT": 5},
-        "USA": {"GOT": 2, "FRIENDS": 7, "BBT": 1},
-    }
-    rows = [
-        ("Netflix", country, show, f"v{i}")
-        for country, shows in counts.items()
-        for show, n in shows.items()
-        for i in range(n)
-    ]
+    audience = {"NZL": {"Tide": 3, "Lantern": 2, "Orbit": 1}, "PER": {"Orbit": 4, "Tide": 2, "Lantern": 2}}
+    rows = [("Puka", land, show, f"w{i}") for land, shows in audience.items() for show, n in shows.items() for i in range(n)]
     views = spark.createDataFrame(rows, "service_provider string, country string, show string, viewer string")
     out = top_k_by_count(views, ["country"], "show", "viewer", 2, carry=["service_provider"])
-    got = {(r["country"], r["rank"]): r["show"] for r in out.collect()}
-    assert got == {
-        ("IND", 1): "GOT", ("IND", 2): "FRIENDS", ("UK", 1): "BBT", ("UK", 2): "FRIENDS",
-        ("USA", 1): "FRIENDS", ("USA", 2): "GOT",
+    assert {(r["country"], r["rank"], r["show"]) for r in out.collect()} == {
+        ("NZL", 1, "Tide"), ("NZL", 2, "Lantern"), ("PER", 1, "Orbit"), ("PER", 2, "Tide"), ("PER", 2, "Lantern"),
     }
 
 
@@ -119,16 +102,14 @@ def test_top_k_keeps_ties_and_null_country(spark):
     assert got == sorted([("p", None, "A", 2, 1), ("p", "X", "C", 0, 1), ("q", None, "A", 2, 1)], key=str)
 
 
-def test_combine_maps_worked_example_and_nulls(spark):
+def test_combine_maps_adds_equal_keys_and_skips_nulls(spark):
     rows = [
-        (1, {"John": 12.5, "Alice": 5.5}), (1, {"Jim": 16.5, "Alice": 4.0}), (2, {"John": 13.5, "Jim": 2.5}),
-        (3, None), (3, {}), (4, {"a": None}), (4, {"A": 1.0, "a": None}),
+        (10, {"kiwi": 1.25, "fig": 2.0}), (10, {"fig": 0.5}), (11, {"plum": -3.0, "fig": 3.0}), (11, {"plum": 3.0}),
+        (12, None), (12, {}), (13, {"fig": None}), (13, {"fig": None, "Fig": 7.0}),
     ]
     maps = spark.createDataFrame(rows, "id long, score_map map<string,double>")
     got = {r["id"]: dict(r["merged"]) for r in combine_maps(maps, ["id"], "score_map").collect()}
-    assert got == {
-        1: {"John": 12.5, "Alice": 9.5, "Jim": 16.5}, 2: {"John": 13.5, "Jim": 2.5}, 3: {}, 4: {"A": 1.0},
-    }
+    assert got == {10: {"kiwi": 1.25, "fig": 2.5}, 11: {"plum": 0.0, "fig": 3.0}, 12: {}, 13: {"Fig": 7.0}}
 
 
 def test_combine_maps_does_not_depend_on_partitioning(spark):
@@ -147,22 +128,18 @@ def d(text):
     return dt.date.fromisoformat(text) if text else None
 
 
-def test_scd2_worked_example(spark):
-    history = spark.createDataFrame(
-        [(1, "a", False, None, d("2018-02-01")), (1, "b", True, d("2018-02-01"), None),
-         (2, "d", True, d("2018-02-01"), None), (3, "e", True, d("2018-02-01"), None)],
-        HISTORY_SCHEMA,
-    )
-    updates = spark.createDataFrame(
-        [(1, "c", d("2018-03-03")), (3, "e", d("2018-04-04")), (4, "f", d("2018-04-04"))], UPDATE_SCHEMA
-    )
-    out, rejected = scd2_apply(history, updates)
-    assert sorted(spark_rows(out), key=str) == sorted(
-        [(1, "a", False, None, d("2018-02-01")), (1, "b", False, d("2018-02-01"), d("2018-03-03")),
-         (1, "c", True, d("2018-03-03"), None), (2, "d", True, d("2018-02-01"), None),
-         (3, "e", True, d("2018-02-01"), None), (4, "f", True, d("2018-04-04"), None)],
-        key=str,
-    )
+def test_scd2_closes_changed_rows_and_adds_new_ones(spark):
+    history = [
+        (21, "Mill 1", False, None, d("2021-05-10")), (21, "Quay 4", True, d("2021-05-10"), None),
+        (22, "Hill 9", True, None, None), (23, "Dock 2", True, d("2022-01-01"), None),
+    ]
+    updates = [(21, "Quay 4", d("2022-03-01")), (22, "Hill 10", d("2022-06-15")), (40, "Pier 1", d("2022-07-01"))]
+    out, rejected = scd2_apply(spark.createDataFrame(history, HISTORY_SCHEMA), spark.createDataFrame(updates, UPDATE_SCHEMA))
+    want = [row for row in history if row[0] != 22] + [
+        (22, "Hill 9", False, None, d("2022-06-15")), (22, "Hill 10", True, d("2022-06-15"), None),
+        (40, "Pier 1", True, d("2022-07-01"), None),
+    ]
+    assert sorted(spark_rows(out), key=str) == sorted(want, key=str)
     assert rejected.count() == 0
 
 
@@ -257,13 +234,11 @@ def test_ratio_metrics_strips_only_the_suffix_and_multiplies_repeats(spark):
 
 
 def test_resolve_references_one_hop_and_missing_fails(spark):
-    rows = [("a", "c:12"), ("b", "13"), ("c", "11"), ("d", "a: x:dropped")]
-    df = spark.createDataFrame(rows, "key string, value string")
-    got = dict(spark_rows(resolve_references(df, "key", "value")))
-    assert got == {"a": "1112", "b": "13", "c": "11", "d": "c:12 x"}
-    bad = spark.createDataFrame([("a", "zz:1")], "key string, value string")
+    df = spark.createDataFrame([("p", "q: per day"), ("q", "sum rain"), ("r", "p:!:rest")], "key string, value string")
+    assert dict(spark_rows(resolve_references(df, "key", "value"))) == {"p": "sum rain per day", "q": "sum rain", "r": "q: per day!"}
+    lost = spark.createDataFrame([("p", "nowhere:1")], "key string, value string")
     with pytest.raises(JOB_FAILURE):
-        resolve_references(bad, "key", "value").collect()
+        resolve_references(lost, "key", "value").collect()
 
 
 def test_collate_metrics_keeps_one_row_per_result_row(spark):
@@ -274,29 +249,24 @@ def test_collate_metrics_keeps_one_row_per_result_row(spark):
 
 
 def test_pivots(spark):
-    sales = spark.createDataFrame(
-        [("A", "Q1", 1), ("A", "Q2", 2), ("C", "Q1", 3), ("c", "Q1", 4)], "name string, quarter string, value int"
+    harvest = spark.createDataFrame(
+        [("north", "jan", 5), ("north", "jan", 6), ("North", "feb", 2), ("south", "feb", None)], "site string, month string, kg int"
     )
-    got = {r["name"]: (r["Q1"], r["Q2"]) for r in pivot_sum(sales, ["name"], "quarter", "value", ["Q1", "Q2"]).collect()}
-    assert got == {"A": (1, 2), "C": (3, None), "c": (4, None)}
-    diag = spark.createDataFrame([(1, 100), (2, 200), (3, 200), (4, 400)], "id int, value int")
-    rows = {r["id"]: r.asDict() for r in pivot_diagonal(diag, "id", "value").collect()}
-    assert rows[2]["2"] == 200 and rows[2]["1"] is None and rows[4]["4"] == 400
+    got = {r["site"]: (r["jan"], r["feb"]) for r in pivot_sum(harvest, ["site"], "month", "kg", ["jan", "feb"]).collect()}
+    assert got == {"north": (11, None), "North": (None, 2), "south": (None, None)}
+    beds = spark.createDataFrame([(7, 30), (9, 45), (9, 5)], "bed int, plants int")
+    rows = {r["bed"]: r.asDict() for r in pivot_diagonal(beds, "bed", "plants").collect()}
+    assert (rows[7]["7"], rows[7]["9"], rows[9]["7"], rows[9]["9"]) == (30, None, None, 50)
 
 
 def test_integer_mean_truncates_toward_zero(spark):
-    df = spark.createDataFrame(
-        [(2, 110), (2, 130), (2, 120), (3, 200), (3, 206), (3, 206), (5, -7), (5, 0), (6, None)], "k int, v int"
-    )
-    got = dict(spark_rows(group_int_mean(df, ["k"], "v")))
-    assert got == {2: 120, 3: 204, 5: -3, 6: None}
+    df = spark.createDataFrame([(1, 5), (1, 6), (2, -5), (2, -6), (3, None), (4, 7), (4, None)], "k int, v int")
+    assert dict(spark_rows(group_int_mean(df, ["k"], "v"))) == {1: 5, 2: -5, 3: None, 4: 7}
 
 
 def test_row_sum_filter_drops_null_flags(spark):
-    df = spark.createDataFrame(
-        [("A", 1, 0, 1), ("B", 1, 1, 1), ("C", 0, 0, 1), ("D", 1, 0, 0), ("E", 1, None, 1)], "id string, a int, b int, c int"
-    )
-    assert sorted(r["id"] for r in filter_row_sum(df, ["a", "b", "c"], 2).collect()) == ["A", "B"]
+    days = spark.createDataFrame([(1, 1, 1, 0), (2, 0, 1, 0), (3, None, 1, 1), (4, 1, 1, 1)], "day int, wet int, cold int, dark int")
+    assert sorted(r["day"] for r in filter_row_sum(days, ["wet", "cold", "dark"], 2).collect()) == [1, 4]
 
 
 def test_classify_rules(spark):
@@ -309,14 +279,11 @@ def test_classify_rules(spark):
 
 
 def test_tag_counts_and_memberships(spark):
-    rows = [(101, "Carom,Cricket,TT"), (101, "Cricket, TT"), (103, "TT,Carom"), (104, "FootBall"), (105, None), (106, "")]
-    df = spark.createDataFrame(rows, "id long, items string")
+    df = spark.createDataFrame([(1, "chess, go,chess"), (2, None), (3, ""), (4, " go ,Go")], "id long, items string")
     counts = {(r["id"], r["item"]): r["n"] for r in tag_counts(df, ["id"], "items").collect()}
-    assert counts[(101, "Cricket")] == 2 and counts[(101, "TT")] == 2 and counts[(106, "")] == 1
-    assert len(counts) == 7
+    assert counts == {(1, "chess"): 2, (1, "go"): 1, (3, ""): 1, (4, "go"): 1, (4, "Go"): 1}
     members = spark_rows(tag_memberships(df, "id", "items"))
-    assert (" TT", 101, [101]) in members and ("TT", 101, [101]) in members
-    assert all(ids == [i] for _, i, ids in members)
+    assert (" go", 1, [1]) in members and (" go ", 4, [4]) in members and ("chess", 1, [1]) in members
 
 
 def test_tokens_follow_single_space_splitting(spark):
@@ -346,17 +313,17 @@ def test_keyword_filter_is_case_sensitive(spark):
     assert [r["query"] for r in filter_keywords(log, "type", ["count"], "query", '"').collect()] == ["y"]
 
 
-def test_dates_against_worked_example(spark):
-    starts = ["2019-07-01", "2019-06-24", "2019-08-24", "2018-12-23", "2018-07-20", "2019-02-30", "n/a", None]
-    df = spark.createDataFrame([(s,) for s in starts], "s string").select(strict_iso_date(F.col("s")).alias("d"))
+def test_elapsed_days_and_months(spark):
+    texts = ["2024-02-29", "2023-03-31", "2024-03-15", "2023-02-29", "15/03/2024", None]
+    df = spark.createDataFrame([(t,) for t in texts], "s string").select(strict_iso_date(F.col("s")).alias("d"))
+    now = "2024-03-31"
     rows = df.select(
-        days_since(F.col("d"), "2020-07-01").alias("days"),
-        months_since(F.col("d"), "2020-07-01", 2).alias("months"),
-        year_offset_365(F.col("d"), "2020-07-01").alias("offset"),
+        days_since(F.col("d"), now).alias("days"), months_since(F.col("d"), now, 2).alias("months"),
+        year_offset_365(F.col("d"), now).alias("offset"),
     ).collect()
-    assert [r["days"] for r in rows] == [366, 373, 312, 556, 712, None, None, None]
-    assert [r["months"] for r in rows[:5]] == [12.0, 12.26, 10.26, 18.29, 23.39]
-    assert rows[0]["offset"] == pytest.approx(-366 / 365)
+    assert [r["days"] for r in rows] == [31, 366, 16, None, None, None]
+    assert [r["months"] for r in rows[:3]] == [1.0, 12.0, 0.52]  # month ends count as whole months
+    assert rows[2]["offset"] == pytest.approx(-16 / 365)
 
 
 def test_continent_mapping(spark):
@@ -527,3 +494,8 @@ def test_key_counts_keep_rows_and_count_null_keys_alone(spark):
     df = spark.createDataFrame([(1, "a"), (1, "b"), (2, "c"), (None, "d"), (None, "e")], "k long, v string")
     got = sorted(spark_rows(with_key_counts(df, ["k"], "n")), key=str)
     assert got == sorted([(1, "a", 2), (1, "b", 2), (2, "c", 1), (None, "d", 1), (None, "e", 1)], key=str)
+
+
+def test_tokens_keep_a_trailing_line_break(spark):
+    df = spark.createDataFrame([("a b \r",), ("a b  ",), ("   ",)], "value string")
+    assert [r[0] for r in df.select(tokens(F.col("value"))).collect()] == [["a", "b", "\r"], ["a", "b"], []]

@@ -8,9 +8,11 @@ import os
 
 from pyspark.sql import functions as F
 
+from tablewright.plans import streams
 from tablewright.session import fresh_path
 from tablewright.streaming import jobs
 from tablewright.streaming.sources import stream_files
+from tablewright.tables.snapshots import write_snapshot
 
 LINES_SCHEMA = "value string, arrived_at timestamp_ntz"
 
@@ -115,3 +117,53 @@ def test_empty_stream_gives_empty_results(spark):
     base = fresh_path(spark, "empty-out")
     counts = jobs.batch_word_counts(_lines(spark, folder), f"{base}/c", f"{base}/raw", f"{base}/ck")
     assert counts.count() == 0
+
+
+def _add_rows(spark, folder: str, rows, schema: str, stamp: int) -> None:
+    """One more file in ``folder``, which a stream with one file per batch reads as the next batch."""
+    os.makedirs(folder, exist_ok=True)
+    part = fresh_path(spark, "part")
+    spark.createDataFrame(rows, schema).coalesce(1).write.parquet(part)
+    name = next(f for f in os.listdir(part) if f.endswith(".parquet"))
+    target = os.path.join(folder, f"rows-{stamp}.parquet")
+    os.replace(os.path.join(part, name), target)
+    os.utime(target, (1_700_000_000 + stamp, 1_700_000_000 + stamp))
+
+
+def test_views_out_of_time_order_are_all_kept(spark):
+    folder = fresh_path(spark, "views-unordered")
+    schema = "view_id bigint, show string, viewed_at timestamp_ntz, logged_at timestamp_ntz"
+    for stamp, day in enumerate([20, 3, 28, 3, 11]):
+        at = dt.datetime(2024, 1, day)
+        _add_rows(spark, folder, [(day, "Tide", at, at)], schema, stamp)
+    views = stream_files(spark, folder, schema, max_files_per_trigger=1)
+    base = fresh_path(spark, "views-unordered-out")
+    assert sorted(r["view_id"] for r in jobs.dedupe_stream(views, f"{base}/v", f"{base}/ck1").collect()) == [3, 11, 20, 28]
+    assert sorted(r["n_views"] for r in jobs.hourly_show_counts(views, f"{base}/h", f"{base}/ck2").collect()) == [1, 1, 1, 1]
+
+
+def test_upserts_keep_the_newest_change_over_batches_and_streams(spark):
+    schema = "emp_id bigint, salary int, updated_at timestamp_ntz"
+    base = fresh_path(spark, "upserts")
+    write_snapshot(spark.createDataFrame([(1, 10, None), (2, 20, None)], schema), f"{base}/table")
+    at = lambda day: dt.datetime(2024, 1, day)
+    for stamp, row in enumerate([(1, 11, at(5)), (1, 12, at(9)), (1, 13, at(7)), (3, 30, at(1))]):
+        _add_rows(spark, f"{base}/one", [row], schema, stamp)
+    _add_rows(spark, f"{base}/two", [(2, 21, at(2))], schema, 0)
+
+    def run(name):
+        changes = stream_files(spark, f"{base}/{name}", schema, max_files_per_trigger=1)
+        out = jobs.upsert_stream(changes, f"{base}/table", ["emp_id"], "updated_at", f"{base}/ck-{name}", schema)
+        return {r["emp_id"]: r["salary"] for r in out.collect()}
+
+    assert run("one") == {1: 12, 2: 20, 3: 30}
+    assert run("two") == {1: 12, 2: 21, 3: 30}
+    assert run("one") == {1: 12, 2: 21, 3: 30}
+
+
+def test_tables_stored_as_folders_are_streamed_whole(spark, tiny_dir):
+    folder = fresh_path(spark, "tables")
+    for name in ("socket_lines", "show_views"):
+        spark.read.parquet(f"{tiny_dir}/{name}.parquet").repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    for job in (streams.stream_running_word_totals, streams.stream_dedupe_views):
+        assert job(spark, folder).count() == job(spark, tiny_dir).count() > 0
