@@ -2,7 +2,7 @@
 
 A line counts as its set of words, the rarest first. Two sets that are similar enough share a word
 among the first few of each, so only those prefixes are joined. Sizes, the places of the shared word
-and a 64-bit signature rule out most pairs that meet; the rest are compared word by word.
+and a 128-bit signature rule out most pairs that meet; the rest are compared word by word.
 """
 
 from __future__ import annotations
@@ -66,9 +66,13 @@ class WordSets:
         self.size = np.diff(self.starts)
         if len(self.line):
             self.id = mix(np.add.reduceat(mix(self.words), self.starts[:-1]) + self.size.astype(np.uint64))
-            self.signature = np.bitwise_or.reduceat(np.uint64(1) << (mix(self.words) >> np.uint64(58)), self.starts[:-1])
+            # Each word flips one of 128 bits, so sets differ in at least as many words as bits.
+            spread = mix(self.words)
+            bit, half = np.uint64(1) << (spread >> np.uint64(58)), (spread >> np.uint64(57)) & np.uint64(1)
+            self.signatures = [np.bitwise_xor.reduceat(np.where(half == h, bit, 0).astype(np.uint64), self.starts[:-1]) for h in (0, 1)]
         else:
-            self.id = self.signature = np.zeros(0, np.uint64)
+            self.id = np.zeros(0, np.uint64)
+            self.signatures = [self.id, self.id]
 
 
 def _needed(a: np.ndarray, b: np.ndarray, share: float) -> np.ndarray:
@@ -85,7 +89,7 @@ def _may_match(x: dict, i: np.ndarray, j: np.ndarray, share: float) -> np.ndarra
     a, b, p, q = x["size"][i], x["size"][j], x["place"][i], x["place"][j]
     need = _needed(a, b, share)
     common = np.minimum(p, q) + np.minimum(a - p, b - q)
-    apart = np.bitwise_count(x["signature"][i] ^ x["signature"][j])
+    apart = sum(np.bitwise_count(x[s][i] ^ x[s][j]).astype(np.int64) for s in ("sign_0", "sign_1"))
     begins = (x["before"][i] != x["before"][j]) | (x["before"][i] < 0)
     return begins & (np.minimum(a, b) >= share * np.maximum(a, b) - 1e-9) & (common >= need) & (apart <= a + b - 2 * need)
 
@@ -100,7 +104,7 @@ def _pairs_in_small_groups(key: np.ndarray, most: int) -> tuple[np.ndarray, np.n
     return np.concatenate([none, *steps]), np.concatenate([none, *(i + d for d, i in enumerate(steps, 1))]), first
 
 
-def partnered(x: dict, share: float, small: int = 8) -> np.ndarray:
+def partnered(x: dict, share: float, small: int = 48) -> np.ndarray:
     """Which rows have another one in their group of equal ``word`` that the filters let pass."""
     found = np.zeros(len(x["word"]), bool)
     i, j, first = _pairs_in_small_groups(x["word"], small)
@@ -182,28 +186,28 @@ def remove_repeated_lines(docs: DataFrame, share: float = 0.8, min_words: int =
                 ends = np.cumsum(n)
                 flat = sets.words[np.arange(n.sum()) + np.repeat(sets.starts[:-1] - ends + n, n)]
                 prefix = pa.ListArray.from_arrays(np.append(0, ends).astype(np.int32), flat.view(np.int64))
-                columns = [number[sets.line], sets.id.view(np.int64), sets.size, sets.signature.view(np.int64)]
+                columns = [number[sets.line], sets.id.view(np.int64), sets.size, *(x.view(np.int64) for x in sets.signatures)]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(pa.array(start + doc[sets.line])), *map(pa.array, columns), prefix],
-                    names=["doc", "line", "id", "size", "signature", "prefix"],
+                    names=["doc", "line", "id", "size", "sign_0", "sign_1", "prefix"],
                 )
 
-    lines = cut_lineage(docs.select(key, text).mapInArrow(read, f"doc {kind}, line long, id long, size long, signature long, prefix array<long>"))
+    lines = cut_lineage(docs.select(key, text).mapInArrow(read, f"doc {kind}, line long, id long, size long, sign_0 long, sign_1 long, prefix array<long>"))
     firsts = lines.groupBy("id").agg(F.min(F.struct("doc", "line")).alias("first"))
 
     def meet(batches):
         for table in whole_groups(batches, "word"):
-            x = {c: table.column(c).to_numpy() for c in ("word", "id", "before", "signature", "sizes")}
+            x = {c: table.column(c).to_numpy() for c in ("word", "id", "before", "sign_0", "sign_1", "sizes")}
             new = np.append(True, (x["word"][1:] != x["word"][:-1]) | (x["id"][1:] != x["id"][:-1]))
             x = {c: v[new] for c, v in x.items()}
-            x |= {"signature": x["signature"].view(np.uint64), "size": x["sizes"] >> 32, "place": x["sizes"] & 0xFFFFFFFF}
+            x |= {"sign_0": x["sign_0"].view(np.uint64), "sign_1": x["sign_1"].view(np.uint64), "size": x["sizes"] >> 32, "place": x["sizes"] & 0xFFFFFFFF}
             keep = partnered(x, share)
             yield pa.RecordBatch.from_arrays([pa.array(x["word"][keep]), pa.array(x["id"][keep])], names=["word", "id"])
 
-    words = lines.select("id", "size", "signature", "prefix", F.posexplode("prefix").alias("place", "word"))
+    words = lines.select("id", "size", "sign_0", "sign_1", "prefix", F.posexplode("prefix").alias("place", "word"))
     before = F.when(F.col("place") > 0, F.expr("prefix[place - 1]")).otherwise(-1)
     sizes = F.shiftleft("size", 32).bitwiseOR(F.col("place").cast("long"))  # two small numbers in one column
-    words = words.select("word", "id", before.alias("before"), "signature", sizes.alias("sizes"))
+    words = words.select("word", "id", before.alias("before"), "sign_0", "sign_1", sizes.alias("sizes"))
     met = cut_lineage(words.repartition("word").sortWithinPartitions("word", "id").mapInArrow(meet, "word long, id long"))
     known = hash_filter(met.select("id"))
 
