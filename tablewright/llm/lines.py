@@ -86,12 +86,17 @@ def _may_match(x: dict, i: np.ndarray, j: np.ndarray, share: float) -> np.ndarra
     Sets that share the word before this one as well are left to an earlier shared word, so each
     pair is tested where a run of shared words begins.
     """
+    out = np.zeros(len(i), bool)
+    apart = sum(np.bitwise_count(x[s][i] ^ x[s][j]) for s in ("sign_0", "sign_1"))  # at most 128
+    at = np.flatnonzero(apart <= (1 - share) / (1 + share) * (x["size"][i] + x["size"][j]) + 1e-9)
+    i, j, apart = i[at], j[at], apart[at]
     a, b, p, q = x["size"][i], x["size"][j], x["place"][i], x["place"][j]
     need = _needed(a, b, share)
     common = np.minimum(p, q) + np.minimum(a - p, b - q)
-    apart = sum(np.bitwise_count(x[s][i] ^ x[s][j]).astype(np.int64) for s in ("sign_0", "sign_1"))
     begins = (x["before"][i] != x["before"][j]) | (x["before"][i] < 0)
-    return begins & (np.minimum(a, b) >= share * np.maximum(a, b) - 1e-9) & (common >= need) & (apart <= a + b - 2 * need)
+    fits = (np.minimum(a, b) >= share * np.maximum(a, b) - 1e-9) & (common >= need) & (apart <= a + b - 2 * need)
+    out[at] = begins & fits
+    return out
 
 
 def _pairs_in_small_groups(key: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -104,16 +109,28 @@ def _pairs_in_small_groups(key: np.ndarray, most: int) -> tuple[np.ndarray, np.n
     return np.concatenate([none, *steps]), np.concatenate([none, *(i + d for d, i in enumerate(steps, 1))]), first
 
 
-def partnered(x: dict, share: float, small: int = 48) -> np.ndarray:
-    """Which rows have another one in their group of equal ``word`` that the filters let pass."""
-    found = np.zeros(len(x["word"]), bool)
-    i, j, first = _pairs_in_small_groups(x["word"], small)
-    ok = _may_match(x, i, j, share)
-    found[i[ok]] = found[j[ok]] = True
-    for a, b in zip(first[:-1][np.diff(first) > small], first[1:][np.diff(first) > small]):
-        group = np.arange(a, b)
-        for row in group:
+def partnered(x: dict, share: float, small: int = 512) -> np.ndarray:
+    """Which rows have another one in their group of equal ``word`` that the filters let pass.
+
+    Rows are sorted by word and size, so a row is compared with the following ones until their size
+    is out of reach, all rows at once. In large groups, rows with a partner are not searched for again.
+    """
+    word, size = x["word"], x["size"]
+    found = np.zeros(len(word), bool)
+    first = np.append(np.flatnonzero(np.append(True, word[1:] != word[:-1])), len(word))
+    count = np.diff(first)
+    i, step = np.flatnonzero(np.repeat(count <= small, count)), 1
+    while len(i):
+        i = i[i + step < len(word)]
+        i = i[(word[i] == word[i + step]) & (size[i] >= share * size[i + step] - 1e-9)]
+        ok = i[_may_match(x, i, i + step, share)]
+        found[ok] = found[ok + step] = True
+        step += 1
+    for a, b in zip(first[:-1][count > small], first[1:][count > small]):
+        for row in range(a, b):
             if not found[row]:
+                low, high = np.searchsorted(size[a:b], [share * size[row] - 1e-9, size[row] / share + 1e-9]) + a
+                group = np.arange(low, high)
                 near = group[_may_match(x, np.full(len(group), row), group, share) & (group != row)]
                 found[near] = True
                 found[row] = len(near) > 0
@@ -208,7 +225,7 @@ def remove_repeated_lines(docs: DataFrame, share: float = 0.8, min_words: int =
     before = F.when(F.col("place") > 0, F.expr("prefix[place - 1]")).otherwise(-1)
     sizes = F.shiftleft("size", 32).bitwiseOR(F.col("place").cast("long"))  # two small numbers in one column
     words = words.select("word", "id", before.alias("before"), "sign_0", "sign_1", sizes.alias("sizes"))
-    met = cut_lineage(words.repartition("word").sortWithinPartitions("word", "id").mapInArrow(meet, "word long, id long"))
+    met = cut_lineage(words.repartition("word").sortWithinPartitions("word", "sizes", "id").mapInArrow(meet, "word long, id long"))
     known = hash_filter(met.select("id"))
 
     def fetch(batches):
