@@ -18,9 +18,7 @@ from pyspark.sql import functions as F
 
 from tablewright.session import cut_lineage
 
-_WORDS = HashingTF(inputCol="words", outputCol="text_view", numFeatures=1 << 16, binary=True)
 _LAYOUT = ["chars", "lines", "word_length", "letters", "capitals", "digits", "variety", "lang_0", "lang_1", "source_0", "source_1"]
-_META = VectorAssembler(inputCols=_LAYOUT, outputCol="meta_view")
 
 #: How strongly each view is held to few features.
 _STRENGTH = {"text": 0.003, "meta": 0.001}
@@ -46,7 +44,8 @@ def _views(docs: DataFrame, *keep: str) -> DataFrame:
     }
     split = docs.select(*keep, "lang", "source", "text", words.alias("words"))
     measured = split.select(*keep, "words", *(c.cast("double").alias(n) for n, c in layout.items()))
-    return _META.transform(_WORDS.transform(measured)).select(*keep, "text_view", "meta_view")
+    hashed = HashingTF(inputCol="words", outputCol="text_view", numFeatures=1 << 16, binary=True).transform(measured)
+    return VectorAssembler(inputCols=_LAYOUT, outputCol="meta_view").transform(hashed).select(*keep, "text_view", "meta_view")
 
 
 def _margin(rows: DataFrame, model: LogisticRegressionModel, into: str) -> DataFrame:
