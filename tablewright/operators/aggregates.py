@@ -93,20 +93,36 @@ _COMBINERS: Mapping[str, Callable[[Column], Column]] = {
 }
 
 
+def _fold(rows: DataFrame, keys: Sequence[str], col: str, combine: Callable[[Column, Column], Column]) -> DataFrame:
+    """Joins the non-NULL values of ``col`` per key with ``combine`` (NULL if there are none)."""
+    values = F.collect_list(col)
+    return rows.groupBy(*keys).agg(values.alias("_all")).select(
+        *keys, F.reduce(F.slice("_all", 2, F.size("_all")), F.get("_all", F.lit(0)), combine).alias(col)
+    )
+
+
 def combine_maps(
-    df: DataFrame, keys: Sequence[str], col: str, combine: str = "sum", out: str = "merged"
+    df: DataFrame,
+    keys: Sequence[str],
+    col: str,
+    combine: str | Callable[[Column, Column], Column] = "sum",
+    out: str = "merged",
 ) -> DataFrame:
     """One map per group: values of equal map keys across the group's maps are combined.
 
     NULL maps count as empty and NULL values are skipped; a map key whose values are all
     NULL is absent; a group with only empty maps gets an empty map. ``combine`` names an
-    associative, commutative aggregate ("sum", "max" or "min"). The maps are exploded and
-    aggregated per (group, map key) with partial aggregation, so neither a large group nor
-    a popular map key is ever gathered whole.
+    aggregate ("sum", "max" or "min") or is an associative, commutative function of two
+    values. The maps are exploded and combined per (group, map key): named aggregates
+    partially before the shuffle, functions first among the rows of one input task and
+    then across tasks, so neither a large group nor a popular map key is ever gathered whole.
     """
-    agg = _COMBINERS[combine]
     entries = df.select(*keys, F.explode_outer(F.col(col)).alias("_k", "_v"))
-    per_key = entries.groupBy(*keys, "_k").agg(agg("_v").alias("_v"))
+    if callable(combine):
+        by_task = _fold(entries.withColumn("_task", F.spark_partition_id()), [*keys, "_k", "_task"], "_v", combine)
+        per_key = _fold(by_task, [*keys, "_k"], "_v", combine)
+    else:
+        per_key = entries.groupBy(*keys, "_k").agg(_COMBINERS[combine]("_v").alias("_v"))
     entry = F.when(F.col("_k").isNotNull() & F.col("_v").isNotNull(), F.struct("_k", "_v"))
     value_type = df.schema[col].dataType.valueType.simpleString()
     key_type = df.schema[col].dataType.keyType.simpleString()

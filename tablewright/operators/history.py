@@ -70,3 +70,71 @@ def history_checks(
         F.coalesce(F.col("n_overlaps"), F.lit(0)).cast("long").alias("n_overlaps"),
     )
     return out.where((F.col("n_current") != 1) | (F.col("bad_current") > 0) | (F.col("n_overlaps") > 0))
+
+
+def repair_history(history: DataFrame) -> DataFrame:
+    """A consistent type 2 address history: one current row and no overlaps per customer.
+
+    Customers that :func:`history_checks` does not report, and that have no row ending before it
+    starts, keep all rows. For the others, one row per effective date stays (the current one, then the
+    one that ends last, then the first address); each ends where the next begins, or earlier if it
+    said so itself, and the last one is current. Addresses and effective dates never change.
+    """
+    backwards = history.where(F.col("end_date") < F.col("effective_date")).select("customer_id")
+    faulty = history_checks(history).select("customer_id").unionByName(backwards).distinct()
+    preference = F.struct(
+        ~F.coalesce("current", F.lit(False)),
+        F.col("end_date").isNotNull(),
+        -F.unix_date("end_date"),
+        F.col("address").isNull(),
+        F.col("address").alias("address"),
+        F.col("end_date").alias("end_date"),
+    )
+    kept = (
+        history.join(faulty, "customer_id", "left_semi")
+        .groupBy("customer_id", "effective_date")
+        .agg(F.min(preference).alias("_row"))
+        .select("customer_id", "_row.address", "effective_date", "_row.end_date")
+    )
+    by_date = Window.partitionBy("customer_id").orderBy(F.col("effective_date").asc_nulls_first())
+    start, end, following = F.col("effective_date"), F.col("end_date"), F.col("_next")
+    ends_itself = (start.isNull() | (end > start)) & (end < following)
+    mended = kept.withColumn("_next", F.lead("effective_date").over(by_date)).select(
+        "customer_id", "address", following.isNull().alias("current"), "effective_date",
+        F.when(ends_itself, end).otherwise(following).alias("end_date"),
+    )
+    return history.join(faulty, "customer_id", "left_anti").select(*mended.columns).unionByName(mended)
+
+
+def backfill_late(history: DataFrame, updates: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Places address updates dated before a customer's current address into the type 2 history.
+
+    The row valid on the update's date ends there (or goes, if it began that day), and the new address
+    holds until the next one known. Nothing changes if the address was already valid then. ``updates``
+    holds one row per customer. Customers with several current rows or overlapping periods stay as
+    they are. Returns (new history, late updates skipped for such customers).
+    """
+    since = history.where(F.col("current")).groupBy("customer_id").agg(F.max("effective_date").alias("_since"))
+    late = updates.join(since, "customer_id").where(F.col("effective_date") < F.col("_since")).drop("_since")
+    faulty = history_checks(history).where((F.col("n_current") > 1) | (F.col("n_overlaps") > 0)).select("customer_id")
+    skipped = late.join(faulty, "customer_id", "left_semi")
+    placed = late.join(faulty, "customer_id", "left_anti").select(
+        "customer_id", F.struct(F.col("address"), F.col("effective_date").alias("day")).alias("_late")
+    )
+    start, end, day = F.col("effective_date"), F.col("end_date"), F.col("_late.day")
+    valid = F.coalesce((start.isNull() | (start <= day)) & (end.isNull() | (end > day)), F.lit(False))
+    same = F.col("address").eqNullSafe(F.col("_late.address"))
+    rows = history.join(placed, "customer_id", "left").withColumns(
+        {"_same": valid & same & day.isNotNull(), "_cut": valid & ~same & day.isNotNull()}
+    )
+    remaining = rows.where(~(F.col("_cut") & start.eqNullSafe(day))).select(
+        "customer_id", "address", "current", "effective_date", F.when(F.col("_cut"), day).otherwise(end).alias("end_date")
+    )
+    added = (
+        rows.where(day.isNotNull())
+        .groupBy("customer_id", "_late")
+        .agg(F.bool_or("_same").alias("_known"), F.min(F.when(start > day, start)).alias("end_date"))
+        .where(~F.col("_known"))
+        .select("customer_id", "_late.address", F.lit(False).alias("current"), day.alias("effective_date"), "end_date")
+    )
+    return remaining.unionByName(added), skipped

@@ -1,8 +1,6 @@
-"""Window functions over a partition key, each adding one column and keeping every row.
+"""Window functions over a partition key, keeping every row.
 
-Functions without an ordering cover the whole partition. Ordered ones take ``order`` as
-Column expressions or names; functions whose result depends on the order of tied rows
-(row number, ntile, lag, lead) should be given a unique tie-breaker as the last term.
+Results that depend on the order of tied rows (row number, ntile, lag, lead) need a unique tie-breaker.
 :func:`window_report` computes many of them at once so that rows are shuffled and sorted
 once per distinct window shape.
 """
@@ -29,59 +27,6 @@ def _ordered(by: Sequence[str], order):
     return Window.partitionBy(*by).orderBy(*_cols(order))
 
 
-def window_max(df: DataFrame, by: Sequence[str], col: str, out: str = "max") -> DataFrame:
-    return df.withColumn(out, F.max(col).over(_whole(by)))
-
-
-def window_min(df: DataFrame, by: Sequence[str], col: str, out: str = "min") -> DataFrame:
-    return df.withColumn(out, F.min(col).over(_whole(by)))
-
-
-def window_avg(df: DataFrame, by: Sequence[str], col: str, out: str = "avg") -> DataFrame:
-    return df.withColumn(out, F.avg(col).over(_whole(by)))
-
-
-def window_count(df: DataFrame, by: Sequence[str], col: str, out: str = "count") -> DataFrame:
-    return df.withColumn(out, F.count(col).over(_whole(by)))
-
-
-def window_sum(df: DataFrame, by: Sequence[str], col: str, out: str = "sum") -> DataFrame:
-    """Partition total (not a running sum), 64-bit for integer input."""
-    return df.withColumn(out, F.sum(F.col(col).cast("long")).over(_whole(by)))
-
-
-def window_rank(df: DataFrame, by: Sequence[str], order, out: str = "rank") -> DataFrame:
-    return df.withColumn(out, F.rank().over(_ordered(by, order)))
-
-
-def window_dense_rank(df: DataFrame, by: Sequence[str], order, out: str = "dense_rank") -> DataFrame:
-    return df.withColumn(out, F.dense_rank().over(_ordered(by, order)))
-
-
-def window_row_number(df: DataFrame, by: Sequence[str], order, out: str = "row_number") -> DataFrame:
-    return df.withColumn(out, F.row_number().over(_ordered(by, order)))
-
-
-def window_ntile(df: DataFrame, by: Sequence[str], order, n: int = 2, out: str = "ntile") -> DataFrame:
-    return df.withColumn(out, F.ntile(n).over(_ordered(by, order)))
-
-
-def window_percent_rank(df: DataFrame, by: Sequence[str], order, out: str = "percent_rank") -> DataFrame:
-    return df.withColumn(out, F.percent_rank().over(_ordered(by, order)))
-
-
-def window_cume_dist(df: DataFrame, by: Sequence[str], order, out: str = "cume_dist") -> DataFrame:
-    return df.withColumn(out, F.cume_dist().over(_ordered(by, order)))
-
-
-def window_lag(df: DataFrame, by: Sequence[str], order, col: str, n: int = 1, out: str = "lag") -> DataFrame:
-    return df.withColumn(out, F.lag(col, n).over(_ordered(by, order)))
-
-
-def window_lead(df: DataFrame, by: Sequence[str], order, col: str, n: int = 2, out: str = "lead") -> DataFrame:
-    return df.withColumn(out, F.lead(col, n).over(_ordered(by, order)))
-
-
 def window_report(
     df: DataFrame,
     by: Sequence[str],

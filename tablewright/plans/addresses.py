@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.operators.changes import changed_rows, merge_rows, scd2_apply
-from tablewright.operators.history import as_of, history_checks
+from tablewright.operators.history import as_of, backfill_late, history_checks, repair_history
 from tablewright.plans.tables import SCHEMAS, load
 from tablewright.session import fresh_path
 from tablewright.sources.files import save_table
@@ -191,3 +191,71 @@ def catalog_table_roundtrip(spark: SparkSession, data_dir: str, name: str = "add
 
 
 CATALOG_TABLE_ROUNDTRIP_SQL = "SELECT * FROM address_history"
+
+
+def address_history_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unchecked address records stored as version 0 and, with every customer's history made
+    consistent, as version 1; returns version 1."""
+    root = fresh_path(spark, "address-repair")
+    write_snapshot(load(spark, data_dir, "address_records"), root)
+    stored = read_latest(spark, root, SCHEMAS["address_records"])
+    write_snapshot(repair_history(stored), root, mode="overwrite")
+    return read_latest(spark, root, SCHEMAS["address_records"])
+
+
+ADDRESS_HISTORY_REPAIR_SQL = (
+    "WITH checks AS (" + ADDRESS_HISTORY_CHECKS_SQL.replace("address_history", "address_records") + """),
+faulty AS (
+  SELECT customer_id FROM checks UNION SELECT customer_id FROM address_records WHERE end_date < effective_date
+), kept AS (
+  SELECT * FROM address_records WHERE customer_id IN (FROM faulty)
+  QUALIFY row_number() OVER (PARTITION BY customer_id, effective_date
+    ORDER BY current DESC, end_date DESC NULLS FIRST, address ASC NULLS LAST) = 1
+), following AS (
+  SELECT *, lead(effective_date) OVER (PARTITION BY customer_id ORDER BY effective_date ASC NULLS FIRST) AS next_date
+  FROM kept
+)
+SELECT * FROM address_records WHERE customer_id NOT IN (FROM faulty)
+UNION ALL
+SELECT customer_id, address, next_date IS NULL, effective_date,
+  CASE WHEN end_date < next_date AND (effective_date IS NULL OR end_date > effective_date) THEN end_date ELSE next_date END
+FROM following
+"""
+)
+
+
+def late_address_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The address history with late updates placed where they belong, as a new table version. Late
+    updates skipped for a faulty history are stored beside the table."""
+    base = fresh_path(spark, "address-backfill")
+    root = f"{base}/history"
+    write_snapshot(load(spark, data_dir, "address_history"), root)
+    stored = read_latest(spark, root, SCHEMAS["address_history"])
+    filled, skipped = backfill_late(stored, load(spark, data_dir, "address_updates"))
+    skipped.write.parquet(f"{base}/skipped")
+    write_snapshot(filled, root, mode="overwrite")
+    return read_latest(spark, root, SCHEMAS["address_history"])
+
+
+LATE_ADDRESS_BACKFILL_SQL = (
+    "WITH checks AS (" + ADDRESS_HISTORY_CHECKS_SQL + """),
+late AS (
+  SELECT u.customer_id, u.address, u.effective_date AS day FROM address_updates u
+  WHERE EXISTS (SELECT 1 FROM address_history h
+                WHERE h.customer_id = u.customer_id AND h.current AND u.effective_date < h.effective_date)
+    AND u.customer_id NOT IN (SELECT customer_id FROM checks WHERE n_current > 1 OR n_overlaps > 0)
+), valid AS (
+  SELECT h.*, l.day, h.address IS NOT DISTINCT FROM l.address AS same
+  FROM address_history h JOIN late l ON h.customer_id = l.customer_id
+   AND (h.effective_date IS NULL OR h.effective_date <= l.day) AND (h.end_date IS NULL OR h.end_date > l.day)
+)
+SELECT h.customer_id, h.address, h.current, h.effective_date, coalesce(v.day, h.end_date) AS end_date
+FROM address_history h LEFT JOIN valid v ON NOT v.same AND v.customer_id = h.customer_id
+  AND v.effective_date IS NOT DISTINCT FROM h.effective_date AND v.end_date IS NOT DISTINCT FROM h.end_date
+WHERE v.day IS NULL OR h.effective_date IS DISTINCT FROM v.day
+UNION ALL
+SELECT l.customer_id, l.address, false, l.day,
+  (SELECT min(h.effective_date) FROM address_history h WHERE h.customer_id = l.customer_id AND h.effective_date > l.day)
+FROM late l WHERE NOT EXISTS (SELECT 1 FROM valid v WHERE v.customer_id = l.customer_id AND v.same)
+"""
+)

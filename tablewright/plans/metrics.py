@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.aggregates import register_sum_product, sum_product
@@ -123,3 +125,14 @@ WITH e AS (
 SELECT ids.id, coalesce(map_from_entries(list(struct_pack(k := s.k, v := s.v)) FILTER (WHERE s.k IS NOT NULL)), MAP {}) AS merged
 FROM ids LEFT JOIN s ON s.id = ids.id GROUP BY ids.id
 """
+
+
+def merge_maps_by_function(
+    spark: SparkSession, data_dir: str, combine: Callable[[Column, Column], Column] = lambda a, b: a * b
+) -> DataFrame:
+    """One merged score map per group id, joining the values of equal keys with ``combine``
+    (their product unless the caller gives another function)."""
+    return combine_maps(load(spark, data_dir, "score_maps"), ["id"], "score_map", combine, "merged")
+
+
+MERGE_MAPS_BY_PRODUCT_SQL = MERGE_SCORE_MAPS_SQL.replace("sum(v)", "product(v)")

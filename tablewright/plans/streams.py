@@ -3,13 +3,16 @@ source and writes its sinks and checkpoint under a fresh folder of the working a
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.functions.strings import token_count
 from tablewright.plans.tables import SCHEMAS, load, table_path
 from tablewright.session import fresh_path
 from tablewright.streaming import jobs
-from tablewright.streaming.sources import is_folder, stream_files
+from tablewright.streaming.sources import is_folder, read_batches, stream_files
 from tablewright.tables.snapshots import write_snapshot
 
 
@@ -60,6 +63,41 @@ FROM socket_lines GROUP BY 1
 """
 
 
+def stream_fan_out(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One stream of received lines delivered to three outputs: the lines, their word counts and their
+    line statistics. Per output: rows and tokens, read back from it."""
+    base = fresh_path(spark, "fan-out")
+    sinks = [
+        (f"{base}/lines", lambda batch: batch),
+        (f"{base}/word_counts", jobs.word_counts_by_arrival),
+        (f"{base}/line_stats", jobs.line_stats_by_arrival),
+    ]
+    jobs.fan_out(stream_table(spark, data_dir, "socket_lines"), sinks, f"{base}/checkpoint")
+    stats_schema = "batch_start TIMESTAMP_NTZ, n_lines BIGINT, n_tokens BIGINT, n_empty BIGINT"
+    stored = {
+        "lines": read_batches(spark, f"{base}/lines", SCHEMAS["socket_lines"]).select(token_count(F.col("value")).alias("n")),
+        "word_counts": jobs.read_word_counts(spark, f"{base}/word_counts").select("n"),
+        "line_stats": jobs.sum_line_stats(read_batches(spark, f"{base}/line_stats", stats_schema)).select(
+            F.col("n_tokens").alias("n")
+        ),
+    }
+    reports = [
+        rows.agg(F.count(F.lit(1)).alias("n_rows"), F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("n_tokens"))
+        .select(F.lit(name).alias("sink"), "n_rows", "n_tokens")
+        for name, rows in stored.items()
+    ]
+    return reduce(DataFrame.unionByName, reports)
+
+
+STREAM_FAN_OUT_SQL = (
+    "WITH w AS (" + SOCKET_WORD_COUNT_BATCHES_SQL + "), s AS (" + STREAM_BATCH_LINE_STATS_SQL + """)
+SELECT 'lines' AS sink, (SELECT count(*) FROM socket_lines) AS n_rows, CAST(sum(n) AS BIGINT) AS n_tokens FROM w
+UNION ALL SELECT 'word_counts', count(*), CAST(sum(n) AS BIGINT) FROM w
+UNION ALL SELECT 'line_stats', count(*), CAST(sum(n_tokens) AS BIGINT) FROM s
+"""
+)
+
+
 def stream_running_word_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word totals running across all batches of the received lines."""
     base = fresh_path(spark, "word-totals")

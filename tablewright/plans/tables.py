@@ -27,6 +27,9 @@ SCHEMAS = {
         "customer_id BIGINT, address STRING, current BOOLEAN, effective_date DATE, end_date DATE"
     ),
     "address_updates": "customer_id BIGINT, address STRING, effective_date DATE",
+    "address_records": (
+        "customer_id BIGINT, address STRING, current BOOLEAN, effective_date DATE, end_date DATE"
+    ),
     "inventory": "make STRING, model STRING, retail_value DOUBLE, stock BIGINT",
     "score_maps": "id BIGINT, score_map MAP<STRING, DOUBLE>",
     "metric_counts": "metric_id STRING, center_id STRING, count INT",

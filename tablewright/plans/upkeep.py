@@ -20,6 +20,8 @@ from tablewright.session import fresh_path
 from tablewright.sources.files import copy_tables as copy_parquet_tables
 from tablewright.sources.files import read_csv
 from tablewright.tables.layout import (
+    GIBIBYTE,
+    add_missing,
     append_evolving,
     file_inventory,
     files_per_partition,
@@ -29,13 +31,14 @@ from tablewright.tables.layout import (
 )
 from tablewright.tables.layout import target_file_count as size_to_file_count
 from tablewright.tables.snapshots import (
+    append_widening,
     latest_version,
     read_latest,
     read_version,
     version_path,
     write_snapshot,
 )
-from tablewright.tables.upkeep import compact, expire_snapshots
+from tablewright.tables.upkeep import compact, compact_to_size, expire_snapshots
 
 VIEW_COLUMNS = ["view_id", "service_provider", "country", "show", "viewer", "viewed_at", "logged_at"]
 STAFF_VERSION_SCHEMA = "emp_id BIGINT, emp_name STRING, salary INT, dep_id STRING, dep_name STRING"
@@ -148,6 +151,29 @@ FROM staff
 """
 
 
+WIDENED_CONTINENTS = {"Russia": "Europe", "China": "Asia", "Argentina": "South America"}
+
+
+def widen_versioned_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staff stored as version 0, then every row appended again with a new continent column as
+    version 1. Returns the rows of both versions, each read by its number."""
+    root = fresh_path(spark, "staff-widened")
+    write_snapshot(load(spark, data_dir, "staff").select("emp_id", "emp_name", "salary", "email", "country"), root)
+    tagged = read_version(spark, root, 0).withColumn("continent", map_values(F.col("country"), WIDENED_CONTINENTS))
+    append_widening(tagged, root)
+    old, new = (read_version(spark, root, v).select(F.lit(v).alias("version"), "*") for v in (0, 1))
+    return old.unionByName(new, allowMissingColumns=True)
+
+
+WIDEN_VERSIONED_TABLE_SQL = """
+WITH v0 AS (SELECT emp_id, emp_name, salary, email, country, NULL::VARCHAR AS continent FROM staff)
+SELECT 0 AS version, * FROM v0
+UNION ALL SELECT 1, * FROM v0
+UNION ALL SELECT 1, * REPLACE (CASE country WHEN 'Russia' THEN 'Europe' WHEN 'China' THEN 'Asia'
+                               WHEN 'Argentina' THEN 'South America' END AS continent) FROM v0
+"""
+
+
 def views_partitioned_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """The view table written with one file per country; per country: files and rows."""
     path = write_partitioned(load(spark, data_dir, "show_views"), fresh_path(spark, "views-by-country"), ["country"])
@@ -189,6 +215,41 @@ def compact_partitioned_table(spark: SparkSession, root: str, col: str, schema:
     )
 
 
+def compact_table_to_size(
+    spark: SparkSession, root: str, col: str, schema: str, target_bytes: int = GIBIBYTE
+) -> DataFrame:
+    """Compacts the latest version of a table partitioned by ``col`` into files of about
+    ``target_bytes`` as a new version; per value: bytes and files before, files after and rows."""
+    before = latest_version(spark, root)
+    after = compact_to_size(spark, root, col, schema, target_bytes)
+    old = file_inventory(spark, version_path(spark, root, before), [col]).groupBy(F.col(col).alias("_value")).agg(
+        F.sum("size_bytes").alias("bytes_before"), F.count(F.lit(1)).alias("n_files_before")
+    )
+    new = files_per_partition(spark, version_path(spark, root, after), col, schema)
+    return old.join(new, F.col("_value").eqNullSafe(F.col(col))).select(
+        col, "bytes_before", "n_files_before", F.col("n_files").alias("n_files_after"), "n_rows"
+    )
+
+
+def refresh_days(spark: SparkSession, path: str, delivery: DataFrame) -> DataFrame:
+    """Adds a delivery of view events to the table at ``path``, stored by day of viewing; only the
+    delivered days are touched. Per day in the table: its rows and those that this delivery added."""
+    schema = SCHEMAS["show_views"] + ", day DATE"
+    added = add_missing(delivery.withColumn("day", F.to_date("viewed_at")), path, "day", schema)
+    stored = spark.read.schema(schema).parquet(path).groupBy("day").agg(F.count(F.lit(1)).alias("n_views"))
+    return stored.join(added.groupBy("day").agg(F.count(F.lit(1)).alias("n_added")), "day", "left").select(
+        "day", "n_views", F.coalesce("n_added", F.lit(0)).cast("long").alias("n_added")
+    )
+
+
+DAILY_VIEWS_REFRESH_SQL = """
+WITH old AS (SELECT DISTINCT * FROM show_views WHERE logged_at < TIMESTAMP '2024-12-01'),
+new AS (SELECT DISTINCT * FROM show_views WHERE logged_at >= TIMESTAMP '2024-12-01' EXCEPT SELECT * FROM old),
+t AS (SELECT viewed_at::DATE AS day, 0 AS added FROM old UNION ALL SELECT viewed_at::DATE, 1 FROM new)
+SELECT day, count(*) AS n_views, CAST(sum(added) AS BIGINT) AS n_added FROM t GROUP BY day
+"""
+
+
 def prefix_scan(spark: SparkSession, path: str, country: str, prefix: str) -> DataFrame:
     """Rows of one country partition whose show starts with ``prefix`` (case-sensitive).
 

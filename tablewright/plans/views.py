@@ -239,6 +239,79 @@ def approx_view_delay_quantiles(spark: SparkSession, data_dir: str, accuracy: in
     )
 
 
+def viewer_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many viewers of each starting month come back in each later month.
+
+    A viewer is reduced to the set of months with a view, which the calendar bounds."""
+    months = (
+        load(spark, data_dir, "show_views")
+        .where(F.col("viewer").isNotNull())
+        .groupBy("viewer")
+        .agg(F.collect_set(F.trunc(F.to_date("viewed_at"), "month")).alias("months"))
+    )
+    active = months.select(F.array_min("months").alias("cohort"), F.explode("months").alias("month"))
+    month_no = (F.year("month") - F.year("cohort")) * 12 + F.month("month") - F.month("cohort")
+    counts = active.groupBy("cohort", month_no.cast("int").alias("month_no")).agg(F.count(F.lit(1)).alias("n_active"))
+    size = F.max("n_active").over(Window.partitionBy("cohort"))
+    return counts.select(
+        "cohort", "month_no", size.alias("cohort_size"), "n_active", (F.col("n_active") / size).alias("retention")
+    )
+
+
+VIEWER_RETENTION_SQL = """
+WITH m AS (SELECT DISTINCT viewer, date_trunc('month', viewed_at)::DATE AS month FROM show_views WHERE viewer IS NOT NULL),
+c AS (SELECT viewer, min(month) AS cohort FROM m GROUP BY 1),
+s AS (SELECT cohort, count(*) AS cohort_size FROM c GROUP BY 1)
+SELECT cohort, date_diff('month', cohort, month)::INTEGER AS month_no, cohort_size, count(*) AS n_active,
+  count(*) / max(cohort_size) AS retention
+FROM m JOIN c USING (viewer) JOIN s USING (cohort) GROUP BY cohort, month, cohort_size
+"""
+
+
+def also_watched_shows(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """For each show, the ``k`` other shows whose audiences overlap most with its own.
+
+    Overlap is viewers in common over viewers of either. A viewer is reduced to the set of shows
+    seen, which the catalogue bounds, and pairs of shows are counted before they are shuffled."""
+    seen = (
+        load(spark, data_dir, "show_views")
+        .where(F.col("viewer").isNotNull())
+        .groupBy("viewer")
+        .agg(F.collect_set("show").alias("shows"))
+    )
+    audience = seen.select(F.explode("shows").alias("show")).groupBy("show").agg(F.count(F.lit(1)).alias("n"))
+    common = (
+        seen.select("shows", F.explode("shows").alias("show"))
+        .select("show", F.explode("shows").alias("other_show"))
+        .where(F.col("show") < F.col("other_show"))
+        .groupBy("show", "other_show")
+        .agg(F.count(F.lit(1)).alias("n_common"))
+    )
+    either = F.col("n_show") + F.col("n_other") - F.col("n_common")
+    pairs = (
+        common.join(audience.select("show", F.col("n").alias("n_show")), "show")
+        .join(audience.select(F.col("show").alias("other_show"), F.col("n").alias("n_other")), "other_show")
+        .withColumn("similarity", F.col("n_common") / either)
+    )
+    both_ways = pairs.select(
+        F.explode(F.array(F.struct("show", "other_show"), F.struct(F.col("other_show").alias("show"), F.col("show").alias("other_show")))).alias("_pair"),
+        "n_common", "similarity",
+    ).select("_pair.*", "n_common", "similarity")
+    nearest = Window.partitionBy("show").orderBy(F.desc("similarity"), "other_show")
+    return both_ways.withColumn("rank", F.row_number().over(nearest)).where(F.col("rank") <= k)
+
+
+ALSO_WATCHED_SHOWS_SQL = """
+WITH a AS (SELECT DISTINCT "show", viewer FROM show_views WHERE viewer IS NOT NULL),
+n AS (SELECT "show", count(*) AS n FROM a GROUP BY 1),
+c AS (SELECT x."show", y."show" AS other_show, count(*) AS n_common
+      FROM a x JOIN a y ON x.viewer = y.viewer AND x."show" <> y."show" GROUP BY 1, 2)
+SELECT c."show", other_show, n_common, n_common / (n.n + o.n - n_common) AS similarity,
+  row_number() OVER (PARTITION BY c."show" ORDER BY n_common / (n.n + o.n - n_common) DESC, other_show)::INTEGER AS rank
+FROM c JOIN n ON n."show" = c."show" JOIN n o ON o."show" = other_show QUALIFY rank <= 5
+"""
+
+
 def main(argv: list[str] | None = None) -> None:
     """Standalone top-shows job: ``--input`` view table (Parquet), ``--output`` folder."""
     parser = argparse.ArgumentParser(description="Top shows per country")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -128,11 +128,3 @@ def copy_tables(
     for frame in counts[1:]:
         out = out.unionByName(frame)
     return out
-
-
-def union_all(frames: Sequence[DataFrame], by_name: bool = True) -> DataFrame:
-    """Union keeping duplicates; by column name unless ``by_name`` is False."""
-    out = frames[0]
-    for frame in frames[1:]:
-        out = out.unionByName(frame) if by_name else out.union(frame)
-    return out

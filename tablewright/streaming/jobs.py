@@ -9,8 +9,10 @@ from its sink. Rerunning with the same checkpoint resumes from saved progress.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.dates import hour_start, micros_between
@@ -27,6 +29,37 @@ def arrival_batch(col: str = "arrived_at") -> F.Column:
     return F.window(F.col(col), ARRIVAL_BATCH).start.cast("timestamp_ntz")
 
 
+def fan_out(
+    stream: DataFrame, sinks: Sequence[tuple[str, Callable[[DataFrame], DataFrame]]], checkpoint: str
+) -> None:
+    """Delivers one stream to any number of outputs, reading its source once.
+
+    Each sink is an output folder and a function from a micro-batch to the rows that go there. A
+    replayed batch replaces its rows in every folder."""
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch.persist()
+        try:
+            for out, rows in sinks:
+                write_batch(rows(batch), out, checkpoint, batch_id)
+        finally:
+            batch.unpersist()
+
+    run_to_end(stream.writeStream.foreachBatch(handle), checkpoint)
+
+
+def word_counts_by_arrival(batch: DataFrame) -> DataFrame:
+    """Word counts per five-second arrival batch of the given lines."""
+    words = batch.select(arrival_batch().alias("batch_start"), F.explode(tokens(F.col("value"))).alias("word"))
+    return words.groupBy("batch_start", "word").agg(F.count(F.lit(1)).alias("n"))
+
+
+def read_word_counts(spark: SparkSession, out: str) -> DataFrame:
+    """Counts of all batches under ``out``, added up where an arrival batch came in several parts."""
+    parts = read_batches(spark, out, "batch_start TIMESTAMP_NTZ, word STRING, n BIGINT")
+    return parts.groupBy("batch_start", "word").agg(F.sum("n").alias("n"))
+
+
 def batch_word_counts(lines: DataFrame, out: str, raw_out: str, checkpoint: str) -> DataFrame:
     """Word counts per five-second arrival batch; nothing carries across batches.
 
@@ -34,19 +67,8 @@ def batch_word_counts(lines: DataFrame, out: str, raw_out: str, checkpoint: str)
     (batch_start, word) to ``out``, both replaced on replay. A five-second batch split
     over two micro-batches is added up when the result is read.
     """
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        write_batch(batch, raw_out, checkpoint, batch_id)
-        counts = batch.select(
-            arrival_batch().alias("batch_start"), F.explode(tokens(F.col("value"))).alias("word")
-        ).groupBy("batch_start", "word").agg(F.count(F.lit(1)).alias("n"))
-        write_batch(counts, out, checkpoint, batch_id)
-        batch.unpersist()
-
-    run_to_end(lines.writeStream.foreachBatch(handle), checkpoint)
-    parts = read_batches(lines.sparkSession, out, "batch_start TIMESTAMP_NTZ, word STRING, n BIGINT")
-    return parts.groupBy("batch_start", "word").agg(F.sum("n").alias("n"))
+    fan_out(lines, [(raw_out, lambda batch: batch), (out, word_counts_by_arrival)], checkpoint)
+    return read_word_counts(lines.sparkSession, out)
 
 
 BATCH_LINE_STATS_SQL = """
@@ -74,19 +96,26 @@ def batch_sql(stream: DataFrame, view: str, sql: str, out: str, checkpoint: str,
         return stream.sparkSession.createDataFrame([], "batch_id BIGINT")
 
 
+def with_line_facts(batch: DataFrame) -> DataFrame:
+    """Lines with their arrival batch and number of tokens, as the line statistics read them."""
+    return batch.select("value", arrival_batch().alias("batch_start"), token_count(F.col("value")).alias("n_tokens"))
+
+
+def line_stats_by_arrival(batch: DataFrame) -> DataFrame:
+    """Lines, tokens and empty or all-space lines per five-second arrival batch of the given lines."""
+    with_line_facts(batch).createOrReplaceTempView("batch_lines")
+    return batch.sparkSession.sql(BATCH_LINE_STATS_SQL)
+
+
+def sum_line_stats(parts: DataFrame) -> DataFrame:
+    """Statistics of all batches, added up where an arrival batch came in several parts."""
+    return parts.groupBy("batch_start").agg(*[F.sum(c).alias(c) for c in ("n_lines", "n_tokens", "n_empty")])
+
+
 def batch_line_stats(lines: DataFrame, out: str, checkpoint: str) -> DataFrame:
     """Per five-second arrival batch: lines, tokens and empty or all-space lines, computed
     by a SQL query over a view of each micro-batch."""
-
-    def prepare(batch: DataFrame) -> DataFrame:
-        return batch.select(
-            "value", arrival_batch().alias("batch_start"), token_count(F.col("value")).alias("n_tokens")
-        )
-
-    parts = batch_sql(lines, "batch_lines", BATCH_LINE_STATS_SQL, out, checkpoint, prepare)
-    return parts.groupBy("batch_start").agg(
-        F.sum("n_lines").alias("n_lines"), F.sum("n_tokens").alias("n_tokens"), F.sum("n_empty").alias("n_empty")
-    )
+    return sum_line_stats(batch_sql(lines, "batch_lines", BATCH_LINE_STATS_SQL, out, checkpoint, with_line_facts))
 
 
 def latest_per_key(parts: DataFrame, keys: list[str], values: list[str]) -> DataFrame:

@@ -18,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.session import cut_lineage
+
 GIBIBYTE = 1 << 30
 NULL_PARTITION_DIR = "__HIVE_DEFAULT_PARTITION__"
 
@@ -124,3 +126,18 @@ def append_evolving(df: DataFrame, path: str, partition_by: list[str]) -> DataFr
     merged = typed.unionByName(df, allowMissingColumns=True).schema
     df.write.mode("append").partitionBy(*partition_by).parquet(path)
     return spark.read.schema(merged).option("mergeSchema", "true").parquet(path)
+
+
+def add_missing(delivery: DataFrame, path: str, partition: str, schema: str) -> DataFrame:
+    """Adds each distinct delivered row that the table at ``path`` does not hold yet; returns those rows.
+
+    Only the partitions that the delivery touches are read and extended; all other files stay as they
+    are. The same delivery again, also after a write that broke off, adds only what is still missing.
+    Which partitions a delivery touches is listed by Spark's driver."""
+    spark = delivery.sparkSession
+    touched = [row[0] for row in delivery.select(partition).distinct().collect()]
+    named = F.col(partition).isin([value for value in touched if value is not None])
+    stored = spark.read.schema(schema).parquet(path).where(named | F.col(partition).isNull() if None in touched else named)
+    missing = cut_lineage(delivery.subtract(stored.select(*delivery.columns)), "missing-rows")
+    missing.hint("rebalance", F.col(partition)).write.mode("append").partitionBy(partition).parquet(path)
+    return missing

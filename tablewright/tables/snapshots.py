@@ -120,3 +120,11 @@ def read_latest(spark: SparkSession, root: str, schema=None) -> DataFrame:
     if version is None:
         raise ValueError(f"no table at {root}")
     return read_version(spark, root, version, schema)
+
+
+def append_widening(df: DataFrame, root: str, schema=None) -> int:
+    """Appends ``df``, which may have further columns, as a new version and returns its number.
+
+    Rows stored before read NULL in the new columns; the version before keeps its own columns."""
+    stored = read_latest(df.sparkSession, root, schema)
+    return write_snapshot(stored.unionByName(df, allowMissingColumns=True), root, mode="overwrite")

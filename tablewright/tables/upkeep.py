@@ -5,11 +5,11 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tablewright.session import fresh_path
-from tablewright.tables.layout import file_inventory
+from tablewright.session import cut_lineage, fresh_path
+from tablewright.tables.layout import GIBIBYTE, file_inventory
 from tablewright.tables.snapshots import (
     history,
     read_latest,
@@ -37,6 +37,36 @@ def compact(
     return write_snapshot(current, root, mode="overwrite", num_files=num_files)
 
 
+def compact_to_size(spark: SparkSession, root: str, col: str, schema, target_bytes: int = GIBIBYTE) -> int:
+    """Rewrites the latest version, partitioned by ``col``, with as many files per value as its size
+    asks for: max(1, floor(bytes / ``target_bytes``)), each with an equal share of the rows.
+
+    A row's place among the rows of its value is known from its file and its position there, so the
+    rows are shuffled once, each file's rows to a task of their own. Only the total number of files
+    reaches Spark's driver, and only counts per file and per value are ranked."""
+    current = read_latest(spark, root, schema)
+    located = current.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    files = current.groupBy(col, F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_size").alias("_bytes")).agg(
+        F.count(F.lit(1)).alias("_n")
+    )
+    value = Window.partitionBy(col)
+    earlier = value.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
+    files = cut_lineage(files.select(
+        col, "_file",
+        F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"),
+        F.sum("_n").over(value).alias("_rows"),
+        F.greatest(F.lit(1), F.floor(F.sum("_bytes").over(value) / target_bytes)).cast("long").alias("_files"),
+    ), "file-shares")
+    values = files.select(col, "_files").distinct()
+    preceding = Window.orderBy(col).rowsBetween(Window.unboundedPreceding, -1)
+    first = values.select(F.col(col).alias("_value"), F.coalesce(F.sum("_files").over(preceding), F.lit(0)).alias("_first"))
+    shares = files.join(first, F.col(col).eqNullSafe(F.col("_value"))).drop(col, "_value")
+    total = values.agg(F.coalesce(F.sum("_files"), F.lit(1))).first()[0]
+    place = F.call_function("div", (F.col("_before") + F.col("_row")) * F.col("_files"), F.col("_rows"))
+    placed = located.join(shares, "_file").repartitionById(total, (F.col("_first") + place).cast("int"))
+    return write_snapshot(placed.select(*current.columns), root, mode="overwrite", partition_by=[col])
+
+
 def expired_versions(spark: SparkSession, root: str, retain_hours: float, as_of: dt.datetime) -> DataFrame:
     """(version) of versions superseded at least ``retain_hours`` before ``as_of``.
 

@@ -55,6 +55,13 @@ CASES = [
     (upkeep.continent_append, upkeep.CONTINENT_APPEND_SQL),
     (upkeep.views_partitioned_by_country, upkeep.VIEWS_PER_COUNTRY_SQL),
     (upkeep.copy_tables, upkeep.COPY_TABLES_SQL),
+    (views.viewer_retention, views.VIEWER_RETENTION_SQL),
+    (views.also_watched_shows, views.ALSO_WATCHED_SHOWS_SQL),
+    (metrics.merge_maps_by_function, metrics.MERGE_MAPS_BY_PRODUCT_SQL),
+    (addresses.address_history_repair, addresses.ADDRESS_HISTORY_REPAIR_SQL),
+    (addresses.late_address_backfill, addresses.LATE_ADDRESS_BACKFILL_SQL),
+    (upkeep.widen_versioned_table, upkeep.WIDEN_VERSIONED_TABLE_SQL),
+    (streams.stream_fan_out, streams.STREAM_FAN_OUT_SQL),
     (streams.socket_word_count_batches, streams.SOCKET_WORD_COUNT_BATCHES_SQL),
     (streams.stream_batch_line_stats, streams.STREAM_BATCH_LINE_STATS_SQL),
     (streams.stream_running_word_totals, text.LINE_WORD_COUNT_SQL),

@@ -15,6 +15,7 @@ from tablewright.operators.changes import scd2_apply, upsert
 from tablewright.plans.text import STUDENT_FIELDS, parse_student_file
 from tablewright.session import fresh_path
 from tablewright.sources.files import (
+    from_rows,
     copy_tables,
     read_csv,
     read_json_lines,
@@ -127,3 +128,8 @@ def test_scd2_and_upsert_properties(spark, current, updates):
     target = batch.select("customer_id", "address")
     merged = upsert(target, target, ["customer_id"])
     assert same_rows(spark_rows(merged), spark_rows(target))
+
+
+def test_rows_given_in_code_become_a_table(spark):
+    table = from_rows(spark, [(1, None), (2, "x")], "id int, name string")
+    assert [tuple(r) for r in table.orderBy("id").collect()] == [(1, None), (2, "x")]
