@@ -7,8 +7,6 @@ and a 128-bit signature rule out most pairs that meet; the rest are compared wor
 
 from __future__ import annotations
 
-from itertools import chain
-
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -16,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.llm.sketch import hash_filter, passing, unpack_filter
-from tablewright.llm.words import hash_words, mix, text_blocks, whole_groups
+from tablewright.llm.words import hash_line_words, hash_words, mix, text_blocks, whole_groups
 from tablewright.session import cut_lineage
 
 #: Words are counted by the leading bits of their hash; a shared counter only makes the order less sharp.
@@ -34,20 +32,22 @@ def _word_rarity(docs: DataFrame, text: str) -> np.ndarray:
         for batch in batches:
             for _, block in text_blocks(batch.column(0).to_pylist()):
                 seen += np.bincount((hash_words(block)[0] >> np.uint64(64 - _COUNTERS)).astype(np.int64), minlength=len(seen))
-        at = np.flatnonzero(seen)
-        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(seen[at])], names=["counter", "n"])
+        rows = seen.reshape(-1, len(eight))
+        yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(rows))), *map(pa.array, rows.T)], names=["row", *eight])
 
-    counts = docs.select(text).mapInArrow(run, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).toPandas()
-    rarity = np.zeros(1 << _COUNTERS, np.uint8)
-    rarity[counts["counter"].to_numpy(np.int64)] = np.minimum(255, 6 * np.log2(1 + counts["n"].to_numpy(np.float64)))
-    return rarity
+    eight = list("abcdefgh")  # counters side by side in one row
+    counts = docs.select(text).mapInArrow(run, ", ".join(f"{c} long" for c in ["row", *eight]))
+    counts = counts.groupBy("row").agg(*(F.sum(c).alias(c) for c in eight)).toPandas()
+    total = np.zeros(((1 << _COUNTERS) // len(eight), len(eight)))
+    total[counts["row"].to_numpy(np.int64)] = counts[eight].to_numpy(np.float64)
+    return np.minimum(255, 6 * np.log2(1 + total.ravel())).astype(np.uint8)
 
 
 class WordSets:
-    """The word sets of many lines, one after the other, each sorted by rarity."""
+    """The word sets of all lines of some texts, one after the other, each sorted by rarity."""
 
-    def __init__(self, lines: list[str], rarity: np.ndarray, min_words: int):
-        words, starts = hash_words(lines)
+    def __init__(self, texts: list[str], rarity: np.ndarray, min_words: int):
+        words, starts = hash_line_words(texts)
         size = np.diff(starts)
         ranked = (rarity[words >> np.uint64(64 - _COUNTERS)].astype(np.uint64) << np.uint64(38)) | (words & np.uint64((1 << 38) - 1))
         long = size >= min_words
@@ -64,15 +64,16 @@ class WordSets:
         owner = np.concatenate([np.zeros(0, np.int64), *(p[1] for p in parts)])
         self.starts = np.searchsorted(owner, np.arange(len(self.line) + 1))
         self.size = np.diff(self.starts)
-        if len(self.line):
-            self.id = mix(np.add.reduceat(mix(self.words), self.starts[:-1]) + self.size.astype(np.uint64))
-            # Each word flips one of 128 bits, so sets differ in at least as many words as bits.
-            spread = mix(self.words)
-            bit, half = np.uint64(1) << (spread >> np.uint64(58)), (spread >> np.uint64(57)) & np.uint64(1)
-            self.signatures = [np.bitwise_xor.reduceat(np.where(half == h, bit, 0).astype(np.uint64), self.starts[:-1]) for h in (0, 1)]
-        else:
-            self.id = np.zeros(0, np.uint64)
-            self.signatures = [self.id, self.id]
+        self._spread = mix(self.words)
+        self.id = mix(self._per_line(np.add, self._spread) + self.size.astype(np.uint64))
+
+    def _per_line(self, combine: np.ufunc, values: np.ndarray) -> np.ndarray:
+        return combine.reduceat(values, self.starts[:-1]) if len(self.line) else np.zeros(0, np.uint64)
+
+    def signatures(self) -> list[np.ndarray]:
+        """Two halves of 128 bits, one of which each word flips, so sets differ in at least as many words as bits."""
+        bit, half = np.uint64(1) << (self._spread >> np.uint64(58)), (self._spread >> np.uint64(57)) & np.uint64(1)
+        return [self._per_line(np.bitwise_xor, bit * (half == h)) for h in (0, 1)]
 
 
 def _needed(a: np.ndarray, b: np.ndarray, share: float) -> np.ndarray:
@@ -194,16 +195,18 @@ def remove_repeated_lines(docs: DataFrame, share: float = 0.8, min_words: int =
     def read(batches):
         for batch in batches:
             for start, block in text_blocks(batch.column(1).to_pylist()):
-                lines = [t.split("\n") for t in block]
-                sets = WordSets(list(chain.from_iterable(lines)), rarity, min_words)
-                counts = np.array([len(x) for x in lines])
+                sets = WordSets(block, rarity, min_words)
+                counts = np.array([t.count("\n") + 1 for t in block])
                 doc = np.repeat(np.arange(len(block)), counts)
                 number = np.arange(len(doc)) - np.repeat(np.cumsum(counts) - counts, counts)
                 n = sets.size - np.ceil(share * sets.size - 1e-9).astype(np.int64) + 1
+                again = np.ones(len(n), bool)
+                again[np.unique(sets.id, return_index=True)[1]] = False
+                n[again] = 0  # equal sets need to meet others only once
                 ends = np.cumsum(n)
                 flat = sets.words[np.arange(n.sum()) + np.repeat(sets.starts[:-1] - ends + n, n)]
                 prefix = pa.ListArray.from_arrays(np.append(0, ends).astype(np.int32), flat.view(np.int64))
-                columns = [number[sets.line], sets.id.view(np.int64), sets.size, *(x.view(np.int64) for x in sets.signatures)]
+                columns = [number[sets.line], sets.id.view(np.int64), sets.size, *(x.view(np.int64) for x in sets.signatures())]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(pa.array(start + doc[sets.line])), *map(pa.array, columns), prefix],
                     names=["doc", "line", "id", "size", "sign_0", "sign_1", "prefix"],
@@ -215,6 +218,8 @@ def remove_repeated_lines(docs: DataFrame, share: float = 0.8, min_words: int =
     def meet(batches):
         for table in whole_groups(batches, "word"):
             x = {c: table.column(c).to_numpy() for c in ("word", "id", "before", "sign_0", "sign_1", "sizes")}
+            order = np.lexsort((x["id"], x["sizes"], x["word"]))
+            x = {c: v[order] for c, v in x.items()}
             new = np.append(True, (x["word"][1:] != x["word"][:-1]) | (x["id"][1:] != x["id"][:-1]))
             x = {c: v[new] for c, v in x.items()}
             x |= {"sign_0": x["sign_0"].view(np.uint64), "sign_1": x["sign_1"].view(np.uint64), "size": x["sizes"] >> 32, "place": x["sizes"] & 0xFFFFFFFF}
@@ -225,14 +230,14 @@ def remove_repeated_lines(docs: DataFrame, share: float = 0.8, min_words: int =
     before = F.when(F.col("place") > 0, F.expr("prefix[place - 1]")).otherwise(-1)
     sizes = F.shiftleft("size", 32).bitwiseOR(F.col("place").cast("long"))  # two small numbers in one column
     words = words.select("word", "id", before.alias("before"), "sign_0", "sign_1", sizes.alias("sizes"))
-    met = cut_lineage(words.repartition("word").sortWithinPartitions("word", "sizes", "id").mapInArrow(meet, "word long, id long"))
+    met = cut_lineage(words.repartition("word").sortWithinPartitions("word").mapInArrow(meet, "word long, id long"))
     known = hash_filter(met.select("id"))
 
     def fetch(batches):
         table = unpack_filter(known)
         for batch in batches:
             for _, block in text_blocks(batch.column(0).to_pylist()):
-                sets = WordSets(list(chain.from_iterable(t.split("\n") for t in block)), rarity, min_words)
+                sets = WordSets(block, rarity, min_words)
                 at = passing(table, sets.id)
                 at = at[np.unique(sets.id[at], return_index=True)[1]]
                 found = [sets.words[sets.starts[i] : sets.starts[i + 1]].view(np.int64) for i in at]

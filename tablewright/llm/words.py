@@ -52,13 +52,21 @@ def hash_words(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     has ``len(texts) + 1`` entries, so text i owns ``hashes[starts[i]:starts[i + 1]]``.
     """
     raw = [t.lower().encode() for t in texts]
-    buf = np.frombuffer(b"\n".join(raw) + b"\n", np.uint8)
-    word = _IS_WORD[buf]
-    edge = np.flatnonzero(np.diff(word, prepend=False))
-    first, last = edge[::2], edge[1::2]
-    hashes = mix(rolling_sums(buf)(first, last))
     begins = np.concatenate([[0], np.cumsum([len(r) + 1 for r in raw])])
-    return hashes, np.searchsorted(first, begins)
+    return _hash_runs(np.frombuffer(b"\n".join(raw) + b"\n", np.uint8), begins)
+
+
+def hash_line_words(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Like :func:`hash_words`, but for each line of the texts, one text after the other."""
+    buf = np.frombuffer(b"\n".join([t.lower().encode() for t in texts]) + b"\n", np.uint8)
+    return _hash_runs(buf, np.append(0, np.flatnonzero(buf == ord("\n")) + 1))
+
+
+def _hash_runs(buf: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all runs of word characters, and how many runs start before each of ``begins``."""
+    edge = np.flatnonzero(np.diff(_IS_WORD[buf], prepend=False))
+    first, last = edge[::2], edge[1::2]
+    return mix(rolling_sums(buf)(first, last)), np.searchsorted(first, begins)
 
 
 def text_blocks(texts: list[str | None], limit: int = 2_000_000) -> Iterator[tuple[int, list[str]]]:
