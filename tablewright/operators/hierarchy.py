@@ -12,6 +12,7 @@ cycle) is detected after log2(n) + 1 rounds, when its hop count exceeds the node
 from __future__ import annotations
 
 import math
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -55,9 +56,10 @@ def reporting_chain(
         F.when(F.col("up").isNull(), F.col("dangling")).alias("broken"),
         F.col("up").isNull().alias("done"),
     )
-    state = cut_lineage(state)
+    moving = state = cut_lineage(state)
+    finished = []  # each node is stored again only while its pointer still moves
     for _ in range(_max_rounds(n)):
-        if state.where(~F.col("done")).limit(1).count() == 0:
+        if moving.where(~F.col("done")).limit(1).count() == 0:
             break
         look = state.select(
             F.col("node").alias("t"),
@@ -67,7 +69,7 @@ def reporting_chain(
             F.col("broken").alias("t_broken"),
             F.col("done").alias("t_done"),
         )
-        frontier = state.where(~F.col("done")).join(look, F.col("ptr") == F.col("t"), "inner")
+        frontier = moving.where(~F.col("done")).join(look, F.col("ptr") == F.col("t"), "inner")
         stepped = frontier.select(
             "node",
             F.when(~F.col("t_done"), F.col("t_ptr")).alias("ptr"),
@@ -76,7 +78,9 @@ def reporting_chain(
             F.when(F.col("t_done"), F.col("t_broken")).alias("broken"),
             F.col("t_done").alias("done"),
         )
-        state = cut_lineage(state.where(F.col("done")).unionByName(stepped))
+        finished.append(moving.where("done"))
+        moving = cut_lineage(stepped)
+        state = reduce(DataFrame.union, finished, moving)
     return state.select(
         F.col("node").alias(id_col),
         F.when(F.col("done"), F.col("head")).alias("head_id"),

@@ -194,49 +194,39 @@ def previous_in_order(
 
 
 def sessions(
-    df: DataFrame,
-    key: str,
-    time_col: str,
-    tie_breaker: str,
-    gap_seconds: float,
-    bucket_seconds: int = 86400,
+    df: DataFrame, key: str, time_col: str, gap_seconds: float, bucket_seconds: int = 86400
 ) -> DataFrame:
-    """Splits each key's rows, in (``time_col``, ``tie_breaker``) order, into sessions
-    wherever the time since the previous row exceeds ``gap_seconds``; returns one row per
-    session: key, ``session_start``, ``session_end`` and ``n_rows``.
-
-    Like :func:`previous_in_order`, no key is sorted whole: session starts are carried
-    forward within (key, time bucket) groups and across buckets through a small
-    per-bucket aggregate (start times only grow, so the latest start so far is the
-    running maximum).
+    """Splits each key's rows, in ``time_col`` order, into sessions wherever the time since
+    the previous row exceeds ``gap_seconds``; returns one row per session: key,
+    ``session_start``, ``session_end`` and ``n_rows``. Rows without a time form one
+    session of their own per key.
+
+    Like :func:`previous_in_order`, no key is sorted whole: rows are joined to sessions
+    within (key, time bucket) groups, and only those partial sessions, at most one per gap
+    length and bucket, are put in order per key to join up the ones that cross a bucket.
     """
-    with_prev = previous_in_order(df, key, time_col, tie_breaker, "__prev", bucket_seconds)
-    starts = with_prev.withColumn(
-        "__start",
-        F.when(
-            F.col("__prev").isNull() | (seconds_between(F.col("__prev"), F.col(time_col)) > gap_seconds),
-            F.col(time_col),
-        ),
-    )
     micros = epoch_micros(F.col(time_col))
     span = F.lit(bucket_seconds * 1_000_000)
-    slot = F.call_function("div", micros - F.pmod(micros, span), span)
-    grouped = starts.withColumn("__g", F.struct(F.col(key).alias("k"), slot.alias("s")))
-    so_far = Window.partitionBy("__g").orderBy(
-        F.col(time_col).asc_nulls_first(), F.col(tie_breaker).asc_nulls_first()
-    ).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    carried = grouped.withColumn("__in_slot", F.max("__start").over(so_far))
-    earlier_slots = Window.partitionBy(F.col("__g.k")).orderBy(F.col("__g.s").asc_nulls_first()).rowsBetween(
-        Window.unboundedPreceding, -1
-    )
-    slots = (
-        carried.groupBy("__g")
-        .agg(F.max("__start").alias("__slot_start"))
-        .select("__g", F.max("__slot_start").over(earlier_slots).alias("__before_slot"))
+    slotted = df.select(
+        F.col(key), F.col(time_col).alias("__at"), F.call_function("div", micros - F.pmod(micros, span), span).alias("__slot")
     )
-    labelled = carried.join(slots, "__g").withColumn(
-        "session_start", F.coalesce(F.col("__in_slot"), F.col("__before_slot"))
+
+    def begins(last: Column, now: Column) -> Column:
+        return last.isNull() | (seconds_between(last, now) > gap_seconds)
+
+    within = Window.partitionBy(key, "__slot").orderBy(F.col("__at").asc_nulls_first())
+    so_far = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    partial = (
+        slotted.withColumn("__last", F.lag("__at").over(within))
+        .withColumn("__part", F.max(F.when(begins(F.col("__last"), F.col("__at")), F.col("__at"))).over(so_far))
+        .groupBy(key, "__slot", "__part")
+        .agg(F.max("__at").alias("__end"), F.count(F.lit(1)).alias("__n"))
     )
-    return labelled.groupBy(key, "session_start").agg(
-        F.max(time_col).alias("session_end"), F.count(F.lit(1)).alias("n_rows")
+    across = Window.partitionBy(key).orderBy(F.col("__part").asc_nulls_first())
+    earlier = across.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        partial.withColumn("__last", F.lag("__end").over(across))
+        .withColumn("session_start", F.max(F.when(begins(F.col("__last"), F.col("__part")), F.col("__part"))).over(earlier))
+        .groupBy(key, "session_start")
+        .agg(F.max("__end").alias("session_end"), F.sum("__n").alias("n_rows"))
     )

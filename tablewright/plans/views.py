@@ -202,7 +202,7 @@ def viewer_sessions(spark: SparkSession, data_dir: str, gap_seconds: float = SES
     views = distinct_views(load(spark, data_dir, "show_views"), ["viewer", "viewed_at"]).where(
         F.col("viewer").isNotNull()
     )
-    out = sessions(views, "viewer", "viewed_at", "view_id", gap_seconds)
+    out = sessions(views, "viewer", "viewed_at", gap_seconds)
     return out.select("viewer", "session_start", "session_end", F.col("n_rows").alias("n_views"))
 
 

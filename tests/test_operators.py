@@ -484,7 +484,7 @@ def test_sessions_match_plain_windows_across_days(spark):
         .groupBy("who", "session_start")
         .agg(F.max("at").alias("session_end"), F.count(F.lit(1)).alias("n_rows"))
     )
-    got = sessions(df, "who", "at", "id", 1800, bucket_seconds=3600)
+    got = sessions(df, "who", "at", 1800, bucket_seconds=3600)
     assert same_rows(spark_rows(got), spark_rows(plain.select(*got.columns)))
 
 
