@@ -46,14 +46,12 @@ def _word_rarity(docs: DataFrame, text: str) -> np.ndarray:
 class WordSets:
     """The word sets of all lines of some texts, one after the other, each sorted by rarity."""
 
-    def __init__(self, texts: list[str], rarity: np.ndarray, min_words: int):
+    def __init__(self, texts: list[str], rarity: np.ndarray):
         words, starts = hash_line_words(texts)
         size = np.diff(starts)
         ranked = (rarity[words >> np.uint64(64 - _COUNTERS)].astype(np.uint64) << np.uint64(38)) | (words & np.uint64((1 << 38) - 1))
-        long = size >= min_words
-        self.line = np.flatnonzero(long)
-        line = np.repeat(np.cumsum(long) - 1, size)
-        ranked, line = ranked[np.repeat(long, size)], line[np.repeat(long, size)]
+        self.line = np.flatnonzero(size)  # lines without a word have no set
+        line = np.repeat(np.cumsum(size > 0) - 1, size)
         parts = []
         for low in range(0, len(self.line), _MANY):  # so many lines fit beside a word in 64 bits
             a, b = np.searchsorted(line, [low, low + _MANY])
@@ -65,7 +63,9 @@ class WordSets:
         self.starts = np.searchsorted(owner, np.arange(len(self.line) + 1))
         self.size = np.diff(self.starts)
         self._spread = mix(self.words)
-        self.id = mix(self._per_line(np.add, self._spread) + self.size.astype(np.uint64))
+        # The least and greatest whole hash keep sets of one or two words apart, for which 46 bits a word are few.
+        least, most = (f.reduceat(words, starts[self.line]) if len(self.line) else words for f in (np.minimum, np.maximum))
+        self.id = mix(self._per_line(np.add, self._spread) + self.size.astype(np.uint64) + mix(least) + mix(~most))
 
     def _per_line(self, combine: np.ufunc, values: np.ndarray) -> np.ndarray:
         return combine.reduceat(values, self.starts[:-1]) if len(self.line) else np.zeros(0, np.uint64)
@@ -181,13 +181,12 @@ def _flat_lists(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     return lists.values.to_numpy().view(np.uint64), offsets
 
 
-def remove_repeated_lines(docs: DataFrame, share: float = 0.8, min_words: int = 5, key: str = "doc_id", text: str = "text") -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, share: float = 0.8, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``docs`` with ``text`` cut, and ``removed_lines``: lines similar to an earlier line are gone.
 
     Lines are ordered by ``key`` and place in the text; two match if the Jaccard similarity of their
-    word sets is ``share`` or more. Case and punctuation don't count. Lines of fewer than
-    ``min_words`` words stay: they say too little to be copies. A null text stays null, other columns
-    stay as they are.
+    word sets is ``share`` or more. Case and punctuation don't count; text written without spaces is
+    one word. Lines without any word stay. A null text stays null, other columns stay as they are.
     """
     kind = docs.schema[key].dataType.simpleString()
     rarity = _word_rarity(docs, text)
@@ -195,7 +194,7 @@ def remove_repeated_lines(docs: DataFrame, share: float = 0.8, min_words: int =
     def read(batches):
         for batch in batches:
             for start, block in text_blocks(batch.column(1).to_pylist()):
-                sets = WordSets(block, rarity, min_words)
+                sets = WordSets(block, rarity)
                 counts = np.array([t.count("\n") + 1 for t in block])
                 doc = np.repeat(np.arange(len(block)), counts)
                 number = np.arange(len(doc)) - np.repeat(np.cumsum(counts) - counts, counts)
@@ -203,10 +202,11 @@ def remove_repeated_lines(docs: DataFrame, share: float = 0.8, min_words: int =
                 again = np.ones(len(n), bool)
                 again[np.unique(sets.id, return_index=True)[1]] = False
                 n[again] = 0  # equal sets need to meet others only once
+                n[sets.size < share * (sets.size + 1) - 1e-9] = 0  # one word more or less is too much: only equal sets match
                 ends = np.cumsum(n)
                 flat = sets.words[np.arange(n.sum()) + np.repeat(sets.starts[:-1] - ends + n, n)]
                 prefix = pa.ListArray.from_arrays(np.append(0, ends).astype(np.int32), flat.view(np.int64))
-                columns = [number[sets.line], sets.id.view(np.int64), sets.size, *(x.view(np.int64) for x in sets.signatures())]
+                columns = [number[sets.line], sets.id.view(np.int64), sets.size, *((x * (n > 0)).view(np.int64) for x in sets.signatures())]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0).take(pa.array(start + doc[sets.line])), *map(pa.array, columns), prefix],
                     names=["doc", "line", "id", "size", "sign_0", "sign_1", "prefix"],
@@ -237,7 +237,7 @@ def remove_repeated_lines(docs: DataFrame, share: float = 0.8, min_words: int =
         table = unpack_filter(known)
         for batch in batches:
             for _, block in text_blocks(batch.column(0).to_pylist()):
-                sets = WordSets(block, rarity, min_words)
+                sets = WordSets(block, rarity)
                 at = passing(table, sets.id)
                 at = at[np.unique(sets.id[at], return_index=True)[1]]
                 found = [sets.words[sets.starts[i] : sets.starts[i + 1]].view(np.int64) for i in at]

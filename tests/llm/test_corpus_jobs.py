@@ -112,9 +112,9 @@ def test_similar_lines_match_brute_force(docs, texts, empty):
         for line in (t or "").split("\n"):
             words = re.findall(r"(?:[a-z0-9]|[^\x00-\x7f])+", line.lower())
             found = set(words)
-            if len(words) < 5 or not any(len(found & e) >= 0.8 * len(found | e) - 1e-12 for e in earlier):
+            if not words or not any(len(found & e) >= 0.8 * len(found | e) - 1e-12 for e in earlier):
                 kept.append(line)
-            if len(words) >= 5:
+            if words:
                 earlier.append(found)
         want[i] = None if t is None else "\n".join(kept)
     got = remove_repeated_lines(docs)
@@ -123,6 +123,12 @@ def test_similar_lines_match_brute_force(docs, texts, empty):
     assert remove_repeated_lines(empty).count() == 0
 
 
+def test_copies_of_short_lines_go(spark):
+    rows = [(1, "Read more\n東京は日本の首都です\none two three four\n--"), (2, "read more!\nRead less\n東京は日本の首都です\n--"), (3, "one two three four five\none two three")]
+    got = remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert {r["doc_id"]: (r["text"], r["removed_lines"]) for r in got.collect()} == {1: (rows[0][1], 0), 2: ("Read less\n--", 2), 3: ("one two three", 1)}
+
+
 def test_leaks_survive_substituted_words(spark, docs, empty):
     rng = random.Random(8)
     items = [(i, sentence(rng, 30)) for i in range(5)] + [(5, None), (6, "too short"), (7, "")]
