@@ -16,8 +16,9 @@ from tablewright.llm.sketch import hash_filter, passing, unpack_filter
 from tablewright.llm.words import hash_words, mix, text_blocks
 from tablewright.session import cut_lineage
 
-#: 1 marks a word that counts, 0 one that may differ.
-MASKS = ("110110111011", "111010110111", "101111001111")
+#: 1 marks a word that counts, 0 one that may differ. Wherever 2 of 13 words, 3 of 16 or 4 of 21 differ, one
+#: of these fits between them. A longer passage with over 80 % equal words has a part of 13 to 25 words that has too.
+MASKS = ("111011011", "11010010111", "11110111", "111001000111", "1110101000011")
 
 
 def _seeds(words: np.ndarray, mask: str) -> np.ndarray:
@@ -49,8 +50,6 @@ def _benchmark_seeds(items: DataFrame, key: str, text: str) -> DataFrame:
 
 def _regions(docs: DataFrame, known: bytes, key: str, text: str, around: int) -> DataFrame:
     """Stretches of documents near seeds that may be in the benchmark, with the words and the seeds."""
-    span = len(MASKS[0])
-
     def run(batches):
         table = unpack_filter(known)
         for batch in batches:
@@ -61,11 +60,10 @@ def _regions(docs: DataFrame, known: bytes, key: str, text: str, around: int) ->
                 for mask in MASKS:
                     seeds = _seeds(words, mask)
                     at = passing(table, seeds)
-                    hits.append((at, seeds[at]))
-                at = np.concatenate([h[0] for h in hits])
-                seeds = np.concatenate([h[1] for h in hits])
+                    hits.append((at, seeds[at], at + len(mask)))
+                at, seeds, end = (np.concatenate(h) for h in zip(*hits))
                 doc = np.searchsorted(starts, at, "right") - 1
-                inside = at + span <= starts[np.minimum(doc + 1, len(starts) - 1)]
+                inside = end <= starts[np.minimum(doc + 1, len(starts) - 1)]
                 order = np.lexsort((at[inside], doc[inside]))
                 at, seeds, doc = at[inside][order], seeds[inside][order], doc[inside][order]
                 if not len(at):
@@ -74,7 +72,7 @@ def _regions(docs: DataFrame, known: bytes, key: str, text: str, around: int) ->
                 for i, j in zip(new, [*new[1:], len(at)]):
                     d = int(doc[i])
                     low = max(int(starts[d]), int(at[i]) - around)
-                    high = min(int(starts[d + 1]), int(at[j - 1]) + span + around)
+                    high = min(int(starts[d + 1]), int(at[j - 1]) + max(map(len, MASKS)) + around)
                     out.append((first + d, low - int(starts[d]), words[low:high].view(np.int64), seeds[i:j].view(np.int64), at[i:j] - low))
             row, start, *lists = zip(*out) if out else [()] * 5
             columns = [keys.take(pa.array(row, pa.int64())), pa.array(start, pa.int64()), *(pa.array(x, pa.list_(pa.int64())) for x in lists)]
@@ -84,21 +82,22 @@ def _regions(docs: DataFrame, known: bytes, key: str, text: str, around: int) ->
     return docs.select(key, text).mapInArrow(run, form)
 
 
-def _overlap(a: np.ndarray, b: np.ndarray, shift: int, share: float) -> tuple[int, int, int]:
-    """The best stretch of ``b`` against ``a`` moved by ``shift``: start in ``b``, length, equal words.
+def _overlap(a: np.ndarray, b: np.ndarray, shift: int, share: float) -> tuple[int, int]:
+    """The longest stretch of ``b`` against ``a`` moved by ``shift`` with over ``share`` equal words: start in ``b``, length.
 
-    An equal word earns one point; a different one costs as many as keep the share of equal words
-    above ``share`` in any stretch with points left.
+    An equal word earns what a different one costs at just that share, so such a stretch has points
+    left. Of several equally long ones, the first with the most equal words counts.
     """
     low, high = max(0, -shift), min(len(b), len(a) - shift)
     same = a[low + shift : high + shift] == b[low:high]
     if not same.any():
-        return 0, 0, 0
-    total = np.concatenate([[0], np.cumsum(np.where(same, 1.0, -share / (1 - share)))])
-    least = np.minimum.accumulate(total)
-    end = int(np.argmax(total - least))
-    begin = int(np.flatnonzero(total[: end + 1] == least[end])[-1])
-    return low + begin, end - begin, int(same[begin:end].sum())
+        return 0, 0
+    total = np.concatenate([[0], np.cumsum(np.where(same, 1 - share, -share))])
+    begin = np.searchsorted(-np.minimum.accumulate(total), 1e-9 - total, "right")  # the first place with fewer points
+    length = np.arange(len(total)) - begin
+    longest = np.flatnonzero(length == length.max())
+    end = longest[np.argmax(total[longest] - total[begin[longest]])]
+    return low + int(begin[end]), int(length[end])
 
 
 def contaminated(
@@ -109,8 +108,9 @@ def contaminated(
 
     Columns: ``key``, ``item_key``, ``doc_start`` and ``item_start`` (in words), ``n_words`` and
     ``n_equal``. An overlap has at least ``min_words`` aligned words, or the whole item if that is
-    shorter, and over ``share`` of them are equal. Case and punctuation don't count. Items and texts
-    with fewer words than a seed (12), null texts included, match nothing.
+    shorter, and over ``share`` of them are equal; the columns describe it from its first equal word
+    to its last. Case and punctuation don't count. Items and texts with fewer words than a seed (8),
+    null texts included, match nothing.
     """
     items = cut_lineage(_benchmark_seeds(benchmark, item_key, text))
     seeds = items.select("item", F.explode(F.arrays_zip("seeds", "at")).alias("s")).select("item", F.col("s.seeds").alias("seed"), F.col("s.at").alias("item_at"))
@@ -125,9 +125,11 @@ def contaminated(
             rows = []
             for i, (at, by) in enumerate(zip(start.to_pylist(), shift.to_pylist())):
                 x, y = a[i].values.to_numpy(), b[i].values.to_numpy()
-                begin, n, same = _overlap(x, y, by, share)
+                begin, n = _overlap(x, y, by, share)
                 if n >= min(min_words, len(y)):
-                    rows.append((i, at + by + begin, begin, n, same))
+                    same = begin + np.flatnonzero(x[begin + by : begin + by + n] == y[begin : begin + n])
+                    first, last = int(same[0]), int(same[-1])
+                    rows.append((i, at + by + first, first, last - first + 1, len(same)))
             row, *numbers = zip(*rows) if rows else [()] * 5
             row = pa.array(row, pa.int64())
             yield pa.RecordBatch.from_arrays([doc.take(row), item.take(row), *(pa.array(c, pa.int64()) for c in numbers)], names=["doc", "item", "doc_start", "item_start", "n_words", "n_equal"])

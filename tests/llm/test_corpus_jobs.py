@@ -9,6 +9,7 @@ import os
 import random
 import re
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -138,10 +139,23 @@ def test_leaks_survive_substituted_words(spark, docs, empty):
     more = spark.createDataFrame(planted, "doc_id long, text string")
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     found = contaminated(docs.select("doc_id", "text").union(more), benchmark).collect()
-    assert {(r["doc_id"], r["item_id"], r["n_words"], r["n_equal"]) for r in found} == {(900, 0, 30, 30), (901, 1, 25, 24)}  # the last four words do not make up for the second change
+    assert {(r["doc_id"], r["item_id"], r["n_words"], r["n_equal"]) for r in found} == {(900, 0, 30, 30), (901, 1, 30, 28)}
     assert contaminated(empty, benchmark).count() == contaminated(docs, benchmark.limit(0)).count() == 0
 
 
+def test_short_leaks_are_found_wherever_words_differ(spark):
+    rng = random.Random(9)
+    item = sentence(rng, 40).split()
+    places = [(13, c) for c in combinations(range(13), 2)] + [(n, rng.sample(range(n), k)) for n, k in ((16, 3), (21, 4)) for _ in range(60)]
+    rows = []
+    for i, (n, changed) in enumerate(places):
+        passage = ["other" if k in changed else w for k, w in enumerate(item[10 : 10 + n])]
+        rows.append((i, " ".join(["before", "it", *passage, "after", "it"])))
+    rows.append((1000, " ".join(["before", "it", *item[10:20], "after", "it"])))  # 10 of 13 words are too few
+    found = contaminated(spark.createDataFrame(rows, "doc_id long, text string"), spark.createDataFrame([(1, " ".join(item))], "item_id long, text string"))
+    assert {r["doc_id"] for r in found.collect()} == set(range(len(places)))
+
+
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_cached_words_encode_like_whole_texts(name):
     rng = random.Random(3)
