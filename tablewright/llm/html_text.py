@@ -1,8 +1,8 @@
 """Main text of web pages.
 
 Pages that mark their article are read by their markup. Pages that mark none are compared with the
-other such pages of their host: their words are put into a suffix array, and blocks covered by long
-runs that several pages repeat are left out as boilerplate.
+other such pages of their host: the suffixes of their texts are grouped by their first words, and
+blocks covered by runs of words that several pages repeat are left out as boilerplate.
 """
 
 from __future__ import annotations
@@ -11,12 +11,12 @@ import html
 import re
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewright.llm.words import text_blocks
+from tablewright.llm.sketch import hash_filter, passing, unpack_filter
+from tablewright.llm.words import mix, rolling_sums, text_blocks
 from tablewright.session import cut_lineage
 
 _MARKUP = re.compile(
@@ -92,45 +92,54 @@ def page_blocks(page: str) -> tuple[list[str], bool]:
     return blocks[marked], marked
 
 
-def repeated_words(pages: list[list[str]], run: int) -> list[np.ndarray]:
-    """For each page's words, which lie in a run of ``run`` words that another page has as well.
+def word_runs(texts: list[str], run: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Every run of ``run`` words of each text: the text's number, the place of the first word, and a hash.
 
-    Suffixes of the joined pages are ranked by their first 1, 2, 4, ... words until the rank covers
-    ``run`` of them; suffixes of equal rank share that many words.
+    Words are parted by single spaces.
     """
-    size = [len(p) for p in pages]
-    ends = np.cumsum([n + 1 for n in size])
-    flat = [w for p in pages for w in (*p, None)]
-    codes = pd.factorize(pd.Series(flat, dtype=object))[0].astype(np.int64)
-    gaps = ends - 1
-    codes[gaps] = codes.max(initial=0) + 1 + np.arange(len(gaps))  # every page ends in a word of its own
-    rank, depth = np.unique(codes, return_inverse=True)[1], 1
-    while depth < run:
-        step = min(depth, run - depth)
-        after = np.zeros_like(rank)
-        after[:-step] = rank[step:] + 1
-        rank = np.unique(rank * (len(rank) + 2) + after, return_inverse=True)[1]
-        depth += step
-    page = np.repeat(np.arange(len(pages)), np.diff(ends, prepend=0))
-    order = np.lexsort((page, rank))
-    first = np.flatnonzero(np.diff(rank[order], prepend=-1))
-    many = page[order[first]] != page[order[np.append(first[1:], len(order)) - 1]]
-    begins = order[np.repeat(many, np.diff(np.append(first, len(order))))]
-    cover = np.zeros(len(flat) + run + 1, np.int64)
-    np.add.at(cover, begins, 1)
-    np.add.at(cover, begins + run, -1)
-    covered = np.cumsum(cover)[: len(flat)] > 0
-    return [covered[end - n - 1 : end - 1] for end, n in zip(ends, size)]
+    buf = np.frombuffer("\n".join([*texts, ""]).encode(), np.uint8)
+    ends = np.flatnonzero((buf == ord(" ")) | (buf == ord("\n")))
+    begins = np.append(0, ends + 1)
+    text = np.searchsorted(np.flatnonzero(buf == ord("\n")), ends)
+    first = np.arange(max(0, len(ends) - run + 1))
+    first = first[text[first] == text[first + run - 1]]
+    hashes = mix(rolling_sums(buf)(begins[first], ends[first + run - 1]))
+    return text[first], first - np.searchsorted(text, text[first]), hashes
+
+
+def _repeated_places(plain: DataFrame, run: int) -> DataFrame:
+    """``row`` and ``places``: where runs of ``run`` words begin that another page of the host has as well."""
+
+    def runs(known: bytes | None = None):
+        def read(batches):
+            table = None if known is None else unpack_filter(known)
+            for batch in batches:
+                for start, block in text_blocks(batch.column(2).to_pylist()):
+                    page, place, hashes = word_runs(block, run)
+                    host = batch.column(1).to_numpy()[start + page].view(np.uint64)
+                    hashes = mix(hashes + host)  # equal runs of two hosts differ
+                    if table is not None:
+                        at = passing(table, hashes)
+                        page, place, hashes = page[at], place[at], hashes[at]
+                    rows = batch.column(0).take(pa.array(start + page))
+                    yield pa.RecordBatch.from_arrays([rows, pa.array(place), pa.array(hashes.view(np.int64))], names=["row", "place", "run"])
+
+        return plain.select("row", F.xxhash64("host"), F.array_join("blocks", " ")).mapInArrow(read, "row long, place long, run long")
+
+    shared = runs().groupBy("run").agg(F.min("row").alias("low"), F.max("row").alias("high")).where("low < high")
+    shared = cut_lineage(shared.select("run"))
+    found = runs(hash_filter(shared)).join(shared, "run", "left_semi")
+    return found.groupBy("row").agg(F.collect_list("place").alias("places"))
 
 
 def extract_text(
-    pages: DataFrame, run: int = 8, group: int = 2_000, key: str = "page_id", url: str = "url", page: str = "html"
+    pages: DataFrame, run: int = 8, key: str = "page_id", url: str = "url", page: str = "html"
 ) -> DataFrame:
     """``key``, ``url`` and ``text``: the main text of every page, blocks parted by an empty line.
 
     A null or empty page, and one without main text, gives an empty string. Pages of a host that
-    mark no article are compared in groups of about ``group``, and lose blocks of which over half
-    lies in runs of ``run`` words that other pages of the group repeat.
+    mark no article lose blocks of which over half lies in runs of ``run`` words that other such pages
+    of the host repeat.
     """
 
     def read(batches):
@@ -142,22 +151,28 @@ def extract_text(
                 yield pa.RecordBatch.from_arrays([*own, *rest], names=["key", "url", "blocks", "marked"])
 
     kind = pages.schema[key].dataType.simpleString()
-    stored = cut_lineage(pages.select(key, url, page).mapInArrow(read, f"key {kind}, url string, blocks array<string>, marked boolean"))
+    read_pages = pages.select(key, url, page).mapInArrow(read, f"key {kind}, url string, blocks array<string>, marked boolean")
+    stored = cut_lineage(read_pages.withColumn("row", F.monotonically_increasing_id()))
     host = F.coalesce(F.regexp_extract("url", "//([^/?#]+)", 1), F.lit(""))
     plain = stored.where("not marked and size(blocks) > 0").withColumn("host", host)
-    groups = plain.groupBy("host").agg(F.ceil(F.count("*") / group).alias("groups"))
-
-    def compare(rows: pd.DataFrame) -> pd.DataFrame:
-        words = [[b.split() for b in blocks] for blocks in rows["blocks"]]
-        covered = repeated_words([[w for b in page for w in b] for page in words], run)
-        kept = []
-        for blocks, parts, seen in zip(rows["blocks"], words, covered):
-            ends = np.cumsum([len(p) for p in parts])
-            kept.append([b for b, p, end in zip(blocks, parts, ends) if 2 * seen[end - len(p) : end].sum() <= len(p)])
-        return pd.DataFrame({"key": rows["key"], "url": rows["url"], "blocks": kept})
-
-    dealt = plain.join(groups, "host").withColumn("part", F.pmod(F.xxhash64("key"), F.col("groups")))
-    unique = dealt.groupBy("host", "part").applyInPandas(compare, f"key {kind}, url string, blocks array<string>")
+
+    def cut(batches):
+        for batch in batches:
+            kept = []
+            for blocks, places in zip(batch.column(2).to_pylist(), batch.column(3)):
+                ends = np.cumsum([b.count(" ") + 1 for b in blocks])
+                seen = np.zeros(ends[-1] + 1, np.int64)
+                if places.is_valid:
+                    begins = places.values.to_numpy()
+                    np.add.at(seen, begins, 1)
+                    np.add.at(seen, begins + run, -1)
+                covered = np.append(0, np.cumsum(np.cumsum(seen) > 0))
+                size = np.diff(ends, prepend=0)
+                kept.append([b for b, n, end in zip(blocks, size, ends) if 2 * (covered[end] - covered[end - n]) <= n])
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(kept, pa.list_(pa.string()))], names=["key", "url", "blocks"])
+
+    marked = plain.join(_repeated_places(plain, run), "row", "left").select("key", "url", "blocks", "places")
+    unique = marked.mapInArrow(cut, f"key {kind}, url string, blocks array<string>")
     whole = stored.where("marked or size(blocks) = 0").select("key", "url", "blocks").union(unique)
     return whole.select(F.col("key").alias(key), F.col("url").alias(url), F.array_join("blocks", "\n\n").alias("text"))
 

@@ -246,6 +246,17 @@ def test_main_text_by_markup_and_by_host(spark):
     assert [got[i] for i in range(4, 8)] == ["A & B\n\nOne two three\n\nfour", "", "", ""]
 
 
+def test_two_pages_of_a_large_host_share_a_notice(spark):
+    notice = lambda i: f"<div>notice {i} stands on two pages of a very large site</div>"
+    rows = []
+    for i in range(9000):
+        own = " ".join(f"w{i}x{k}" for k in range(9))
+        rows.append((i, f"http://one.example/{i}", f"<div>{own}</div>" + (notice(i // 300) if i % 300 < 2 else "")))
+    rows.append((9000, "http://two.example/", notice(0)))  # the only such page of its host
+    got = {r["page_id"]: r["text"] for r in extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert len(got) == 9001 and [i for i, t in got.items() if "notice" in t] == [9000]
+
+
 def test_quality_on_documents_not_seen(spark, empty):
     rng = random.Random(4)
     rows = []
