@@ -34,6 +34,8 @@ _CHROME_NAMES = set(
     "sidebar social sponsored subscribe widget".split()
 )
 _MAIN = {"article", "main"}
+#: Elements whose names say what the page has, not what they are, as in <body class="has-sidebar">.
+_NEVER_CHROME = _MAIN | {"html", "body"}
 #: Elements inside a line of text; any other element ends the block.
 _INLINE = set(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp "
@@ -46,11 +48,26 @@ def page_blocks(page: str) -> tuple[list[str], bool]:
     """The blocks of text beside menus, adverts and the like, and whether the page marks its article.
 
     If it does, only blocks inside the article are returned. A page header counts as boilerplate,
-    a header inside the article does not.
+    a header inside the article does not. An element that holds the article is never boilerplate,
+    whatever its name; of several articles, such as teasers and comments, the longest is meant,
+    and none if more text lies outside them.
+    """
+    blocks, marked, around = _read_page(page, frozenset())
+    return _read_page(page, around)[:2] if around else (blocks, marked)
+
+
+def _read_page(page: str, shown: frozenset[int]) -> tuple[list[str], bool, frozenset[int]]:
+    """Like :func:`page_blocks`, but elements that start at the places ``shown`` hide nothing.
+
+    Also returns where the elements start that hide the longest article, if any do.
     """
     blocks: dict[bool, list[str]] = {True: [], False: []}
-    stack: list[tuple[str, bool, bool]] = []  # element, whether it hides its text, whether it is in the article
-    hidden = main = marked = False
+    # Element, whether it hides its text, whether it is in the article, the article that owns its text, hiding elements
+    stack: list[tuple[str, bool, bool, int, frozenset[int]]] = []
+    outside = False, False, 0, frozenset()
+    hidden, main, owner, around = outside
+    marked = False
+    lengths, hiders = [0, 0], [frozenset(), frozenset()]  # of text in no article, in hidden elements, and in each article
     line: list[str] = []
     at = 0
 
@@ -61,8 +78,10 @@ def page_blocks(page: str) -> tuple[list[str], bool]:
         line.clear()
 
     for tag in _MARKUP.finditer(page):
+        text = page[at : tag.start()]
+        lengths[owner] += len(text.strip())
         if not hidden:
-            line.append(page[at : tag.start()])
+            line.append(text)
         at = tag.end()
         name = (tag[3] or "").lower()
         if not name or name in _INLINE:
@@ -82,14 +101,22 @@ def page_blocks(page: str) -> tuple[list[str], bool]:
         else:
             names = {w for x in _NAMES.findall(tag[4]) for w in re.split(r"[^a-z]+", x.lower())}
             hides = name in _CHROME or (name == "header" and not main) or bool(names & _CHROME_NAMES)
-            inside = main or (name in _MAIN and not hidden and not hides)
+            hides = hides and name not in _NEVER_CHROME and tag.start() not in shown
+            inside = main or (name in _MAIN and not hidden)
             marked |= inside
-            stack.append((name, hidden or hides, inside))
-        _, hidden, main = stack[-1] if stack else ("", False, False)
+            if hides:
+                owner, around = 1, around | {tag.start()}
+            elif name in _MAIN:
+                owner = len(lengths)
+                lengths.append(0)
+                hiders.append(around)
+            stack.append((name, hidden or hides, inside, owner, around))
+        hidden, main, owner, around = stack[-1][1:] if stack else outside
     if not hidden:
         line.append(page[at:])
     close()
-    return blocks[marked], marked
+    lengths[1] = -1
+    return blocks[marked], marked, hiders[lengths.index(max(lengths))]
 
 
 def word_runs(texts: list[str], run: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

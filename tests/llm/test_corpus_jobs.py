@@ -246,6 +246,22 @@ def test_main_text_by_markup_and_by_host(spark):
     assert [got[i] for i in range(4, 8)] == ["A & B\n\nOne two three\n\nfour", "", "", ""]
 
 
+@pytest.mark.parametrize("page", [
+    '<body class="has-sidebar">{}<div class="sidebar">Tags</div></body>',
+    '<html class="no-ads"><main class="with-comments">{}</main></html>',
+    '<div class="content with-sidebar">{}<div class="sidebar">Tags</div></div><div class="related"><article>Other</article></div>',
+    '<form id="page"><main><div class="has-share">{}</div><div id="comments"><article>Nice!</article><article>Yes</article></div></main></form>',
+])
+def test_names_do_not_hide_the_article(page):
+    article = '<article class="post with-comments"><p>The whole story.</p><div class="share">Send</div></article>'
+    assert page_blocks(page.format(article)) == (["The whole story."], True)
+
+
+def test_teasers_do_not_replace_the_text():
+    page = '<div>All of the text is here.</div><aside><article>Other</article></aside>'
+    assert page_blocks(page) == (["All of the text is here."], False)
+
+
 def test_two_pages_of_a_large_host_share_a_notice(spark):
     notice = lambda i: f"<div>notice {i} stands on two pages of a very large site</div>"
     rows = []
