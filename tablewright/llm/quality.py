@@ -62,16 +62,15 @@ def _fit(rows: DataFrame, view: str, label: str, strength: float) -> LogisticReg
 def cotrain(docs: DataFrame, labels: DataFrame, good: Column, rounds: int = 2, sample_rows: int = 12_000, sure: float = 0.97):
     """Fit both views and their calibration; None if the labels do not hold both good and bad documents.
 
-    ``labels`` has ``doc_id`` and the columns that ``good`` reads. At most ``sample_rows`` labelled and
-    as many unlabelled documents are used, picked by a hash of their id; a fifth of the labelled
-    ones are kept for the calibration.
+    ``labels`` has ``doc_id`` and the columns that ``good`` reads. At most ``sample_rows`` labelled
+    documents are used, picked by a hash of their id; a fifth of them are kept for the calibration.
+    Both views score all unlabelled documents in every round and pass on those that they are sure of.
     """
     chance = F.xxhash64("doc_id")
     known = labels.select("doc_id", good.cast("int").alias("good")).where("good is not null").groupBy("doc_id").agg(F.min("good").alias("good"))
     picked = known.orderBy(chance).limit(sample_rows)
-    others = docs.select("doc_id").join(known, "doc_id", "left_anti").orderBy(chance).limit(sample_rows).withColumn("good", F.lit(None).cast("int"))
-    sample = F.broadcast(picked.union(others))  # at most twice sample_rows ids
-    rows = cut_lineage(_views(docs.join(sample, "doc_id"), "doc_id", "good").coalesce(8))
+    others = docs.join(known, "doc_id", "left_anti").withColumn("good", F.lit(None).cast("int"))
+    rows = cut_lineage(_views(docs.join(F.broadcast(picked), "doc_id").unionByName(others), "doc_id", "good"))
     held = F.pmod(chance, F.lit(5)) == 0
     fit_on = rows.where(F.col("good").isNull() | ~held)
     proof = rows.where(F.col("good").isNotNull() & held)

@@ -17,6 +17,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from tablewright.llm import quality
 from tablewright.llm.components import component_roots
 from tablewright.llm.decontaminate import contaminated
 from tablewright.llm.html_text import extract_text, page_blocks
@@ -287,3 +288,18 @@ def test_quality_on_documents_not_seen(spark, empty):
     assert len(got) == 900 and right >= 0.95 * 300
     assert score_documents(table, labels.where("fine = 1"), F.col("fine") == 1).where("keep").count() == 900
     assert score_documents(empty, labels, F.col("fine") == 1).count() == 0
+
+
+def test_views_exchange_all_unlabelled_documents(spark, monkeypatch):
+    rng = random.Random(6)
+    rows = [(i, sentence(rng, 20) + " awfulword" * (i % 2), "xx", f"s{i % 2}", i % 2) for i in range(500)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, fine int")
+    seen, fit = [], quality._fit
+
+    def counted(rows, view, label, strength):
+        seen.append((label, rows.where("good is null").count()))
+        return fit(rows, view, label, strength)
+
+    monkeypatch.setattr(quality, "_fit", counted)
+    quality.cotrain(table, table.where("doc_id < 200"), F.col("fine") == 1, rounds=1, sample_rows=100)
+    assert [s for s in seen if s[0] != "good"] == [("for_text", 300), ("for_meta", 300)]
