@@ -7,6 +7,8 @@ and the words around each hit are compared one by one along the hit's alignment.
 
 from __future__ import annotations
 
+from itertools import combinations
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -21,16 +23,28 @@ from tablewright.session import cut_lineage
 MASKS = ("111011011", "11010010111", "11110111", "111001000111", "1110101000011")
 
 
+def _item_masks(n: int, min_words: int, share: float) -> tuple[str, ...]:
+    """The masks for an item of ``n`` words; one that must match as a whole gets masks of its own length.
+
+    As many words as may differ lie in as many of its parts at most, and some mask leaves out just those.
+    """
+    if n >= min_words:
+        return MASKS
+    differ = max((k for k in range(n) if n - k > share * n + 1e-9), default=0)
+    part = np.arange(n) * (differ + 2) // max(n, 1)
+    return tuple(dict.fromkeys("".join("01"[p not in out] for p in part) for out in combinations(range(differ + 2), differ))) if n else ()
+
+
 def _seeds(words: np.ndarray, mask: str) -> np.ndarray:
     """A hash for each start of a window, over the words that the mask marks."""
     n = len(words) - len(mask) + 1
     total = np.zeros(max(n, 0), np.uint64)
     for i in np.flatnonzero(np.array(list(mask)) == "1").tolist():
         total = (total + words[i : i + len(total)]) * np.uint64(0x9E3779B97F4A7C15)
-    return mix(total + np.uint64(int(mask, 2)))
+    return mix(total + np.uint64(int("1" + mask, 2)))
 
 
-def _benchmark_seeds(items: DataFrame, key: str, text: str) -> DataFrame:
+def _benchmark_seeds(items: DataFrame, key: str, text: str, min_words: int, share: float) -> DataFrame:
     """``item``, its word hashes, and its seeds with their places, one row per item."""
 
     def run(batches):
@@ -38,7 +52,7 @@ def _benchmark_seeds(items: DataFrame, key: str, text: str) -> DataFrame:
             for first, block in text_blocks(batch.column(1).to_pylist()):
                 words, starts = hash_words(block)
                 each = [words[a:b] for a, b in zip(starts, starts[1:])]
-                seeds = [[_seeds(w, m) for m in MASKS] for w in each]
+                seeds = [[np.zeros(0, np.uint64), *(_seeds(w, m) for m in _item_masks(len(w), min_words, share))] for w in each]
                 flat = [np.concatenate(s).view(np.int64) for s in seeds]
                 at = [np.concatenate([np.arange(len(x)) for x in s]) for s in seeds]
                 lists = [pa.array(c, pa.list_(pa.int64())) for c in ([w.view(np.int64) for w in each], flat, at)]
@@ -48,7 +62,7 @@ def _benchmark_seeds(items: DataFrame, key: str, text: str) -> DataFrame:
     return items.select(key, text).mapInArrow(run, form)
 
 
-def _regions(docs: DataFrame, known: bytes, key: str, text: str, around: int) -> DataFrame:
+def _regions(docs: DataFrame, known: bytes, masks: list[str], key: str, text: str, around: int) -> DataFrame:
     """Stretches of documents near seeds that may be in the benchmark, with the words and the seeds."""
     def run(batches):
         table = unpack_filter(known)
@@ -57,7 +71,7 @@ def _regions(docs: DataFrame, known: bytes, key: str, text: str, around: int) ->
             for first, block in text_blocks(batch.column(1).to_pylist()):
                 words, starts = hash_words(block)
                 hits = []
-                for mask in MASKS:
+                for mask in masks:
                     seeds = _seeds(words, mask)
                     at = passing(table, seeds)
                     hits.append((at, seeds[at], at + len(mask)))
@@ -72,7 +86,7 @@ def _regions(docs: DataFrame, known: bytes, key: str, text: str, around: int) ->
                 for i, j in zip(new, [*new[1:], len(at)]):
                     d = int(doc[i])
                     low = max(int(starts[d]), int(at[i]) - around)
-                    high = min(int(starts[d + 1]), int(at[j - 1]) + max(map(len, MASKS)) + around)
+                    high = min(int(starts[d + 1]), int(at[j - 1]) + max(map(len, masks)) + around)
                     out.append((first + d, low - int(starts[d]), words[low:high].view(np.int64), seeds[i:j].view(np.int64), at[i:j] - low))
             row, start, *lists = zip(*out) if out else [()] * 5
             columns = [keys.take(pa.array(row, pa.int64())), pa.array(start, pa.int64()), *(pa.array(x, pa.list_(pa.int64())) for x in lists)]
@@ -109,12 +123,14 @@ def contaminated(
     Columns: ``key``, ``item_key``, ``doc_start`` and ``item_start`` (in words), ``n_words`` and
     ``n_equal``. An overlap has at least ``min_words`` aligned words, or the whole item if that is
     shorter, and over ``share`` of them are equal; the columns describe it from its first equal word
-    to its last. Case and punctuation don't count. Items and texts with fewer words than a seed (8),
-    null texts included, match nothing.
+    to its last. Case and punctuation don't count. Items and texts without words, null texts
+    included, match nothing.
     """
-    items = cut_lineage(_benchmark_seeds(benchmark, item_key, text))
+    items = cut_lineage(_benchmark_seeds(benchmark, item_key, text, min_words, share))
     seeds = items.select("item", F.explode(F.arrays_zip("seeds", "at")).alias("s")).select("item", F.col("s.seeds").alias("seed"), F.col("s.at").alias("item_at"))
-    regions = cut_lineage(_regions(docs, hash_filter(seeds.select("seed")), key, text, around))
+    short = items.select(F.size("words").alias("n")).where(F.col("n") < min_words).distinct().collect()
+    masks = list(dict.fromkeys([*MASKS, *(m for r in short for m in _item_masks(r["n"], min_words, share))]))
+    regions = cut_lineage(_regions(docs, hash_filter(seeds.select("seed")), masks, key, text, around))
     hits = regions.select("doc", "start", F.explode(F.arrays_zip("seeds", "at")).alias("s")).select("doc", "start", F.col("s.seeds").alias("seed"), F.col("s.at").alias("doc_at"))
     aligned = hits.join(seeds, "seed").select("doc", "start", "item", (F.col("doc_at") - F.col("item_at")).alias("shift")).distinct()
     pairs = aligned.join(regions.select("doc", "start", "words"), ["doc", "start"]).join(items.select("item", F.col("words").alias("item_words")), "item")

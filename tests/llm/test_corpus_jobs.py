@@ -157,6 +157,20 @@ def test_short_leaks_are_found_wherever_words_differ(spark):
     assert {r["doc_id"] for r in found.collect()} == set(range(len(places)))
 
 
+def test_items_shorter_than_a_seed_are_found(spark):
+    items = {n: [f"w{n}x{k}" for k in range(n)] for n in range(1, 13)}
+    rows, want = [], set()
+    for n, words in items.items():
+        for differ in range(4):
+            for out in combinations(range(n), differ):
+                rows.append((len(rows), " ".join(["so", *("other" if k in out else w for k, w in enumerate(words)), "it is"])))
+                if 5 * (n - differ) > 4 * n:
+                    want.add((len(rows) - 1, n))
+    benchmark = spark.createDataFrame([(n, " ".join(w)) for n, w in items.items()], "item_id long, text string")
+    found = contaminated(spark.createDataFrame(rows, "doc_id long, text string"), benchmark).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in found} == want
+
+
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_cached_words_encode_like_whole_texts(name):
     rng = random.Random(3)
