@@ -91,3 +91,14 @@ def hour_start(col: Column) -> Column:
     without any zone.
     """
     return F.window(col, "1 hour").start
+
+
+def time_slot(col: Column, seconds: int) -> Column:
+    """Number of the ``seconds`` long slot since the epoch that a timestamp without time zone falls in."""
+    return F.floor(epoch_micros(col) / F.lit(seconds * 1_000_000)).cast("long")
+
+
+def from_epoch_micros(col: Column) -> Column:
+    """The timestamp without time zone so many microseconds after 1970-01-01 00:00; undoes :func:`epoch_micros`."""
+    seconds = (col.cast("decimal(20,0)") / F.lit(1_000_000)).cast("decimal(18,6)")
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds)

@@ -154,3 +154,16 @@ def collate_metrics(
     for frame in frames[1:]:
         out = out.unionByName(frame)
     return out
+
+
+def totals_by_levels(
+    df: DataFrame, levels: Sequence[Sequence[str]], flags: Mapping[str, str], sums: Sequence[Column]
+) -> DataFrame:
+    """The aggregates ``sums`` for several groupings of ``df`` at once, from one scan.
+
+    Each of ``levels`` lists the columns of one grouping. ``flags`` names, for every grouping column,
+    a column that is true where a row adds up over it; the grouping column is NULL there, so such
+    a total is told apart from the group of NULL values.
+    """
+    marks = [F.grouping(c).cast("boolean").alias(flag) for c, flag in flags.items()]
+    return df.groupingSets(levels, *flags).agg(*marks, *sums)

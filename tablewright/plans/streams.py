@@ -9,9 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewright.functions.strings import token_count
+from tablewright.plans.events import SESSION_GAP_SECONDS
 from tablewright.plans.tables import SCHEMAS, load, table_path
 from tablewright.session import fresh_path
-from tablewright.streaming import jobs
+from tablewright.streaming import activity, jobs
 from tablewright.streaming.sources import is_folder, read_batches, stream_files
 from tablewright.tables.snapshots import write_snapshot
 
@@ -118,11 +119,13 @@ FROM show_views GROUP BY 1, 2
 """
 
 
-def stream_dedupe_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each view id passed through once, appended to an output table."""
+def stream_dedupe_views(spark: SparkSession, data_dir: str, delay: str = "1 day") -> DataFrame:
+    """Each view id passed through once, appended to an output table.
+
+    Views come in order of logging, so an id is remembered for ``delay`` after its logging time only."""
     base = fresh_path(spark, "views-dedupe")
     views = stream_table(spark, data_dir, "show_views")
-    return jobs.dedupe_stream(views, f"{base}/views", f"{base}/checkpoint")
+    return jobs.dedupe_stream(views, f"{base}/views", f"{base}/checkpoint", delay)
 
 
 STREAM_DEDUPE_VIEWS_SQL = "SELECT DISTINCT * FROM show_views"
@@ -175,3 +178,35 @@ def stream_scd2_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
     write_snapshot(load(spark, data_dir, "address_history"), root)
     updates = stream_table(spark, data_dir, "address_updates")
     return jobs.scd2_stream(updates, root, f"{base}/rejected", f"{base}/checkpoint", SCHEMAS["address_history"])
+
+
+FOLLOW_UP_SECONDS = 3600
+
+
+def stream_signup_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sign-ups with each purchase that the same user made within the hour after, as a join of two streams."""
+    base = fresh_path(spark, "signup-purchases")
+    signups = stream_table(spark, data_dir, "events").where("event_type = 'signup'")
+    purchases = stream_table(spark, data_dir, "events").where("event_type = 'purchase'")
+    return activity.follow_ups(
+        signups.select("user_id", F.col("event_id").alias("signup_id"), F.col("ts").alias("signup_at")),
+        purchases.select("user_id", F.col("event_id").alias("purchase_id"), F.col("ts").alias("purchase_at")),
+        "user_id", "signup_at", "purchase_at", FOLLOW_UP_SECONDS, f"{base}/pairs", f"{base}/checkpoint",
+    ).select("user_id", "signup_id", "purchase_id", "signup_at", "purchase_at")
+
+
+STREAM_SIGNUP_PURCHASES_SQL = """
+SELECT DISTINCT s.user_id, s.event_id AS signup_id, p.event_id AS purchase_id, s.ts AS signup_at, p.ts AS purchase_at
+FROM events s JOIN events p ON p.user_id = s.user_id AND p.ts > s.ts AND p.ts <= s.ts + INTERVAL 1 HOUR
+WHERE s.event_type = 'signup' AND p.event_type = 'purchase'
+"""
+
+
+def stream_user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's sessions, written as they end after half an hour without an event, and those still open."""
+    base = fresh_path(spark, "user-sessions")
+    events = stream_table(spark, data_dir, "events")
+    activity.keyed_sessions(
+        events, "user_id", "event_id", "ts", f"{base}/ended", f"{base}/checkpoint", SESSION_GAP_SECONDS
+    )
+    return activity.all_sessions(spark, f"{base}/ended", f"{base}/checkpoint", "user_id")

@@ -39,7 +39,7 @@ WITH t AS (
 LINE_WORD_COUNT_SQL = _TOKENS_SQL + "SELECT word, count(*) AS n FROM t GROUP BY word"
 
 
-def approx_top_words(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
+def approx_top_words(spark: SparkSession, data_dir: str, k: int = 200) -> DataFrame:
     """The ``k`` most frequent non-empty tokens with their counts.
 
     Counting is exact: per-task partial counts are merged by word, which keeps memory at

@@ -19,6 +19,7 @@ from tablewright.plans.tables import SCHEMAS, load, table_path
 from tablewright.session import fresh_path
 from tablewright.sources.files import copy_tables as copy_parquet_tables
 from tablewright.sources.files import read_csv
+from tablewright.tables.feeds import store_changes, update_totals
 from tablewright.tables.layout import (
     GIBIBYTE,
     add_missing,
@@ -322,3 +323,26 @@ SELECT 'staff' AS table_name, count(*) AS n_source, count(*) AS n_copy FROM staf
 UNION ALL SELECT 'dept_assignments', count(*), count(*) FROM dept_assignments
 UNION ALL SELECT 'address_history', count(*), count(*) FROM address_history
 """
+
+
+def dept_totals_from_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Head count and salary total per department for every version of the employee-department table
+    at ``root``, kept up to date from the stored row changes between versions."""
+    base = fresh_path(spark, "dept-totals")
+    store_changes(spark, root, f"{base}/changes", STAFF_VERSION_SCHEMA)
+    totals = update_totals(spark, f"{base}/changes", f"{base}/totals", "dep_id", "salary", STAFF_VERSION_SCHEMA)
+    return totals.withColumnsRenamed({"n_known": "n_sal", "total": "sum_sal"})
+
+
+DEPT_TOTALS_FROM_CHANGES_SQL = (
+    "WITH v0 AS (SELECT s.emp_id, s.emp_name, s.salary, d.dep_id, d.dep_name FROM staff s "
+    "JOIN dept_assignments d ON s.emp_id = d.emp_id), v2 AS (" + STAFF_TABLE_VERSIONS_SQL + """),
+every AS (
+  SELECT 0 AS version, dep_id, salary FROM v0
+  UNION ALL SELECT 1, dep_id, CASE WHEN dep_id = 'D103' THEN salary + 100000 ELSE salary END FROM v0
+  UNION ALL SELECT 2, dep_id, salary FROM v2
+)
+SELECT version, dep_id, count(*) AS n_rows, count(salary) AS n_sal, CAST(sum(salary) AS BIGINT) AS sum_sal
+FROM every GROUP BY version, dep_id
+"""
+)

@@ -17,6 +17,8 @@ from tablewright.operators.aggregates import distinct_rows, pivot_count
 from tablewright.operators.ranking import dense_top_k, top_k_by_count, top_k_distinct
 from tablewright.operators.windows import previous_in_order, sessions
 from tablewright.plans.tables import SCHEMAS, load
+from tablewright.session import fresh_path
+from tablewright.tables.summaries import add_delivery, rolling_distinct
 
 
 def distinct_views(views: DataFrame, cols: list[str]) -> DataFrame:
@@ -326,3 +328,42 @@ def main(argv: list[str] | None = None) -> None:
 
 if __name__ == "__main__":
     main()
+
+
+def rolling_show_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct views of each show per day, in the seven days up to it and in the seven before those.
+
+    The windows are measured in calendar days over one row per show and day, so days without views
+    count as zero and the calendar bounds what a show puts in order.
+    """
+    views = distinct_views(load(spark, data_dir, "show_views"), ["show", "viewed_at"])
+    daily = views.groupBy("show", F.to_date("viewed_at").alias("day")).agg(F.count(F.lit(1)).alias("n_day"))
+    in_order = Window.partitionBy("show").orderBy(F.unix_date("day"))
+    week = F.sum("n_day").over(in_order.rangeBetween(-6, Window.currentRow))
+    week_before = F.sum("n_day").over(in_order.rangeBetween(-13, -7))
+    return daily.select(
+        "show", "day", "n_day", week.alias("n_week"), F.coalesce(week_before, F.lit(0)).alias("n_week_before")
+    )
+
+
+ROLLING_SHOW_VIEWS_SQL = """
+WITH d AS (SELECT DISTINCT * FROM show_views),
+c AS (SELECT "show", CAST(viewed_at AS DATE) AS day, count(*) AS n_day FROM d GROUP BY 1, 2)
+SELECT "show", day, n_day,
+       CAST(sum(n_day) OVER (PARTITION BY "show" ORDER BY day RANGE BETWEEN INTERVAL 6 DAYS PRECEDING AND CURRENT ROW) AS BIGINT) AS n_week,
+       CAST(coalesce(sum(n_day) OVER (PARTITION BY "show" ORDER BY day
+         RANGE BETWEEN INTERVAL 13 DAYS PRECEDING AND INTERVAL 7 DAYS PRECEDING), 0) AS BIGINT) AS n_week_before
+FROM c
+"""
+
+
+def active_viewers_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated daily, weekly and monthly active viewers for every day with a view.
+
+    Each day's viewers are stored as one small mergeable summary; the estimates for 1, 7 and 30 days
+    come from these alone, and later deliveries can be added to them (see ``tables.summaries``).
+    """
+    root = fresh_path(spark, "daily-viewers")
+    views = load(spark, data_dir, "show_views").select("viewer", F.to_date("viewed_at").alias("day"))
+    add_delivery(views, root, "first", "day", "viewer")
+    return rolling_distinct(spark, root, {"dau": 1, "wau": 7, "mau": 30})

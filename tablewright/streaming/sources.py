@@ -88,10 +88,12 @@ def run_to_end(writer, checkpoint: str) -> None:
     after the last committed batch. Fails if a watermark dropped rows, so none are lost unnoticed.
     """
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    query.awaitTermination()
-    error = query.exception()
-    if error is not None:
-        raise RuntimeError(f"streaming query failed: {error}")
-    dropped = sum(op["numRowsDroppedByWatermark"] for p in query.recentProgress for op in p["stateOperators"])
-    if dropped:
-        raise RuntimeError(f"{dropped} rows came later than the watermark allows; use a longer delay")
+    dropped: dict[int, int] = {}
+    ended = False
+    while not ended:  # only the last hundred reports are kept, so they are gathered on the way
+        ended = query.awaitTermination(1)
+        for report in query.recentProgress:
+            lost = sum(op["numRowsDroppedByWatermark"] for op in report["stateOperators"])
+            dropped[report["batchId"]] = max(lost, dropped.get(report["batchId"], 0))
+    if any(dropped.values()):
+        raise RuntimeError(f"{sum(dropped.values())} rows came later than the watermark allows; use a longer delay")

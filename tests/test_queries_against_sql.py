@@ -6,7 +6,7 @@ from __future__ import annotations
 import pytest
 
 from helpers import diff_message, duck_rows, same_rows, spark_rows
-from tablewright.plans import addresses, metrics, staff, streams, text, upkeep, views
+from tablewright.plans import addresses, events, metrics, orders, staff, streams, text, upkeep, views
 
 CASES = [
     (views.top_shows_per_country, views.TOP_SHOWS_PER_COUNTRY_SQL),
@@ -70,6 +70,13 @@ CASES = [
     (streams.late_view_quarantine, streams.LATE_VIEW_QUARANTINE_SQL),
     (streams.stream_staff_upsert, streams.STREAM_STAFF_UPSERT_SQL),
     (streams.stream_scd2_addresses, addresses.SCD2_ADDRESS_HISTORY_SQL),
+    (events.latest_other_event, events.LATEST_OTHER_EVENT_SQL),
+    (events.events_in_other_sessions, events.EVENTS_IN_OTHER_SESSIONS_SQL),
+    (events.event_props_fields, events.EVENT_PROPS_FIELDS_SQL),
+    (orders.revenue_by_region_levels, orders.REVENUE_BY_REGION_LEVELS_SQL),
+    (views.rolling_show_views, views.ROLLING_SHOW_VIEWS_SQL),
+    (streams.stream_signup_purchases, streams.STREAM_SIGNUP_PURCHASES_SQL),
+    (streams.stream_user_sessions, events.USER_SESSIONS_SQL),
 ]
 
 

@@ -78,7 +78,7 @@ def test_top_words_cover_frequent_tokens(spark, data_dir):
     lines = load(spark, data_dir, "socket_lines").select(F.explode(tokens(F.col("value"))).alias("w"))
     counts = Counter(r["w"] for r in lines.collect() if r["w"] != "")
     total = sum(counts.values())
-    assert len(got) <= 100
+    assert len(got) <= 200
     for word, n in counts.items():
         if n >= 0.005 * total:
             assert word in got
