@@ -308,12 +308,25 @@ def test_views_exchange_all_unlabelled_documents(spark, monkeypatch):
     rng = random.Random(6)
     rows = [(i, sentence(rng, 20) + " awfulword" * (i % 2), "xx", f"s{i % 2}", i % 2) for i in range(500)]
     table = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, fine int")
-    seen, fit = [], quality._fit
+    seen = []
+    for name in ("fit_text", "fit_meta"):
+        fit = getattr(quality, name)
+        counted = lambda rows, label, fit=fit: seen.append((label, rows.where(f"{label} is not null").count())) or fit(rows, label)
+        monkeypatch.setattr(quality, name, counted)
+    quality.cotrain(table, table.where("doc_id < 200"), F.col("fine") == 1, rounds=1, sample_rows=100)
+    fitted_on = seen[0][1]
+    assert 0 < fitted_on < 100
+    # 400 documents count as unlabelled, and each view is sure of all of them.
+    assert seen == [("good", fitted_on), ("good", fitted_on), ("for_text", fitted_on + 400), ("for_meta", fitted_on + 400)]
 
-    def counted(rows, view, label, strength):
-        seen.append((label, rows.where("good is null").count()))
-        return fit(rows, view, label, strength)
 
-    monkeypatch.setattr(quality, "_fit", counted)
-    quality.cotrain(table, table.where("doc_id < 200"), F.col("fine") == 1, rounds=1, sample_rows=100)
-    assert [s for s in seen if s[0] != "good"] == [("for_text", 300), ("for_meta", 300)]
+def test_quality_of_odd_rows(spark):
+    rng = random.Random(8)
+    rows = [(i % 150, sentence(rng, 30) + " awfulword" * (i % 2), "xx", "s", i % 2) for i in range(300)]
+    rows += [(900, None, None, None, None), (901, "", "xx", "s", None), (902, "awfulword " * 50_000, "xx", "s", None), (None, "a", "b", "c", None)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, bad int").withColumn("view", F.lit(1))
+    labels = table.where("doc_id < 150").select("doc_id", "bad", F.lit(1).alias("good"))
+    got = score_documents(table, labels, F.col("bad") == 0).collect()
+    assert len(got) == len(rows) and all(0 <= r["score"] <= 1 for r in got)
+    assert {r["document"]["doc_id"] for r in got} == {r[0] for r in rows}
+    assert not next(r["keep"] for r in got if r["document"]["doc_id"] == 902)
