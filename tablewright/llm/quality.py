@@ -35,7 +35,7 @@ WORDS, CLEAR, STRENGTH = 4096, 2.5, 0.3
 #: Kinds of bytes: blanks, letters, capitals, digits, symbols, line breaks.
 _KIND = np.array(
     [5 if c in "\r\n" else 0 if c.isspace() else 3 if c.isdigit() else 2 if c.isupper() else 1 if c.isalpha() else 4
-     for c in map(chr, range(128))] + [1] * 128
+     for c in map(chr, range(128))] + [1] * 128, np.int32
 )
 
 
@@ -52,7 +52,7 @@ def fact_numbers(texts: list[str], langs: list, sources: list, distinct: np.ndar
     """One row of fact numbers per text: levels of seven measures, its language and its source."""
     raw = [text.encode() for text in texts]
     size = np.array([len(r) for r in raw])
-    kinds = np.repeat(np.arange(len(raw)) * 6, size) + _KIND[np.frombuffer(b"".join(raw), np.uint8)]
+    kinds = np.repeat(np.arange(len(raw), dtype=np.int32) * 6, size) + _KIND[np.frombuffer(b"".join(raw), np.uint8)]
     count = np.bincount(kinds, minlength=6 * len(raw)).reshape(-1, 6)
     size, words = np.maximum(size, 1), np.maximum(words, 1)
     levels = [2 * np.log2(1 + size), 2 * np.log2(1 + count[:, 5]), 4 * np.log2(1 + size / words)]
@@ -65,7 +65,7 @@ def fact_numbers(texts: list[str], langs: list, sources: list, distinct: np.ndar
 def _blocks(text: pa.Array, lang: pa.Array, source: pa.Array):
     """Word numbers, their counts and fact numbers for consecutive parts of a batch; nulls count as empty."""
     langs, sources = lang.to_pylist(), source.to_pylist()
-    for start, block in text_blocks(text.to_pylist()):
+    for start, block in text_blocks(text.to_pylist(), 300_000):
         numbers, distinct, words = word_numbers(block)
         end = start + len(block)
         yield numbers, distinct, fact_numbers(block, langs[start:end], sources[start:end], distinct, words)
@@ -117,13 +117,25 @@ def _log_odds(rows: DataFrame, text: Model, meta: Model) -> DataFrame:
 
 def _odds(rows: DataFrame, view: str, label: str) -> tuple[DataFrame, float, int]:
     """For each number of a view its log odds in good against bad rows with their standard error; also
-    the log odds of all rows and how many there are."""
+    the log odds of all rows and how many there are. Tasks add up their rows before the shuffle."""
     known = rows.where(F.col(label).isNotNull())
-    bad, good = (known.agg(F.count_if(F.col(label) == 0), F.count_if(F.col(label) == 1)).first())
-    seen = known.select(F.explode(view).alias("number"), label).groupBy("number")
-    seen = seen.agg(*[(F.count_if(F.col(label) == value) + 0.5).alias(name) for value, name in ((1, "g"), (0, "b"))])
+    bad, good = known.agg(F.count_if(F.col(label) == 0), F.count_if(F.col(label) == 1)).first()
+
+    def count(batches):
+        found = np.zeros((2, max(1 << WORD_BITS, FACTS)), np.int64)
+        for batch in batches:
+            numbers, sizes = batch.column(0).flatten().to_numpy(), batch.column(0).value_lengths().to_numpy()
+            fine = np.repeat(batch.column(1).to_numpy() == 1, sizes)
+            for row, part in enumerate((numbers[~fine], numbers[fine])):
+                found[row] += np.bincount(part, minlength=found.shape[1])
+        seen = np.flatnonzero(found.any(axis=0))
+        yield pa.RecordBatch.from_arrays([pa.array(seen), *map(pa.array, found[:, seen])], names=["number", "b", "g"])
+
+    seen = known.select(view, label).mapInArrow(count, "number long, b long, g long").groupBy("number")
+    seen = seen.agg((F.sum("g") + 0.5).alias("g"), (F.sum("b") + 0.5).alias("b"))
     odds = F.log(F.col("g") / (good + 1)) - F.log(F.col("b") / (bad + 1))
-    return seen.select("number", odds.alias("odds"), F.sqrt(1 / F.col("g") + 1 / F.col("b")).alias("error")), math.log(good / bad), good + bad
+    error = F.sqrt(1 / F.col("g") + 1 / F.col("b"))
+    return seen.select("number", odds.alias("odds"), error.alias("error")), math.log(good / bad), good + bad
 
 
 def fit_meta(rows: DataFrame, label: str) -> Model:
