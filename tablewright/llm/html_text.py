@@ -27,12 +27,14 @@ _MARKUP = re.compile(
 _NAMES = re.compile(r"""(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 #: Elements that never hold main text.
 _CHROME = {"nav", "footer", "aside", "form", "menu", "dialog"}
-#: Words in an element's class, id or role that mark it as something beside the main text.
+#: An element is beside the main text if a class, its id or its role consists of these words ...
 _CHROME_NAMES = set(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments cookie cookies "
     "footer menu nav navbar navigation newsletter notice notices popup promo related share sharing "
     "sidebar social sponsored subscribe widget".split()
 )
+#: ... and of these, which only say where it stands. "with-sidebar" or "social-history" mark nothing.
+_PLACE_NAMES = set("area bar block bottom box container global left list page right section site top wrap wrapper".split())
 _MAIN = {"article", "main"}
 #: Elements whose names say what the page has, not what they are, as in <body class="has-sidebar">.
 _NEVER_CHROME = _MAIN | {"html", "body"}
@@ -44,6 +46,15 @@ _INLINE = set(
 _VOID = set("area base br col embed hr img input link meta param source track wbr p li td tr th dt dd".split())
 
 
+def _is_chrome(attributes: str) -> bool:
+    """Whether one of an element's classes, its id or its role says that it is beside the main text."""
+    for name in " ".join(_NAMES.findall(attributes)).lower().split():
+        words = set(re.findall("[a-z]+", name)) - _PLACE_NAMES
+        if words and words <= _CHROME_NAMES:
+            return True
+    return False
+
+
 def page_blocks(page: str) -> tuple[list[str], bool]:
     """The blocks of text beside menus, adverts and the like, and whether the page marks its article.
 
@@ -99,8 +110,7 @@ def _read_page(page: str, shown: frozenset[int]) -> tuple[list[str], bool, froze
                     del stack[i:]
                     break
         else:
-            names = {w for x in _NAMES.findall(tag[4]) for w in re.split(r"[^a-z]+", x.lower())}
-            hides = name in _CHROME or (name == "header" and not main) or bool(names & _CHROME_NAMES)
+            hides = name in _CHROME or (name == "header" and not main) or _is_chrome(tag[4])
             hides = hides and name not in _NEVER_CHROME and tag.start() not in shown
             inside = main or (name in _MAIN and not hidden)
             marked |= inside
