@@ -186,9 +186,11 @@ def remove_repeated_lines(docs: DataFrame, share: float = 0.8, key: str = "doc_i
 
     Lines are ordered by ``key`` and place in the text; two match if the Jaccard similarity of their
     word sets is ``share`` or more. Case and punctuation don't count; text written without spaces is
-    one word. Lines without any word stay. A null text stays null, other columns stay as they are.
+    one word. Lines without any word stay. A null text stays null, other columns stay as they are. Keys may be
+    null or repeat; rows that agree in key and text count as one document, so both keep the same lines.
     """
-    kind = docs.schema[key].dataType.simpleString()
+    row = F.struct(F.col(key).alias("key"), F.xxhash64(text).alias("text")).alias("doc")
+    kind = docs.select(row).schema["doc"].dataType.simpleString()
     rarity = _word_rarity(docs, text)
 
     def read(batches):
@@ -212,7 +214,7 @@ def remove_repeated_lines(docs: DataFrame, share: float = 0.8, key: str = "doc_i
                     names=["doc", "line", "id", "size", "sign_0", "sign_1", "prefix"],
                 )
 
-    lines = cut_lineage(docs.select(key, text).mapInArrow(read, f"doc {kind}, line long, id long, size long, sign_0 long, sign_1 long, prefix array<long>"))
+    lines = cut_lineage(docs.select(row, text).mapInArrow(read, f"doc {kind}, line long, id long, size long, sign_0 long, sign_1 long, prefix array<long>"))
     firsts = lines.groupBy("id").agg(F.min(F.struct("doc", "line")).alias("first"))
 
     def meet(batches):
@@ -255,7 +257,7 @@ def remove_repeated_lines(docs: DataFrame, share: float = 0.8, key: str = "doc_i
     matched = dealt.select("word", "id", "words").mapInArrow(compare, "id long").distinct().withColumn("matched", F.lit(True))
 
     state = lines.select("doc", "line", "id").join(firsts.join(matched, "id", "left"), "id")
-    gone = state.where("matched or struct(doc, line) != first").groupBy("doc").agg(F.collect_set("line").alias("_gone"))
+    gone = state.where("matched or struct(doc, line) != first").groupBy("doc").agg(F.collect_set("line").alias("gone"))
 
     @F.pandas_udf("string")
     def without(texts: pd.Series, numbers: pd.Series) -> pd.Series:
@@ -265,10 +267,11 @@ def remove_repeated_lines(docs: DataFrame, share: float = 0.8, key: str = "doc_i
             out.append("\n".join(x for i, x in enumerate(value.split("\n")) if i not in drop))
         return pd.Series(out, index=texts.index, dtype=object)
 
-    cut = docs.join(gone.withColumnRenamed("doc", "_doc"), F.col(key) == F.col("_doc"), "left")
-    cut = cut.withColumn("_left", without(F.when(F.col("_gone").isNotNull(), F.col(text)).otherwise(""), F.coalesce("_gone", F.array().cast("array<long>"))))
-    new = F.when(F.col("_gone").isNull(), F.col(text)).otherwise(F.col("_left"))
-    return cut.select(*(new.alias(text) if c == text else F.col(f"`{c}`") for c in docs.columns), F.coalesce(F.array_size("_gone"), F.lit(0)).alias("removed_lines"))
+    cut = docs.select(F.struct("*").alias("given"), F.col(text).alias("text"), row).join(gone, "doc", "left")
+    left = without(F.when(F.col("gone").isNotNull(), F.col("text")).otherwise(""), F.coalesce("gone", F.array().cast("array<long>")))
+    new = F.when(F.col("gone").isNull(), F.col("text")).otherwise(F.col("left")).alias(text)
+    kept = [new if c == text else F.col("given").getField(c).alias(c) for c in docs.columns if c.lower() != "removed_lines"]
+    return cut.withColumn("left", left).select(*kept, F.coalesce(F.array_size("gone"), F.lit(0)).alias("removed_lines"))
 
 
 def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:

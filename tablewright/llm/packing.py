@@ -119,7 +119,8 @@ def plan_sequences(counts: dict[int, int], capacity: int) -> pd.DataFrame:
 def pack_pieces(pieces: DataFrame, capacity: int = 2048, keys: tuple[str, ...] = ("doc_id", "piece")) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces of 1 to ``capacity`` tokens; other columns stay.
 
-    Sequences are filled from offset 0 without gaps. Needs a ``length`` column; an empty table stays empty.
+    Sequences are filled from offset 0 without gaps. Needs a ``length`` column; an empty table stays empty,
+    repeated rows get places of their own, and columns that already have one of the two names are replaced.
     """
     stored = cut_lineage(pieces)
     counts = {r["length"]: r["count"] for r in stored.groupBy("length").count().collect()}
@@ -134,8 +135,10 @@ def pack_pieces(pieces: DataFrame, capacity: int = 2048, keys: tuple[str, ...] =
         at = np.searchsorted(edge, (length * span + number).to_numpy(), "right") - 1
         return pd.DataFrame({"sequence_id": sequence[at] + number.to_numpy() - first[at], "offset": offset[at]})
 
-    numbered = number_rows(stored.withColumn("_key", F.xxhash64(*keys)), "length", "_key", "_number")
-    return numbered.withColumn("_place", place("length", "_number")).select(*pieces.columns, "_place.*")
+    rows = stored.select(F.struct("*").alias("row"), "length", F.xxhash64(*keys).alias("key"))
+    placed = number_rows(rows, "length", "key", "number").withColumn("place", place("length", "number"))
+    kept = [F.col("row").getField(c).alias(c) for c in pieces.columns if c.lower() not in ("sequence_id", "offset")]
+    return placed.select(*kept, "place.*")
 
 
 def pack_documents(docs: DataFrame) -> DataFrame:

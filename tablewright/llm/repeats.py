@@ -201,10 +201,14 @@ def remove_repeats(docs: DataFrame, length: int = 200, key: str = "doc_id", text
     A byte goes if a string of ``length`` bytes around it also starts at another place, in the same
     document or another one; every occurrence goes, the first included. Texts are judged as UTF-8
     bytes and as they came in. Null and empty texts have no bytes; shorter texts than ``length`` stay whole.
+    Every row is a document, so a repeated row of ``length`` bytes or more loses all its text; keys may be
+    null or repeat.
     """
     kind = docs.schema[key].dataType.simpleString()
-    spans = _spans(docs, length, key, text).groupBy("doc").agg(F.collect_list("low").alias("low"), F.collect_list("high").alias("high"))
-    joined = docs.select(key, text).join(spans, F.col(key) == F.col("doc"), "left").select(key, text, "low", "high")
+    # Rows with one key and one text have the same repeats, so key and text tell enough.
+    row = F.struct(F.col(key).alias("key"), F.xxhash64(text).alias("text"))
+    spans = _spans(docs.select(row.alias("doc"), F.col(text).alias("text")), length, "doc", "text").groupBy("doc").agg(F.collect_list("low").alias("low"), F.collect_list("high").alias("high"))
+    joined = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), row.alias("doc")).join(spans, "doc", "left").select("key", "text", "low", "high")
 
     def cut(batches):
         for batch in batches:
