@@ -9,6 +9,9 @@ the ids by rank; any storage that Spark reaches can hold them.
 
 from __future__ import annotations
 
+import zlib
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -41,7 +44,10 @@ def decode_ranks(control: bytes, data: bytes, count: int) -> np.ndarray:
 
 
 def token_ids(docs: DataFrame, tokenizer: str, end_id: int = 0, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``key`` and ``ids`` (little-endian unsigned 32-bit) of each whole text, ended by ``end_id``."""
+    """``key`` and ``ids`` (little-endian unsigned 32-bit) of each whole text, ended by ``end_id``.
+
+    A null or empty text gives the end id alone.
+    """
     end = end_id.to_bytes(4, "little")
 
     def run(batches):
@@ -102,29 +108,33 @@ def write_token_files(ids: DataFrame, folder: str, key: str = "doc_id") -> None:
     coded.repartitionById(parts, "part").sortWithinPartitions(key).drop("part").write.parquet(f"{folder}/tokens")
 
 
-def read_token_files(spark: SparkSession, folder: str, key: str = "doc_id") -> DataFrame:
-    """``key``, ``ids`` (little-endian unsigned 32-bit) and ``file`` of every document in the files."""
+def _read_files(spark: SparkSession, folder: str, key: str, value: Callable[[np.ndarray], object], kind: pa.DataType, form: str) -> DataFrame:
+    """``key``, ``file``, ``n_tokens`` and what ``value`` makes of the ids of every document in the files."""
     table = spark.read.parquet(f"{folder}/ranks").select("id", "rank").toPandas().sort_values("rank")
     id_of = table["id"].to_numpy().astype("<u4")
 
     def run(batches):
         for batch in batches:
-            rows = zip(*(batch.column(i).to_pylist() for i in (1, 2, 3)))
-            ids = [id_of[decode_ranks(control, data, n)].tobytes() for n, control, data in rows]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary()), batch.column(4)], names=[key, "ids", "file"])
+            rows = zip(*(batch.column(i).to_pylist() for i in (2, 3, 4)))
+            found = [value(id_of[decode_ranks(control, data, n)]) for n, control, data in rows]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(found, kind)], names=[key, "file", "n_tokens", form.split()[0]])
 
-    stored = spark.read.parquet(f"{folder}/tokens").select(key, "n_tokens", "control", "data", F.input_file_name().alias("file"))
-    return stored.mapInArrow(run, f"`{key}` {stored.schema[key].dataType.simpleString()}, ids binary, file string")
+    stored = spark.read.parquet(f"{folder}/tokens").select(key, F.input_file_name().alias("file"), "n_tokens", "control", "data")
+    return stored.mapInArrow(run, f"`{key}` {stored.schema[key].dataType.simpleString()}, file string, n_tokens long, {form}")
+
+
+def read_token_files(spark: SparkSession, folder: str, key: str = "doc_id") -> DataFrame:
+    """``key`` and ``ids`` (little-endian unsigned 32-bit) of every document in the files."""
+    return _read_files(spark, folder, key, np.ndarray.tobytes, pa.binary(), "ids binary").select(key, "ids")
 
 
-def token_positions(read: DataFrame, key: str = "doc_id") -> DataFrame:
-    """``key``, ``start``, ``n_tokens`` and ``ids_crc32`` of documents read back from token files.
+def token_positions(spark: SparkSession, folder: str, key: str = "doc_id") -> DataFrame:
+    """``key``, ``start``, ``n_tokens`` and ``ids_crc32`` of every document, as decoded from the files.
 
-    ``start`` counts the ids of all documents before this one. Each file holds a range of keys, so
-    totals are run up inside each file and over one row per file.
+    ``start`` counts the ids of all documents before this one; rows that repeat a key stand in any order.
+    Each file holds a range of keys, so totals are run up inside each file and over one row per file.
     """
-    n = (F.length("ids") / 4).cast("long")
-    sized = cut_lineage(read.select(key, "file", n.alias("n_tokens"), F.crc32("ids").alias("ids_crc32")))
+    sized = cut_lineage(_read_files(spark, folder, key, zlib.crc32, pa.int64(), "ids_crc32 long"))
     before = Window.orderBy("_low").rowsBetween(Window.unboundedPreceding, -1)
     files = sized.groupBy("file").agg(F.min(key).alias("_low"), F.sum("n_tokens").alias("_n"))
     files = files.select("file", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_first"))
@@ -137,4 +147,4 @@ def stored_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all ``documents`` as byte-level BPE ids, read the files back and report what they hold."""
     folder = fresh_path(spark, "tokens")
     write_token_files(token_ids(spark.read.parquet(f"{data_dir}/documents.parquet"), "byte_bpe_50k.json"), folder)
-    return token_positions(read_token_files(spark, folder))
+    return token_positions(spark, folder)

@@ -31,18 +31,18 @@ class WordTokenizer:
 
     A space before a visible character always starts a new piece in a byte-level vocabulary, and
     white space never joins pieces in a vocabulary that drops it, so a text's ids are its words'
-    ids in a row. For any other kind of file, whole texts are encoded. Up to ``keep`` words stay
-    cached in a worker process.
+    ids in a row. For any other kind of file, and for texts that hold one of its special tokens,
+    whole texts are encoded. Up to ``keep`` words stay cached in a worker process.
     """
 
     def __init__(self, path: str, keep: int = 600_000):
         self._model = Tokenizer.from_file(path)
-        self._model.encode_special_tokens = True
         self._keep = keep
         self._known: dict[str, bytes] = {}
         self._units: dict[str, bytes] = {}
         self._merges = self._model.model
         settings = json.loads(self._model.to_str())
+        self._special = [token["content"] for token in settings["added_tokens"]]
         split = settings["pre_tokenizer"] or {}
         first = (split.get("pretokenizers") or [split])[0]
         self._split, self._space = None, ""
@@ -57,8 +57,13 @@ class WordTokenizer:
 
     def _encode_unit(self, text: str) -> bytes:
         """Ids of letters or punctuation that the vocabulary takes as one unit."""
-        letters = (text if self._space else text.lower()).encode().decode("latin-1").translate(_BYTE_LETTERS)
-        return array("I", [x.id for x in self._merges.tokenize(letters)]).tobytes()
+        if not self._space:
+            text = text.lower()
+        if text.isascii():
+            letters = text.replace(" ", _BYTE_LETTERS[32])
+        else:
+            letters = text.encode().decode("latin-1").translate(_BYTE_LETTERS)
+        return b"".join([x.id.to_bytes(4, "little") for x in self._merges.tokenize(letters)])
 
     def _learn(self, words: list[str]) -> None:
         """Add new words to the cache; most are a plain word with or without punctuation after it."""
@@ -81,6 +86,11 @@ class WordTokenizer:
         """Each text's ids as little-endian unsigned 32-bit integers."""
         if self._split is None:
             return self._encode(texts)
+        whole = {i for i, text in enumerate(texts) if any(token in text for token in self._special)}
+        if whole:
+            found = iter(self._encode([texts[i] for i in sorted(whole)]))
+            rest = iter(self.encode([text for i, text in enumerate(texts) if i not in whole]))
+            return [next(found if i in whole else rest) for i in range(len(texts))]
         words = [self._split(text) for text in texts]
         if self._space:
             heads = self._encode([w[0] for w in words])
@@ -89,6 +99,7 @@ class WordTokenizer:
             heads = [b""] * len(texts)
         if len(self._known) > self._keep:
             self._known.clear()
+        if len(self._units) > self._keep:
             self._units.clear()
         self._learn(list(set(chain.from_iterable(words)).difference(self._known)))
         ids = self._known.__getitem__

@@ -8,6 +8,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import zlib
 from collections import Counter
 from itertools import combinations
 
@@ -99,6 +100,14 @@ def test_repeated_strings_match_brute_force(docs, texts, empty):
     assert remove_repeats(empty).count() == 0
 
 
+def test_documents_of_one_key_lose_their_own_repeats(spark):
+    a, b = sentence(random.Random(1), 40), sentence(random.Random(2), 40)
+    rows = [(1, a), (1, "short"), (None, b + "!"), (None, b), (2, "alone " + a), (3, "same"), (3, "same")]
+    got = remove_repeats(spark.createDataFrame(rows, "doc int, text string"), 60, "doc")
+    left = sorted((r["doc"] or 0, bytes(r["kept"]).decode()) for r in got.collect())
+    assert left == [(0, ""), (0, "!"), (1, ""), (1, "short"), (2, "alone "), (3, "same"), (3, "same")]
+
+
 def test_suffixes_are_sorted():
     text = bytes(random.Random(1).choice(b"aab\xc3") for _ in range(700)) * 2 + b"\0"
     order = sort_suffixes(np.frombuffer(text, np.uint8), 48)
@@ -131,6 +140,14 @@ def test_copies_of_short_lines_go(spark):
     assert {r["doc_id"]: (r["text"], r["removed_lines"]) for r in got.collect()} == {1: (rows[0][1], 0), 2: ("Read less\n--", 2), 3: ("one two three", 1)}
 
 
+def test_lines_of_repeated_keys_and_clashing_columns(spark):
+    rows = [(1, "one two\nthree four", 7, 8, 9), (1, "five six\none two", 7, 8, 9), (None, "nine", 7, 8, 9), (2, "nine\nten", 7, 8, 9), (2, "nine\nten", 7, 8, 9)]
+    got = remove_repeated_lines(spark.createDataFrame(rows, "doc long, text string, gone int, left int, given int"), key="doc")
+    assert got.columns == ["doc", "text", "gone", "left", "given", "removed_lines"]
+    found = [(r["doc"], r["removed_lines"], r["gone"] + r["left"] + r["given"]) for r in got.collect()]
+    assert sorted(found, key=str) == [(1, 0, 24), (1, 1, 24), (2, 1, 24), (2, 1, 24), (None, 0, 24)]
+
+
 def test_leaks_survive_substituted_words(spark, docs, empty):
     rng = random.Random(8)
     items = [(i, sentence(rng, 30)) for i in range(5)] + [(5, None), (6, "too short"), (7, "")]
@@ -178,7 +195,6 @@ def test_cached_words_encode_like_whole_texts(name):
     made = ["".join(rng.choice(parts) for _ in range(rng.randint(0, 25))) for _ in range(3000)]
     ours = load_tokenizer(name)
     theirs = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], name))
-    theirs.encode_special_tokens = True
     want = [np.array(x.ids, "<u4").tobytes() for x in theirs.encode_batch(made, add_special_tokens=False)]
     assert ours.encode(made) == want
 
@@ -194,8 +210,9 @@ def test_token_files_round_trip(spark, docs, texts, empty):
     wanted = {r["doc_id"]: bytes(r["ids"]) for r in ids.collect()}
     assert {r["doc_id"]: bytes(r["ids"]) for r in back.collect()} == wanted
     start = 0
-    for r in token_positions(back).orderBy("doc_id").collect():
-        assert (r["start"], r["n_tokens"]) == (start, len(wanted[r["doc_id"]]) // 4)
+    for r in token_positions(spark, folder).orderBy("doc_id").collect():
+        ids = wanted[r["doc_id"]]
+        assert (r["start"], r["n_tokens"], r["ids_crc32"]) == (start, len(ids) // 4, zlib.crc32(ids))
         start += r["n_tokens"]
     write_token_files(token_ids(empty, "byte_bpe_50k.json"), f"{folder}-none")
     assert read_token_files(spark, f"{folder}-none").count() == 0
@@ -215,6 +232,9 @@ def test_packing_fills_sequences_without_gaps(docs, empty):
         plain.append((256 if room is None else room) - n)
     assert max(ends.values()) <= 256 and len(ends) <= len(plain)
     assert pack_pieces(document_pieces(empty, "word_bpe_49k.json")).count() == 0
+    again = pack_pieces(pack_pieces(document_pieces(docs, "word_bpe_49k.json", 256), 256).withColumn("number", F.lit("x")), 256)
+    assert again.columns == ["doc_id", "piece", "start", "length", "ids", "number", "sequence_id", "offset"]
+    assert again.count() == len(rows)
     exact = plan_sequences({7: 4, 2: 2, 1: 4, 3: 2}, 10)
     assert (exact["sequence"] + exact["times"]).max() == 5  # 42 ids
 
@@ -272,6 +292,14 @@ def test_names_do_not_hide_the_article(page):
     assert page_blocks(page.format(article)) == (["The whole story."], True)
 
 
+def test_names_that_only_mention_a_sidebar_hide_nothing():
+    page = (
+        '<div class="page with-sidebar"><article>Short story.<div class="related-work">Earlier work</div>'
+        '<ul class="social-history"><li>1901</ul><div class="site-footer">Legal</div></article></div><p>A much longer text stands after it.</p>'
+    )
+    assert page_blocks(page) == (["Short story.", "Earlier work", "1901"], True)
+
+
 def test_teasers_do_not_replace_the_text():
     page = '<div>All of the text is here.</div><aside><article>Other</article></aside>'
     assert page_blocks(page) == (["All of the text is here."], False)
