@@ -49,7 +49,7 @@ def _benchmark_seeds(items: DataFrame, key: str, text: str, min_words: int, shar
 
     def run(batches):
         for batch in batches:
-            for first, block in text_blocks(batch.column(1).to_pylist()):
+            for first, block in text_blocks(batch.column(1)):
                 words, starts = hash_words(block)
                 each = [words[a:b] for a, b in zip(starts, starts[1:])]
                 seeds = [[np.zeros(0, np.uint64), *(_seeds(w, m) for m in _item_masks(len(w), min_words, share))] for w in each]
@@ -68,7 +68,7 @@ def _regions(docs: DataFrame, known: bytes, masks: list[str], key: str, text: st
         table = unpack_filter(known)
         for batch in batches:
             keys, out = batch.column(0), []
-            for first, block in text_blocks(batch.column(1).to_pylist()):
+            for first, block in text_blocks(batch.column(1)):
                 words, starts = hash_words(block)
                 hits = []
                 for mask in masks:

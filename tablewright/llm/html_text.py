@@ -151,7 +151,7 @@ def _repeated_places(plain: DataFrame, run: int) -> DataFrame:
         def read(batches):
             table = None if known is None else unpack_filter(known)
             for batch in batches:
-                for start, block in text_blocks(batch.column(2).to_pylist()):
+                for start, block in text_blocks(batch.column(2)):
                     page, place, hashes = word_runs(block, run)
                     host = batch.column(1).to_numpy()[start + page].view(np.uint64)
                     hashes = mix(hashes + host)  # equal runs of two hosts differ
@@ -181,7 +181,7 @@ def extract_text(
 
     def read(batches):
         for batch in batches:
-            for first, block in text_blocks(batch.column(2).to_pylist()):
+            for first, block in text_blocks(batch.column(2)):
                 found = [page_blocks(p) for p in block]
                 own = [batch.column(i).slice(first, len(block)) for i in (0, 1)]
                 rest = [pa.array([b for b, _ in found], pa.list_(pa.string())), pa.array([m for _, m in found])]

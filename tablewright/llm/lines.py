@@ -30,7 +30,7 @@ def _word_rarity(docs: DataFrame, text: str) -> np.ndarray:
     def run(batches):
         seen = np.zeros(1 << _COUNTERS, np.int64)
         for batch in batches:
-            for _, block in text_blocks(batch.column(0).to_pylist()):
+            for _, block in text_blocks(batch.column(0)):
                 seen += np.bincount((hash_words(block)[0] >> np.uint64(64 - _COUNTERS)).astype(np.int64), minlength=len(seen))
         rows = seen.reshape(-1, len(eight))
         yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(rows))), *map(pa.array, rows.T)], names=["row", *eight])
@@ -195,7 +195,7 @@ def remove_repeated_lines(docs: DataFrame, share: float = 0.8, key: str = "doc_i
 
     def read(batches):
         for batch in batches:
-            for start, block in text_blocks(batch.column(1).to_pylist()):
+            for start, block in text_blocks(batch.column(1)):
                 sets = WordSets(block, rarity)
                 counts = np.array([t.count("\n") + 1 for t in block])
                 doc = np.repeat(np.arange(len(block)), counts)
@@ -238,7 +238,7 @@ def remove_repeated_lines(docs: DataFrame, share: float = 0.8, key: str = "doc_i
     def fetch(batches):
         table = unpack_filter(known)
         for batch in batches:
-            for _, block in text_blocks(batch.column(0).to_pylist()):
+            for _, block in text_blocks(batch.column(0)):
                 sets = WordSets(block, rarity)
                 at = passing(table, sets.id)
                 at = at[np.unique(sets.id[at], return_index=True)[1]]

@@ -79,7 +79,7 @@ def signatures(docs: DataFrame, words: int, key: str, text: str) -> DataFrame:
 
     def run(batches):
         for batch in batches:
-            for start, block in text_blocks(batch.column(1).to_pylist()):
+            for start, block in text_blocks(batch.column(1)):
                 sets = shingle_sets(block, words)
                 full = [s for s in sets if len(s)]
                 low, bands = [], []
@@ -154,7 +154,7 @@ def confirmed_links(docs: DataFrame, groups: DataFrame, words: int, percent: int
     def sets(batches):
         seen = set()
         for batch in batches:
-            for start, block_texts in text_blocks(batch.column("text").to_pylist()):
+            for start, block_texts in text_blocks(batch.column("text")):
                 named = zip(batch.column("node").to_pylist()[start:], batch.column("meet").to_pylist()[start:])
                 found = [(s, n, m) for s, (n, m) in zip(shingle_sets(block_texts, words), named) if len(s)]
                 found = [(s, n, m) for s, n, m in found if set_id(s) == n and (n, m) not in seen]

@@ -19,6 +19,10 @@ from tablewright.llm.words import text_blocks
 from tablewright.session import cut_lineage
 
 
+#: Worker processes outlive a job, so a small cache leaves memory to the jobs that follow.
+CACHED_WORDS = 300_000
+
+
 def document_pieces(
     docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id: int = 0, key: str = "doc_id", text: str = "text"
 ) -> DataFrame:
@@ -31,10 +35,10 @@ def document_pieces(
     names = [key, "piece", "start", "length", "ids"]
 
     def run(batches):
-        encode = load_tokenizer(tokenizer).encode
+        encode = load_tokenizer(tokenizer, CACHED_WORDS).encode
         for batch in batches:
             keys = batch.column(0)
-            for first, block in text_blocks(batch.column(1).to_pylist()):
+            for first, block in text_blocks(batch.column(1)):
                 row, start, ids = [], [], []
                 for i, raw in enumerate(encode(block)):
                     raw += end

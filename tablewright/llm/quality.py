@@ -65,7 +65,7 @@ def fact_numbers(texts: list[str], langs: list, sources: list, distinct: np.ndar
 def _blocks(text: pa.Array, lang: pa.Array, source: pa.Array):
     """Word numbers, their counts and fact numbers for consecutive parts of a batch; nulls count as empty."""
     langs, sources = lang.to_pylist(), source.to_pylist()
-    for start, block in text_blocks(text.to_pylist(), 300_000):
+    for start, block in text_blocks(text, 300_000):
         numbers, distinct, words = word_numbers(block)
         end = start + len(block)
         yield numbers, distinct, fact_numbers(block, langs[start:end], sources[start:end], distinct, words)
@@ -73,9 +73,9 @@ def _blocks(text: pa.Array, lang: pa.Array, source: pa.Array):
 
 def features(text: pa.Array, lang: pa.Array, source: pa.Array) -> pa.Array:
     """Both views of whole texts."""
-    words, sizes, facts = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros((0, 9), np.int64)]
+    words, sizes, facts = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)], [np.zeros((0, 9), np.int64)]
     for numbers, distinct, rows in _blocks(text, lang, source):
-        words.append(numbers), sizes.append(distinct), facts.append(rows)
+        words.append(numbers.astype(np.int32)), sizes.append(distinct), facts.append(rows)
     lists = lambda values, size: pa.ListArray.from_arrays(
         pa.array(np.append(0, np.cumsum(size)), pa.int32()), pa.array(values, pa.int32())
     )

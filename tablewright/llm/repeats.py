@@ -138,7 +138,7 @@ def _spans(docs: DataFrame, length: int, key: str, text: str) -> DataFrame:
 
     def places(batches):
         for batch in batches:
-            for start, block in text_blocks(batch.column(1).to_pylist()):
+            for start, block in text_blocks(batch.column(1)):
                 doc, first, last, anchor, content = neighbourhoods([t.encode() for t in block], length)
                 columns = [first, last, anchor.view(np.int64), content.view(np.int64)]
                 yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(start + doc)), *map(pa.array, columns)], names=["doc", "first", "last", "anchor", "content"])
@@ -164,7 +164,7 @@ def _spans(docs: DataFrame, length: int, key: str, text: str) -> DataFrame:
     def contexts(batches):
         table = unpack_filter(known)
         for batch in batches:
-            for start, block in text_blocks(batch.column(1).to_pylist()):
+            for start, block in text_blocks(batch.column(1)):
                 raw = [t.encode() for t in block]
                 doc, first, last, anchor, content = neighbourhoods(raw, length)
                 at = passing(table, anchor)

@@ -61,7 +61,7 @@ def fingerprints(docs: DataFrame, words: int = 3, key: str = "doc_id", text: str
     def run(batches):
         for batch in batches:
             values = []
-            for _, block in text_blocks(batch.column(1).to_pylist()):
+            for _, block in text_blocks(batch.column(1)):
                 each = [shingle_hashes(t, words) for t in block]
                 flat = np.fromiter((h for hs in each for h in hs), np.uint64, sum(map(len, each)))
                 values.append(majority_bits(flat, np.array([len(hs) for hs in each])))

@@ -36,7 +36,7 @@ def word_counts(docs: DataFrame, text: str = "text", held: int = 500_000) -> Dat
     def run(batches):
         found: Counter = Counter()
         for batch in batches:
-            for _, block in text_blocks(batch.column(0).to_pylist()):
+            for _, block in text_blocks(batch.column(0)):
                 for one in block:
                     found.update(LETTERS.findall(one.encode().lower().decode()))
                 if len(found) > held:

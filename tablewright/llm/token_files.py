@@ -53,7 +53,7 @@ def token_ids(docs: DataFrame, tokenizer: str, end_id: int = 0, key: str = "doc_
     def run(batches):
         encode = load_tokenizer(tokenizer).encode
         for batch in batches:
-            for first, block in text_blocks(batch.column(1).to_pylist()):
+            for first, block in text_blocks(batch.column(1)):
                 ids = pa.array([x + end for x in encode(block)], pa.binary())
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(block)), ids], names=[key, "ids"])
 

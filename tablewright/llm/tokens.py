@@ -107,11 +107,11 @@ class WordTokenizer:
 
 
 @lru_cache(maxsize=4)
-def load_tokenizer(path: str) -> WordTokenizer:
-    """The tokenizer of a file, kept for the life of the process.
+def load_tokenizer(path: str, keep: int = 600_000) -> WordTokenizer:
+    """The tokenizer of a file with a cache of ``keep`` words, kept for the life of the process.
 
     A relative path is looked up in the folder that the environment variable TOKENIZER_DIR names
     in the process that encodes.
     """
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return WordTokenizer(os.path.join(os.environ.get("TOKENIZER_DIR", ""), path))
+    return WordTokenizer(os.path.join(os.environ.get("TOKENIZER_DIR", ""), path), keep)
