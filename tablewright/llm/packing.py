@@ -20,7 +20,7 @@ from tablewright.session import cut_lineage
 
 
 #: Worker processes outlive a job, so a small cache leaves memory to the jobs that follow.
-CACHED_WORDS = 300_000
+CACHED_WORDS = 150_000
 
 
 def document_pieces(

@@ -69,7 +69,7 @@ def _hash_runs(buf: np.ndarray, begins: np.ndarray) -> tuple[np.ndarray, np.ndar
     return mix(rolling_sums(buf)(first, last)), np.searchsorted(first, begins)
 
 
-def text_blocks(texts: pa.Array, limit: int = 2_000_000) -> Iterator[tuple[int, list[str]]]:
+def text_blocks(texts: pa.Array, limit: int = 500_000) -> Iterator[tuple[int, list[str]]]:
     """Consecutive texts in blocks of about ``limit`` characters, each with its first position.
 
     A longer text makes a block of its own; a missing text counts as empty.
