@@ -21,9 +21,31 @@ from pyspark.sql import functions as F
 from tablewright.session import cut_lineage
 
 GIBIBYTE = 1 << 30
+OPEN_FILES = 128
+ROW_GROUP_BYTES = 8 << 20
 NULL_PARTITION_DIR = "__HIVE_DEFAULT_PARTITION__"
 
 
+def write_by_value(df: DataFrame, path: str, cols: Sequence[str], mode: str = "errorifexists") -> str:
+    """Writes each task's rows to one file per value of ``cols``, without sorting them by value first.
+
+    Sorting would hold all rows of a task in memory, and a hot value or a fixed number of tasks makes
+    these grow with the table. Instead a task keeps a file open for each of its values; only if there
+    are more than ``OPEN_FILES`` does it sort the rows that remain. Small row groups bound what the
+    open files buffer."""
+    conf, key = df.sparkSession.conf, "spark.sql.maxConcurrentOutputFileWriters"
+    before = conf.get(key, None)
+    conf.set(key, str(OPEN_FILES))
+    try:
+        df.write.mode(mode).option("parquet.block.size", ROW_GROUP_BYTES).partitionBy(*cols).parquet(path)
+    finally:
+        if before is None:
+            conf.unset(key)
+        else:
+            conf.set(key, before)
+    return path
+
+
 def write_partitioned(df: DataFrame, path: str, cols: Sequence[str], mode: str = "errorifexists") -> str:
     """One data file per partition value: rows are hash-partitioned by ``cols`` first."""
     df.repartition(*cols).write.mode(mode).partitionBy(*cols).parquet(path)

@@ -24,6 +24,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewright.tables.layout import write_by_value
+
 COMMIT_SCHEMA = "committed_at TIMESTAMP, batch_id STRING, location STRING, version INT"
 
 _WRITTEN: set[str] = set()
@@ -90,11 +92,11 @@ def write_snapshot(
         raise FileExistsError(f"table at {root} already exists (version {current})")
     version = 0 if current is None else current + 1
     out = df.repartition(num_files) if num_files else df
-    writer = out.write.mode("errorifexists")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
     location = _attempt_path(root, version)
-    writer.parquet(location)
+    if partition_by:
+        write_by_value(out, location, partition_by)
+    else:
+        out.write.mode("errorifexists").parquet(location)
     _WRITTEN.add(location)
     commit = spark.range(1).select(
         F.current_timestamp().alias("committed_at"),
