@@ -54,8 +54,7 @@ def write_partitioned(df: DataFrame, path: str, cols: Sequence[str], mode: str =
 
 def write_round_robin(df: DataFrame, path: str, cols: Sequence[str], n: int = 5, mode: str = "errorifexists") -> str:
     """Rows spread evenly over ``n`` tasks regardless of content; up to ``n`` files per value."""
-    df.repartition(n).write.mode(mode).partitionBy(*cols).parquet(path)
-    return path
+    return write_by_value(df.repartition(n), path, cols, mode)
 
 
 def stable_salt(df: DataFrame, buckets: int):

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from helpers import same_rows
 from tablewright.session import fresh_path
+from tablewright.tables import layout
 from tablewright.tables.snapshots import read_latest, write_snapshot
 from tablewright.tables.upkeep import compact
 
@@ -36,3 +37,9 @@ def test_compaction_by_value_writes_without_sorting(spark):
     plans = write_plans(spark, lambda: compact(spark, root, partition_by=["place"], schema=SCHEMA))
     assert plans and not any("Sort" in p for p in plans)
     assert same_rows(read_latest(spark, root, SCHEMA).collect(), placed_rows(spark).collect())
+
+
+def test_round_robin_write_does_not_sort(spark):
+    path = fresh_path(spark, "round-robin")
+    plans = write_plans(spark, lambda: layout.write_round_robin(placed_rows(spark), path, ["place"], 5))
+    assert plans and not any("Sort" in p for p in plans)
