@@ -48,8 +48,7 @@ def write_by_value(df: DataFrame, path: str, cols: Sequence[str], mode: str = "e
 
 def write_partitioned(df: DataFrame, path: str, cols: Sequence[str], mode: str = "errorifexists") -> str:
     """One data file per partition value: rows are hash-partitioned by ``cols`` first."""
-    df.repartition(*cols).write.mode(mode).partitionBy(*cols).parquet(path)
-    return path
+    return write_by_value(df.repartition(*cols), path, cols, mode)
 
 
 def write_round_robin(df: DataFrame, path: str, cols: Sequence[str], n: int = 5, mode: str = "errorifexists") -> str:
@@ -67,8 +66,7 @@ def write_salted(
 ) -> str:
     """Each partition value spread over at most ``max_files`` files by a stable salt."""
     salted = df.withColumn("__salt", stable_salt(df, max_files))
-    salted.repartition(*cols, "__salt").drop("__salt").write.mode(mode).partitionBy(*cols).parquet(path)
-    return path
+    return write_by_value(salted.repartition(*cols, "__salt").drop("__salt"), path, cols, mode)
 
 
 def _unescape_partition_value(raw):

@@ -43,3 +43,9 @@ def test_round_robin_write_does_not_sort(spark):
     path = fresh_path(spark, "round-robin")
     plans = write_plans(spark, lambda: layout.write_round_robin(placed_rows(spark), path, ["place"], 5))
     assert plans and not any("Sort" in p for p in plans)
+
+
+def test_partitioned_write_does_not_sort(spark):
+    path = fresh_path(spark, "partitioned")
+    plans = write_plans(spark, lambda: layout.write_partitioned(placed_rows(spark), path, ["place"]))
+    assert plans and not any("Sort" in p for p in plans)
