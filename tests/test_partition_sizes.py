@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
 from helpers import same_rows
@@ -49,3 +50,13 @@ def test_partitioned_write_does_not_sort(spark):
     path = fresh_path(spark, "partitioned")
     plans = write_plans(spark, lambda: layout.write_partitioned(placed_rows(spark), path, ["place"]))
     assert plans and not any("Sort" in p for p in plans)
+
+
+@pytest.mark.parametrize("open_files", [1, 3, 128])
+def test_one_file_per_value_however_many_are_open(spark, monkeypatch, open_files):
+    monkeypatch.setattr(layout, "OPEN_FILES", open_files)
+    path = layout.write_partitioned(placed_rows(spark).coalesce(1), fresh_path(spark, "open-files"), ["place"])
+    files = layout.file_inventory(spark, path, ["place"])
+    assert sorted(str(r["place"]) for r in files.collect()) == ["None", *(f"p {i}" for i in range(1, 7))]
+    assert same_rows(spark.read.schema(SCHEMA).parquet(path).collect(), placed_rows(spark).collect())
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", None) in (None, "0")
