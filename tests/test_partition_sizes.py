@@ -60,3 +60,15 @@ def test_one_file_per_value_however_many_are_open(spark, monkeypatch, open_files
     assert sorted(str(r["place"]) for r in files.collect()) == ["None", *(f"p {i}" for i in range(1, 7))]
     assert same_rows(spark.read.schema(SCHEMA).parquet(path).collect(), placed_rows(spark).collect())
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", None) in (None, "0")
+
+
+def test_file_count_of_a_table_written_without_sorting(spark):
+    path, counted = fresh_path(spark, "counted"), []
+
+    def job():
+        layout.write_partitioned(placed_rows(spark), path, ["place"])
+        counted.extend(layout.target_file_count(layout.file_inventory(spark, path), target_bytes=1000).collect())
+
+    assert not any("Sort" in p for p in write_plans(spark, job))
+    total = sum(r["size_bytes"] for r in layout.file_inventory(spark, path).collect())
+    assert [tuple(r) for r in counted] == [(total, max(1, total // 1000))]
