@@ -42,8 +42,8 @@ def compact_to_size(spark: SparkSession, root: str, col: str, schema, target_byt
     asks for: max(1, floor(bytes / ``target_bytes``)), each with an equal share of the rows.
 
     A row's place among the rows of its value is known from its file and its position there, so the
-    rows are shuffled once, each file's rows to a task of their own. Only the total number of files
-    reaches Spark's driver, and only counts per file and per value are ranked."""
+    rows are shuffled once, each file's rows to a task of their own. The list of old files, with one row
+    for each, goes to every task; only counts per file and per value are ranked."""
     current = read_latest(spark, root, schema)
     located = current.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_row"))
     files = current.groupBy(col, F.col("_metadata.file_path").alias("_file"), F.col("_metadata.file_size").alias("_bytes")).agg(
@@ -63,7 +63,8 @@ def compact_to_size(spark: SparkSession, root: str, col: str, schema, target_byt
     shares = files.join(first, F.col(col).eqNullSafe(F.col("_value"))).drop(col, "_value")
     total = values.agg(F.coalesce(F.sum("_files"), F.lit(1))).first()[0]
     place = F.call_function("div", (F.col("_before") + F.col("_row")) * F.col("_files"), F.col("_rows"))
-    placed = located.join(shares, "_file").repartitionById(total, (F.col("_first") + place).cast("int"))
+    target = (F.col("_first") + place).cast("int").alias("_target")
+    placed = located.join(F.broadcast(shares), "_file").select(*current.columns, target).repartitionById(total, "_target")
     return write_snapshot(placed.select(*current.columns), root, mode="overwrite", partition_by=[col])
 
 

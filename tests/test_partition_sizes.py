@@ -9,7 +9,7 @@ from helpers import same_rows
 from tablewright.session import fresh_path
 from tablewright.tables import layout
 from tablewright.tables.snapshots import read_latest, write_snapshot
-from tablewright.tables.upkeep import compact
+from tablewright.tables.upkeep import compact, compact_to_size
 
 SCHEMA = "id BIGINT, place STRING"
 
@@ -72,3 +72,16 @@ def test_file_count_of_a_table_written_without_sorting(spark):
     assert not any("Sort" in p for p in write_plans(spark, job))
     total = sum(r["size_bytes"] for r in layout.file_inventory(spark, path).collect())
     assert [tuple(r) for r in counted] == [(total, max(1, total // 1000))]
+
+
+def test_compaction_to_size_shuffles_rows_once(spark):
+    root = fresh_path(spark, "sized")
+    write_snapshot(placed_rows(spark), root, partition_by=["place"], num_files=5)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plans = write_plans(spark, lambda: compact_to_size(spark, root, "place", SCHEMA))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert plans and not any("hashpartitioning(_file" in p for p in plans)
+    assert same_rows(read_latest(spark, root, SCHEMA).collect(), placed_rows(spark).collect())
