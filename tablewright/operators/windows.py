@@ -194,7 +194,12 @@ def previous_in_order(
 
 
 def sessions(
-    df: DataFrame, key: str, time_col: str, gap_seconds: float, bucket_seconds: int = 86400
+    df: DataFrame,
+    key: str,
+    time_col: str,
+    gap_seconds: float,
+    bucket_seconds: int = 86400,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Splits each key's rows, in ``time_col`` order, into sessions wherever the time since
     the previous row exceeds ``gap_seconds``; returns one row per session: key,
@@ -204,12 +209,15 @@ def sessions(
     Like :func:`previous_in_order`, no key is sorted whole: rows are joined to sessions
     within (key, time bucket) groups, and only those partial sessions, at most one per gap
     length and bucket, are put in order per key to join up the ones that cross a bucket.
+    ``partitions`` fixes the number of shuffle partitions; Spark chooses it when omitted.
     """
     micros = epoch_micros(F.col(time_col))
     span = F.lit(bucket_seconds * 1_000_000)
     slotted = df.select(
         F.col(key), F.col(time_col).alias("__at"), F.call_function("div", micros - F.pmod(micros, span), span).alias("__slot")
     )
+    if partitions:
+        slotted = slotted.repartition(partitions, key, "__slot")
 
     def begins(last: Column, now: Column) -> Column:
         return last.isNull() | (seconds_between(last, now) > gap_seconds)
@@ -222,6 +230,8 @@ def sessions(
         .groupBy(key, "__slot", "__part")
         .agg(F.max("__at").alias("__end"), F.count(F.lit(1)).alias("__n"))
     )
+    if partitions:
+        partial = partial.repartition(partitions, key)
     across = Window.partitionBy(key).orderBy(F.col("__part").asc_nulls_first())
     earlier = across.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return (

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tablewright.functions.dates import micros_between, seconds_between
 from tablewright.operators.aggregates import distinct_rows, pivot_count
+from tablewright.operators.partitions import partition_count
 from tablewright.operators.ranking import dense_top_k, top_k_by_count, top_k_distinct
 from tablewright.operators.windows import previous_in_order, sessions
 from tablewright.plans.tables import SCHEMAS, load
@@ -201,10 +202,9 @@ def viewer_sessions(spark: SparkSession, data_dir: str, gap_seconds: float = SES
     """Each viewer's distinct views split into sessions wherever more than ``gap_seconds``
     (30 minutes) pass between consecutive views; one row per session with its first and
     last view time and number of views."""
-    views = distinct_views(load(spark, data_dir, "show_views"), ["viewer", "viewed_at"]).where(
-        F.col("viewer").isNotNull()
-    )
-    out = sessions(views, "viewer", "viewed_at", gap_seconds)
+    stored = load(spark, data_dir, "show_views")
+    views = distinct_views(stored, ["viewer", "viewed_at"]).where(F.col("viewer").isNotNull())
+    out = sessions(views, "viewer", "viewed_at", gap_seconds, partitions=partition_count(stored))
     return out.select("viewer", "session_start", "session_end", F.col("n_rows").alias("n_views"))
 
 

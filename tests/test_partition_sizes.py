@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from helpers import same_rows
+from tablewright.operators.partitions import partition_count
+from tablewright.operators.windows import sessions
 from tablewright.session import fresh_path
 from tablewright.tables import layout
 from tablewright.tables.snapshots import read_latest, write_snapshot
@@ -85,3 +87,14 @@ def test_compaction_to_size_shuffles_rows_once(spark):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     assert plans and not any("hashpartitioning(_file" in p for p in plans)
     assert same_rows(read_latest(spark, root, SCHEMA).collect(), placed_rows(spark).collect())
+
+
+def test_sessions_use_the_given_number_of_partitions(spark):
+    views = spark.range(300).select(
+        F.concat(F.lit("v"), (F.col("id") % 9).cast("string")).alias("who"),
+        F.timestamp_seconds(F.col("id") * 400).cast("timestamp_ntz").alias("at"),
+    )
+    assert partition_count(views, 10) == 30
+    spread = sessions(views, "who", "at", 1800, partitions=30)
+    assert spread.rdd.getNumPartitions() == 30
+    assert same_rows(spread.collect(), sessions(views, "who", "at", 1800).collect())
