@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tablewright.operators.partitions import partition_count
+from tablewright.session import cut_lineage
+
 
 def as_of(
     history: DataFrame, when, effective: str = "effective_date", end: str = "end_date"
@@ -113,12 +116,18 @@ def backfill_late(history: DataFrame, updates: DataFrame) -> tuple[DataFrame, Da
     holds until the next one known. Nothing changes if the address was already valid then. ``updates``
     holds one row per customer. Customers with several current rows or overlapping periods stay as
     they are. Returns (new history, late updates skipped for such customers).
+
+    The late updates are stored once checked, so that the checks and the placing, which group and sort
+    the history by customer several times, do not share the memory of one task.
     """
+    history = history.repartition(partition_count(history), "customer_id")
     since = history.where(F.col("current")).groupBy("customer_id").agg(F.max("effective_date").alias("_since"))
     late = updates.join(since, "customer_id").where(F.col("effective_date") < F.col("_since")).drop("_since")
     faulty = history_checks(history).where((F.col("n_current") > 1) | (F.col("n_overlaps") > 0)).select("customer_id")
-    skipped = late.join(faulty, "customer_id", "left_semi")
-    placed = late.join(faulty, "customer_id", "left_anti").select(
+    checked = late.join(faulty.withColumn("_faulty", F.lit(True)), "customer_id", "left")
+    checked = cut_lineage(checked, "late-updates")
+    skipped = checked.where("_faulty").drop("_faulty")
+    placed = checked.where(F.col("_faulty").isNull()).select(
         "customer_id", F.struct(F.col("address"), F.col("effective_date").alias("day")).alias("_late")
     )
     start, end, day = F.col("effective_date"), F.col("end_date"), F.col("_late.day")

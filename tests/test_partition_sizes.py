@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from helpers import same_rows
+from tablewright.operators.history import backfill_late
 from tablewright.operators.partitions import partition_count
 from tablewright.operators.windows import sessions
 from tablewright.session import fresh_path
@@ -98,3 +99,15 @@ def test_sessions_use_the_given_number_of_partitions(spark):
     spread = sessions(views, "who", "at", 1800, partitions=30)
     assert spread.rdd.getNumPartitions() == 30
     assert same_rows(spread.collect(), sessions(views, "who", "at", 1800).collect())
+
+
+def test_late_updates_are_placed_in_as_many_partitions_as_the_history_needs(spark, monkeypatch):
+    monkeypatch.setattr("tablewright.operators.history.partition_count", lambda rows: 30, raising=False)
+    history = spark.sql(
+        "SELECT id AS customer_id, 'new' AS address, true AS current, DATE'2024-05-01' AS effective_date, "
+        "CAST(NULL AS DATE) AS end_date FROM range(50)"
+    )
+    updates = spark.sql("SELECT id AS customer_id, 'old' AS address, DATE'2024-02-01' AS effective_date FROM range(20)")
+    filled, skipped = backfill_late(history, updates)
+    assert filled.rdd.getNumPartitions() >= 30
+    assert filled.count() == 70 and skipped.count() == 0
