@@ -32,13 +32,15 @@ class WordTokenizer:
     A space before a visible character always starts a new piece in a byte-level vocabulary, and
     white space never joins pieces in a vocabulary that drops it, so a text's ids are its words'
     ids in a row. For any other kind of file, and for texts that hold one of its special tokens,
-    whole texts are encoded. Up to ``keep`` words stay cached in a worker process.
+    whole texts are encoded. About ``keep`` words stay cached in a worker process; when there are more,
+    those that came up again stay, because most of the others are rare and will not.
     """
 
     def __init__(self, path: str, keep: int = 600_000):
         self._model = Tokenizer.from_file(path)
         self._keep = keep
         self._known: dict[str, bytes] = {}
+        self._again: set[str] = set()
         self._units: dict[str, bytes] = {}
         self._merges = self._model.model
         settings = json.loads(self._model.to_str())
@@ -48,8 +50,9 @@ class WordTokenizer:
         self._split, self._space = None, ""
         if split.get("type") == "ByteLevel" and split["use_regex"] and not split["add_prefix_space"] and not settings["normalizer"]:
             self._split, self._space = _BEFORE_WORD.split, " "
+            self._line_break = self._encode(["\n"])[0]
         elif first.get("type") == "Split" and first["behavior"] == "Removed" and first["invert"]:
-            self._split = lambda text: text.split(" ")
+            self._split = lambda text: text.replace("\n", " ").split(" ")
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self._model.encode_batch_fast(texts, add_special_tokens=False)
@@ -57,29 +60,40 @@ class WordTokenizer:
 
     def _encode_unit(self, text: str) -> bytes:
         """Ids of letters or punctuation that the vocabulary takes as one unit."""
-        if not self._space:
-            text = text.lower()
         if text.isascii():
             letters = text.replace(" ", _BYTE_LETTERS[32])
         else:
             letters = text.encode().decode("latin-1").translate(_BYTE_LETTERS)
-        return b"".join([x.id.to_bytes(4, "little") for x in self._merges.tokenize(letters)])
+        return array("I", [x.id for x in self._merges.tokenize(letters)]).tobytes()
+
+    def _encode_plain(self, text: str) -> bytes | None:
+        """Ids of letters with or without punctuation after them; None for any other text."""
+        plain, units = _PLAIN_WORD.fullmatch(text), self._units
+        if not plain:
+            return None
+        ids = b""
+        for unit in plain.groups():
+            if unit:
+                if not self._space:
+                    unit = unit.lower()
+                if unit not in units:
+                    units[unit] = self._encode_unit(unit)
+                ids += units[unit]
+        return ids
 
     def _learn(self, words: list[str]) -> None:
         """Add new words to the cache; most are a plain word with or without punctuation after it."""
-        known, units, odd = self._known, self._units, []
+        known, odd = self._known, []
         for word in words:
-            plain = _PLAIN_WORD.fullmatch(self._space + word)
-            if not plain:
+            ids = self._encode_plain(self._space + word)
+            if ids is None and "\n" in word:
+                # A line break between visible characters is a piece of its own.
+                lines = [self._encode_plain(line) for line in (self._space + word).split("\n")]
+                ids = None if None in lines else self._line_break.join(lines)
+            if ids is None:
                 odd.append(word)
-                continue
-            ids = b""
-            for unit in plain.groups():
-                if unit:
-                    if unit not in units:
-                        units[unit] = self._encode_unit(unit)
-                    ids += units[unit]
-            known[word] = ids
+            else:
+                known[word] = ids
         known.update(zip(odd, self._encode([self._space + w for w in odd])))
 
     def encode(self, texts: list[str]) -> list[bytes]:
@@ -98,10 +112,14 @@ class WordTokenizer:
         else:
             heads = [b""] * len(texts)
         if len(self._known) > self._keep:
-            self._known.clear()
+            self._known = {word: self._known[word] for word in self._again}
+            self._again = set()
         if len(self._units) > self._keep:
             self._units.clear()
-        self._learn(list(set(chain.from_iterable(words)).difference(self._known)))
+        found = set(chain.from_iterable(words))
+        new = found.difference(self._known)
+        self._again |= found - new
+        self._learn(list(new))
         ids = self._known.__getitem__
         return [head + b"".join(map(ids, w)) for head, w in zip(heads, words)]
 

@@ -30,7 +30,7 @@ from tablewright.llm.repeats import remove_repeats, sort_suffixes
 from tablewright.llm.shards import kd_shards
 from tablewright.llm.simhash import near_duplicates
 from tablewright.llm.token_files import decode_ranks, encode_ranks, read_token_files, token_ids, token_positions, write_token_files
-from tablewright.llm.tokens import load_tokenizer
+from tablewright.llm.tokens import WordTokenizer, load_tokenizer
 from tablewright.session import fresh_path
 
 SCHEMA = "doc_id long, text string, lang string, source string, node string, fp string, word string"
@@ -199,6 +199,19 @@ def test_cached_words_encode_like_whole_texts(name):
     assert ours.encode(made) == want
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_recurring_words_are_encoded_once_however_many_rare_ones_pass(name, monkeypatch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], name)
+    ours, theirs, learned = WordTokenizer(path, keep=50), Tokenizer.from_file(path), Counter()
+    learn = ours._learn
+    monkeypatch.setattr(ours, "_learn", lambda words: (learned.update(words), learn(words)))
+    rare = iter(WORDS)
+    for _ in range(8):
+        text = "So common, every time.\nNext LINE\n\nthen \n" + " ".join(next(rare) for _ in range(12)) + " common, every\nNext time"
+        assert np.frombuffer(ours.encode([text])[0], "<u4").tolist() == theirs.encode(text, add_special_tokens=False).ids
+    assert learned["common,"] == learned["every"] == 1
+
+
 def test_token_files_round_trip(spark, docs, texts, empty):
     ranks = np.array([0, 255, 256, 65535, 65536, 1 << 24, (1 << 32) - 1], np.uint32)
     for n in range(len(ranks) + 1):
