@@ -38,7 +38,7 @@ def document_pieces(
         encode = load_tokenizer(tokenizer, CACHED_WORDS).encode
         for batch in batches:
             keys = batch.column(0)
-            for first, block in text_blocks(batch.column(1)):
+            for first, block in text_blocks(batch.column(1), 2_000_000):
                 row, start, ids = [], [], []
                 for i, raw in enumerate(encode(block)):
                     raw += end

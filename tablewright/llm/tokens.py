@@ -7,12 +7,15 @@ import os
 import re
 from array import array
 from functools import lru_cache
-from itertools import chain
 
+import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
-_BEFORE_WORD = re.compile(r" (?=\S)")
-#: A space, Western letters, then punctuation without apostrophes: each run is one unit to the vocabulary.
+#: Bytes that are ASCII white space, and bytes that surely begin or are a visible character.
+_IS_BLANK = np.array([9 <= b <= 13 or b == 32 for b in range(256)])
+_IS_VISIBLE = np.array([33 <= b <= 126 or b >= 0xC3 and b not in (0xE1, 0xE2, 0xE3) for b in range(256)])
+#: Western letters, then punctuation without apostrophes: each run is one unit to the vocabulary.
 _PLAIN_WORD = re.compile(r"( ?[A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+)([!-&(-/:-@\[-`{-~]*)")
 
 
@@ -26,6 +29,25 @@ def _byte_letters() -> list[str]:
 _BYTE_LETTERS = dict(enumerate(_byte_letters()))
 
 
+def word_starts(text: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Places in UTF-8 bytes where a subword never reaches across, in order; ``ends`` are those of the texts.
+
+    White space after a visible character starts a new piece, and so does the last white space before
+    one; a space belongs to the word after it, other white space stands alone.
+    """
+    blank = np.flatnonzero(_IS_BLANK[text])
+    padded = np.append(text, np.zeros(3, np.uint8))
+    before, after = padded[blank - 1], padded[blank + 1]
+    # Dashes and quotation marks share their first byte with some wide spaces.
+    seen = _IS_VISIBLE[after] | (after == 0xE2) & (padded[blank + 3] - np.uint8(0x90) < 0x0F)
+    seen &= ~np.isin(blank, ends - 1)
+    starts = np.zeros(len(text) + 1, bool)
+    starts[0] = starts[ends] = True
+    starts[blank[seen | (before > 32) & (before < 127)]] = True
+    starts[blank[seen & (text[blank] != 32)] + 1] = True
+    return np.flatnonzero(starts)
+
+
 class WordTokenizer:
     """Encodes texts like the tokenizer file does, but asks it for each distinct word only once.
 
@@ -47,12 +69,9 @@ class WordTokenizer:
         self._special = [token["content"] for token in settings["added_tokens"]]
         split = settings["pre_tokenizer"] or {}
         first = (split.get("pretokenizers") or [split])[0]
-        self._split, self._space = None, ""
-        if split.get("type") == "ByteLevel" and split["use_regex"] and not split["add_prefix_space"] and not settings["normalizer"]:
-            self._split, self._space = _BEFORE_WORD.split, " "
-            self._line_break = self._encode(["\n"])[0]
-        elif first.get("type") == "Split" and first["behavior"] == "Removed" and first["invert"]:
-            self._split = lambda text: text.replace("\n", " ").split(" ")
+        #: Whether spaces count, as part of the word after them.
+        self._spaced = split.get("type") == "ByteLevel" and split["use_regex"] and not split["add_prefix_space"] and not settings["normalizer"]
+        self._by_word = self._spaced or first.get("type") == "Split" and first["behavior"] == "Removed" and first["invert"]
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self._model.encode_batch_fast(texts, add_special_tokens=False)
@@ -66,62 +85,55 @@ class WordTokenizer:
             letters = text.encode().decode("latin-1").translate(_BYTE_LETTERS)
         return array("I", [x.id for x in self._merges.tokenize(letters)]).tobytes()
 
-    def _encode_plain(self, text: str) -> bytes | None:
-        """Ids of letters with or without punctuation after them; None for any other text."""
-        plain, units = _PLAIN_WORD.fullmatch(text), self._units
-        if not plain:
-            return None
-        ids = b""
-        for unit in plain.groups():
-            if unit:
-                if not self._space:
-                    unit = unit.lower()
-                if unit not in units:
-                    units[unit] = self._encode_unit(unit)
-                ids += units[unit]
-        return ids
-
     def _learn(self, words: list[str]) -> None:
-        """Add new words to the cache; most are a plain word with or without punctuation after it."""
-        known, odd = self._known, []
+        """Add words that follow a space to the cache; most are letters with or without punctuation after them."""
+        known, units, odd = self._known, self._units, []
         for word in words:
-            ids = self._encode_plain(self._space + word)
-            if ids is None and "\n" in word:
-                # A line break between visible characters is a piece of its own.
-                lines = [self._encode_plain(line) for line in (self._space + word).split("\n")]
-                ids = None if None in lines else self._line_break.join(lines)
+            plain = _PLAIN_WORD.fullmatch(" " + word if self._spaced else word.lower())
+            if not plain:
+                odd.append(" " + word)
+                continue
+            letters, marks = plain.groups()
+            ids = units.get(letters)
             if ids is None:
-                odd.append(word)
-            else:
-                known[word] = ids
-        known.update(zip(odd, self._encode([self._space + w for w in odd])))
+                ids = units[letters] = self._encode_unit(letters)
+            if marks:
+                if marks not in units:
+                    units[marks] = self._encode_unit(marks)
+                ids += units[marks]
+            known[" " + word] = ids
+        known.update(zip(odd, self._encode(odd)))
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers."""
-        if self._split is None:
+        if not self._by_word:
             return self._encode(texts)
         whole = {i for i, text in enumerate(texts) if any(token in text for token in self._special)}
         if whole:
             found = iter(self._encode([texts[i] for i in sorted(whole)]))
             rest = iter(self.encode([text for i, text in enumerate(texts) if i not in whole]))
             return [next(found if i in whole else rest) for i in range(len(texts))]
-        words = [self._split(text) for text in texts]
-        if self._space:
-            heads = self._encode([w[0] for w in words])
-            words = [w[1:] for w in words]
-        else:
-            heads = [b""] * len(texts)
         if len(self._known) > self._keep:
             self._known = {word: self._known[word] for word in self._again}
             self._again = set()
         if len(self._units) > self._keep:
             self._units.clear()
-        found = set(chain.from_iterable(words))
-        new = found.difference(self._known)
-        self._again |= found - new
-        self._learn(list(new))
-        ids = self._known.__getitem__
-        return [head + b"".join(map(ids, w)) for head, w in zip(heads, words)]
+        raw = [text.encode() for text in texts]
+        ends = np.cumsum([0, *map(len, raw)])
+        text = b"".join(raw)
+        starts = word_starts(np.frombuffer(text, np.uint8), ends)
+        words = pa.LargeStringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), pa.py_buffer(text)).dictionary_encode()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        new = [word for word in distinct if word not in self._known]
+        self._again.update(set(distinct).difference(new) if new else distinct)
+        self._learn([word[1:] for word in new if word[0] == " "])
+        others = [word for word in new if word[0] != " "]
+        self._known.update(zip(others, self._encode(others)))
+        ids = pa.array(map(self._known.__getitem__, distinct), pa.large_binary()).take(words.indices)
+        _, places, data = ids.buffers()
+        data = data.to_pybytes() if data else b""
+        bounds = np.frombuffer(places, np.int64)[np.searchsorted(starts, ends)].tolist()
+        return [data[a:b] for a, b in zip(bounds, bounds[1:])]
 
 
 @lru_cache(maxsize=4)

@@ -212,6 +212,18 @@ def test_recurring_words_are_encoded_once_however_many_rare_ones_pass(name, monk
     assert learned["common,"] == learned["every"] == 1
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_words_beside_line_breaks_share_the_ids_of_other_words(name, monkeypatch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], name)
+    ours, theirs, asked = WordTokenizer(path), Tokenizer.from_file(path), Counter()
+    learn = ours._learn
+    monkeypatch.setattr(ours, "_learn", lambda words: (asked.update(words), learn(words)))
+    # Made-up lines: every pair of words meets at a line break, which must not make a new word of each pair.
+    texts = ["\n".join(f"{a} {b}" for b in WORDS[:12]) + "\n\n" for a in WORDS[:12]] + ["", " ", "a  ", "b \u201cc\u201d\u2003d\n"]
+    assert [np.frombuffer(x, "<u4").tolist() for x in ours.encode(texts)] == [theirs.encode(t, add_special_tokens=False).ids for t in texts]
+    assert sum(asked.values()) < 30
+
+
 def test_token_files_round_trip(spark, docs, texts, empty):
     ranks = np.array([0, 255, 256, 65535, 65536, 1 << 24, (1 << 32) - 1], np.uint32)
     for n in range(len(ranks) + 1):
