@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from tablewright.llm.sketch import hash_filter, passing, unpack_filter
 from tablewright.llm.words import hash_line_words, hash_words, mix, text_blocks, whole_groups
-from tablewright.session import cut_lineage
+from tablewright.session import cut_lineage, in_small_batches
 
 #: Words are counted by the leading bits of their hash; a shared counter only makes the order less sharp.
 _COUNTERS = 18
@@ -189,6 +189,7 @@ def remove_repeated_lines(docs: DataFrame, share: float = 0.8, key: str = "doc_i
     one word. Lines without any word stay. A null text stays null, other columns stay as they are. Keys may be
     null or repeat; rows that agree in key and text count as one document, so both keep the same lines.
     """
+    docs = in_small_batches(docs)
     row = F.struct(F.col(key).alias("key"), F.xxhash64(text).alias("text")).alias("doc")
     kind = docs.select(row).schema["doc"].dataType.simpleString()
     rarity = _word_rarity(docs, text)

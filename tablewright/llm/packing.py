@@ -19,7 +19,7 @@ from tablewright.llm.words import text_blocks
 from tablewright.session import cut_lineage
 
 
-#: Worker processes outlive a job, so a small cache leaves memory to the jobs that follow.
+#: Worker processes outlive a job, so the cache is small and emptied after each task.
 CACHED_WORDS = 150_000
 
 
@@ -35,12 +35,12 @@ def document_pieces(
     names = [key, "piece", "start", "length", "ids"]
 
     def run(batches):
-        encode = load_tokenizer(tokenizer, CACHED_WORDS).encode
+        words = load_tokenizer(tokenizer, CACHED_WORDS)
         for batch in batches:
             keys = batch.column(0)
             for first, block in text_blocks(batch.column(1), 2_000_000):
                 row, start, ids = [], [], []
-                for i, raw in enumerate(encode(block)):
+                for i, raw in enumerate(words.encode(block)):
                     raw += end
                     for at in range(0, len(raw), 4 * capacity):
                         row.append(first + i)
@@ -50,6 +50,7 @@ def document_pieces(
                 columns = [keys.take(pa.array(row)), start // capacity, start, [len(x) // 4 for x in ids], ids]
                 types = [keys.type, pa.int32(), pa.int64(), pa.int64(), pa.binary()]
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names=names)
+        words.forget_words()
 
     kind = docs.schema[key].dataType.simpleString()
     return docs.select(key, text).mapInArrow(run, f"`{key}` {kind}, piece int, start long, length long, ids binary")

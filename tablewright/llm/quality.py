@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from tablewright.llm.words import hash_words, text_blocks
-from tablewright.session import cut_lineage, fresh_path
+from tablewright.session import cut_lineage, fresh_path, in_small_batches
 
 #: Bits of a word's number, and how many facts there can be.
 WORD_BITS, FACTS = 18, 4096
@@ -262,6 +262,7 @@ def score_documents(docs: DataFrame, labels: DataFrame, good: Column, reject_bel
     Repeated rows are scored each, and of several labels of one id the lowest counts. If the labels
     do not hold enough good and bad documents to learn from, all scores are null and every document is kept.
     """
+    docs = in_small_batches(docs)
     models = cotrain(docs, labels, good, **fit)
     if models is None:
         none = F.lit(None).cast("double")

@@ -104,6 +104,10 @@ class WordTokenizer:
             known[" " + word] = ids
         known.update(zip(odd, self._encode(odd)))
 
+    def forget_words(self) -> None:
+        """Empty the cache, so that the process has its memory for other work."""
+        self._known, self._again, self._units = {}, set(), {}
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers."""
         if not self._by_word:

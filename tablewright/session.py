@@ -48,3 +48,16 @@ def cut_lineage(df: DataFrame, label: str = "round") -> DataFrame:
     path = fresh_path(spark, label)
     df.write.mode("errorifexists").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def in_small_batches(df: DataFrame, size: str = "8m") -> DataFrame:
+    """``df``, after limiting the batches in which its session hands rows to Python to ``size``.
+
+    Spark's own limit lets batches of whole texts grow to 64 MB, and each running task holds a batch
+    several times over, in Spark and in Python. The limit counts when a query runs, so it stays set for the
+    session; one that the session has already is left as it is.
+    """
+    conf, key = df.sparkSession.conf, "spark.sql.execution.arrow.maxBytesPerBatch"
+    if conf.get(key, None) is None:
+        conf.set(key, size)
+    return df

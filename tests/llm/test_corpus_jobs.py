@@ -13,12 +13,13 @@ from collections import Counter
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tablewright.llm import quality
+from tablewright.llm import packing, quality
 from tablewright.llm.components import component_roots
 from tablewright.llm.decontaminate import contaminated
 from tablewright.llm.html_text import extract_text, page_blocks
@@ -212,6 +213,18 @@ def test_recurring_words_are_encoded_once_however_many_rare_ones_pass(name, monk
     assert learned["common,"] == learned["every"] == 1
 
 
+def test_packing_leaves_no_words_in_memory(monkeypatch, docs):
+    ours, tasks = WordTokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")), []
+    monkeypatch.setattr(packing, "load_tokenizer", lambda *_: ours)
+    monkeypatch.setattr(type(docs), "mapInArrow", lambda rows, run, form: tasks.append(run))
+    packing.document_pieces(docs, "word_bpe_49k.json")
+    batch = pa.RecordBatch.from_pydict({"doc_id": [1, 2], "text": ["some words, some more", None]})
+    sizes = [tasks[0](iter([batch])) for _ in range(2)]
+    sizes = [[n for out in task for n in out.column("length").to_pylist()] for task in sizes]
+    assert sizes[0] == sizes[1] and sizes[0][0] > 1 == sizes[0][1]
+    assert not ours._known and not ours._again and not ours._units
+
+
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
 def test_words_beside_line_breaks_share_the_ids_of_other_words(name, monkeypatch):
     path = os.path.join(os.environ["TOKENIZER_DIR"], name)

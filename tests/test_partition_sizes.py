@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,7 +10,7 @@ from helpers import same_rows
 from tablewright.operators.history import backfill_late
 from tablewright.operators.partitions import partition_count
 from tablewright.operators.windows import sessions
-from tablewright.session import fresh_path
+from tablewright.session import fresh_path, in_small_batches
 from tablewright.tables import layout
 from tablewright.tables.snapshots import read_latest, write_snapshot
 from tablewright.tables.upkeep import compact, compact_to_size
@@ -111,3 +112,26 @@ def test_late_updates_are_placed_in_as_many_partitions_as_the_history_needs(spar
     filled, skipped = backfill_late(history, updates)
     assert filled.rdd.getNumPartitions() >= 30
     assert filled.count() == 70 and skipped.count() == 0
+
+
+def test_long_texts_reach_python_in_small_batches(spark):
+    key = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(key, None)
+    texts = spark.range(0, 400, 1, 1).select(F.repeat(F.lit("long "), 10_000).alias("text"))
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([batch.nbytes])], names=["size"])
+
+    try:
+        spark.conf.unset(key)
+        found = [r["size"] for r in in_small_batches(texts).mapInArrow(sizes, "size long").collect()]
+        assert max(found) < 10_000_000 < sum(found)
+        spark.conf.set(key, "3m")
+        in_small_batches(texts)
+        assert spark.conf.get(key) == "3m"
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
