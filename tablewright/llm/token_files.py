@@ -61,15 +61,16 @@ def token_ids(docs: DataFrame, tokenizer: str, end_id: int = 0, key: str = "doc_
 
 
 def _id_counts(ids: DataFrame) -> DataFrame:
-    """How often each id occurs: counted per batch, then summed over the vocabulary."""
+    """How often each id occurs: counted per task, then summed over the vocabulary."""
 
     def run(batches):
+        n = np.zeros(0, np.int64)
         for batch in batches:
-            if batch.num_rows:
-                seen = np.frombuffer(b"".join(batch.column(0).to_pylist()), "<u4")
-                n = np.bincount(seen)
-                at = np.flatnonzero(n)
-                yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(n[at])], names=["id", "n"])
+            more = np.bincount(np.frombuffer(b"".join(batch.column(0).to_pylist()), "<u4"), minlength=len(n))
+            more[: len(n)] += n
+            n = more
+        at = np.flatnonzero(n)
+        yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(n[at])], names=["id", "n"])
 
     return ids.select("ids").mapInArrow(run, "id long, n long").groupBy("id").agg(F.sum("n").alias("n"))
 

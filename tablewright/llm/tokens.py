@@ -7,6 +7,7 @@ import os
 import re
 from array import array
 from functools import lru_cache
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -128,12 +129,16 @@ class WordTokenizer:
         starts = word_starts(np.frombuffer(text, np.uint8), ends)
         words = pa.LargeStringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), pa.py_buffer(text)).dictionary_encode()
         distinct = words.dictionary.to_numpy(zero_copy_only=False).tolist()
-        new = [word for word in distinct if word not in self._known]
-        self._again.update(set(distinct).difference(new) if new else distinct)
+        found = list(map(self._known.get, distinct))
+        missing = [i for i, ids in enumerate(found) if ids is None]
+        new = [distinct[i] for i in missing]
+        self._again.update(compress(distinct, found))
         self._learn([word[1:] for word in new if word[0] == " "])
         others = [word for word in new if word[0] != " "]
         self._known.update(zip(others, self._encode(others)))
-        ids = pa.array(map(self._known.__getitem__, distinct), pa.large_binary()).take(words.indices)
+        for i, word in zip(missing, new):
+            found[i] = self._known[word]
+        ids = pa.array(found, pa.large_binary()).take(words.indices)
         _, places, data = ids.buffers()
         data = data.to_pybytes() if data else b""
         bounds = np.frombuffer(places, np.int64)[np.searchsorted(starts, ends)].tolist()
