@@ -106,8 +106,9 @@ class WordTokenizer:
         known.update(zip(odd, self._encode(odd)))
 
     def forget_words(self) -> None:
-        """Empty the cache, so that the process has its memory for other work."""
+        """Empty the cache, and give its memory and what Arrow has left over back to the system."""
         self._known, self._again, self._units = {}, set(), {}
+        pa.default_memory_pool().release_unused()
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers."""
